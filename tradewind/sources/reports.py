@@ -57,15 +57,21 @@ def data_lines(report_text: DataFrame) -> DataFrame:
     return report_text.where(F.col("file_name").startswith("part-"))
 
 
-def read_report_dir(spark: SparkSession, path: str, report: str) -> DataFrame:
-    """Read one report folder written by the sinks: report, file_name, line_no, typed columns."""
+def read_report_folder(spark: SparkSession, path: str, report: str) -> DataFrame:
+    """Lines of one report folder: report, file_name, line_no (1-based across files), line."""
     lines = scan_lines(spark, path, glob_filter="part-*")
     numbered = with_position(lines, ["file_name", "byte_offset"], "line_no")
-    return parse_report_lines(
-        numbered.select(F.lit(report).alias("report"), "file_name", "line_no", "value")
+    return numbered.select(
+        F.lit(report).alias("report"), "file_name", "line_no", F.col("value").alias("line")
     )
 
 
+def read_report_dir(spark: SparkSession, path: str, report: str) -> DataFrame:
+    """One report folder parsed into typed columns: report, file_name, line_no, key1 .. hi."""
+    lines = read_report_folder(spark, path, report).withColumnRenamed("line", "value")
+    return parse_report_lines(lines)
+
+
 def report_value(value: Column, report: Column) -> Column:
     """The part of a line after its key fields."""
     parts = F.split(value, "\t", -1)
