@@ -28,5 +28,13 @@ def min_max_text(lo: Column | str, hi: Column | str) -> Column:
 
 
 def tab_key(*cols: Column | str) -> Column:
-    """Join the parts of a report key, or a key and its value, with tabs."""
-    return F.concat_ws("\t", *[_col(c) for c in cols])
+    """Join the parts of a report key, or a key and its value, with tabs.
+
+    NULL when any part is NULL, so a missing value never yields a short line.
+    """
+    parts = []
+    for c in cols:
+        if parts:
+            parts.append(F.lit("\t"))
+        parts.append(_col(c))
+    return F.concat(*parts)

@@ -770,11 +770,13 @@ REPORTS_FROM_SUMMARIES_SQL = _report_lines_sql(
         "q5": f"SELECT year, sum(price_sum) / sum(price_n) AS avg_price FROM {_S}"
         " WHERE country = 'Brazil' AND year <> '' AND price_n > 0 GROUP BY year",
         "q6": f"SELECT country, min(price_lo) AS min_price, {_sql_nan_max('price_hi')} AS max_price FROM {_S}"
-        " WHERE country = 'Brazil' AND year = '2016' AND price_n > 0 GROUP BY country",
+        " WHERE country = 'Brazil' AND year = '2016' AND price_n > 0 GROUP BY country"
+        " HAVING min(price_lo) IS NOT NULL AND max(price_hi) IS NOT NULL",
         "q7": f"SELECT year, sum(price_sum) / sum(price_n) AS avg_price FROM {_S}"
         " WHERE country = 'Brazil' AND flow = 'Export' AND year <> '' AND price_n > 0 GROUP BY year",
         "q8": f"SELECT year, country, min(amount_lo) AS min_amount, {_sql_nan_max('amount_hi')} AS max_amount"
-        f" FROM {_S} WHERE year <> '' AND country <> '' AND amount_n > 0 GROUP BY year, country",
+        f" FROM {_S} WHERE year <> '' AND country <> '' AND amount_n > 0 GROUP BY year, country"
+        " HAVING min(amount_lo) IS NOT NULL AND max(amount_hi) IS NOT NULL",
     }
 )
 

@@ -114,6 +114,11 @@ def split_batch_summary(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed, categories
 
 
+def _known_range(report: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Drop ranges whose partial bounds were all missing: there is nothing to print."""
+    return report.where(F.col(lo).isNotNull() & F.col(hi).isNotNull())
+
+
 def reports_from_summary(
     summary: DataFrame,
     categories: DataFrame | None = None,
@@ -146,13 +151,21 @@ def reports_from_summary(
         "q2": total(y != "", ["year"]),
         "q4": total(fl != "", ["flow"]),
         "q5": mean((c == country) & (y != "")),
-        "q6": s.where((c == country) & (y == year) & priced)
-        .groupBy("country")
-        .agg(nan_min("price_lo").alias("min_price"), nan_max("price_hi").alias("max_price")),
+        "q6": _known_range(
+            s.where((c == country) & (y == year) & priced)
+            .groupBy("country")
+            .agg(nan_min("price_lo").alias("min_price"), nan_max("price_hi").alias("max_price")),
+            "min_price",
+            "max_price",
+        ),
         "q7": mean((c == country) & (fl == flow) & (y != "")),
-        "q8": s.where((y != "") & (c != "") & (F.col("amount_n") > 0))
-        .groupBy("year", "country")
-        .agg(nan_min("amount_lo").alias("min_amount"), nan_max("amount_hi").alias("max_amount")),
+        "q8": _known_range(
+            s.where((y != "") & (c != "") & (F.col("amount_n") > 0))
+            .groupBy("year", "country")
+            .agg(nan_min("amount_lo").alias("min_amount"), nan_max("amount_hi").alias("max_amount")),
+            "min_amount",
+            "max_amount",
+        ),
     }
     if categories is not None:
         out["q3"] = (
