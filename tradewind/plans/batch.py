@@ -192,6 +192,9 @@ def report_lines(reports: dict[str, DataFrame]) -> DataFrame:
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
+    # The reports are small; computing them once keeps the numbering below,
+    # which reads its input more than once, from re-running the aggregations.
+    union = union.checkpoint()
     return with_position_within(union, "report", ["_k1", "_k2"], "line_no").select(
         "report", "line_no", "line"
     )
