@@ -4,7 +4,9 @@ Positions are computed without a global window, which would move every row
 into one task: the rows are range-partitioned and sorted, each task numbers
 its own rows, and a table with one row per partition supplies the offset of
 each partition. That table is as small as the number of partitions, so it
-is broadcast.
+is broadcast. The numbered rows are checkpointed to the session's
+checkpoint folder, so the functions need one (see
+:func:`tradewind.session.checkpoint_root`).
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -27,12 +31,16 @@ def with_position(df: DataFrame, keys: Sequence[str | Column], name: str = "posi
     Strings compare as UTF-8 bytes: digits before upper case before lower
     case, accented letters after 'z'. Ties get distinct positions.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*_keys(keys))
+    # Materialized once: partition ids and row ids must come from one run of
+    # the sort, or adaptive execution may cut the partitions differently for
+    # the size count and for the numbering.
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_id"),
-    )
+    ).checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
