@@ -18,21 +18,25 @@ from pyspark.sql import functions as F
 
 from tradewind.session import checkpoint_root
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
-
-
 def _keys(keys: Sequence[str | Column]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
-def with_position(df: DataFrame, keys: Sequence[str | Column], name: str = "position") -> DataFrame:
+def with_position(
+    df: DataFrame,
+    keys: Sequence[str | Column],
+    name: str = "position",
+    group: str | None = None,
+) -> DataFrame:
     """Add a 1-based position, without gaps, in ascending order of ``keys``.
 
+    With ``group`` the position restarts at 1 for every value of that column.
     Strings compare as UTF-8 bytes: digits before upper case before lower
     case, accented letters after 'z'. Ties get distinct positions.
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*_keys(keys))
+    lead = [group] if group else []
+    ordered = df.orderBy(*_keys([*lead, *keys]))
     # Materialized once: partition ids and row ids must come from one run of
     # the sort, or adaptive execution may cut the partitions differently for
     # the size count and for the numbering.
@@ -41,15 +45,19 @@ def with_position(df: DataFrame, keys: Sequence[str | Column], name: str = "posi
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_id"),
     ).checkpoint()
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_before"),
+    # One row per partition and group: rows of a group are contiguous in a
+    # sorted partition, so its first row id and its size place every row.
+    pieces = tagged.groupBy("_part", *lead).agg(
+        F.count(F.lit(1)).alias("_size"), F.min("_id").alias("_first")
+    )
+    earlier = Window.partitionBy(*lead).orderBy("_part") if lead else Window.orderBy("_part")
+    offsets = pieces.select(
+        "_part", *lead, "_first", (F.sum("_size").over(earlier) - F.col("_size")).alias("_before")
     )
-    local_index = F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    position = F.col("_before") + (F.col("_id") - F.col("_first")) + 1
     return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .select(*df.columns, (F.col("_before") + local_index + 1).alias(name))
+        tagged.join(F.broadcast(offsets), ["_part", *lead])
+        .select(*df.columns, position.alias(name))
         .select(name, *df.columns)
     )
 
@@ -61,11 +69,8 @@ def with_position_within(
     name: str = "line_no",
 ) -> DataFrame:
     """Add a 1-based position that restarts for each value of ``group``."""
-    numbered = with_position(df, [group, *keys], "_global")
-    starts = numbered.groupBy(group).agg(F.min("_global").alias("_start"))
-    return numbered.join(F.broadcast(starts), group).select(
-        *df.columns, (F.col("_global") - F.col("_start") + 1).alias(name)
-    )
+    numbered = with_position(df, keys, name, group=group)
+    return numbered.select(*df.columns, name)
 
 
 def sort_by_key(report: DataFrame, key: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tradewind.functions.render import min_max_text, tab_key, two_decimals
 from tradewind.operators import reports as R
 from tradewind.operators.aggregates import SUMMARY_KEYS, summary_aggregates
 from tradewind.operators.ordering import preview, with_position_within
-from tradewind.sinks.text import overwrite_report, write_single_file
+from tradewind.sinks.text import overwrite_sorted_lines, write_single_file
 
 REPORTS = ("q1", "q2", "q3", "q4", "q5", "q6", "q7", "q8")
 
@@ -200,6 +200,85 @@ def report_lines(reports: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _entry(report: str, keep: Column, k1: Column, k2: Column | None = None, **measures: Column) -> Column:
+    """One summary row's contribution to one report, NULL when the report does not use it."""
+    fields = {"rows": F.lit(None).cast("bigint"), "total": F.lit(None).cast("double"),
+              "count": F.lit(None).cast("bigint"), "lo": F.lit(None).cast("double"),
+              "hi": F.lit(None).cast("double")}
+    fields.update(measures)
+    return F.when(
+        keep,
+        F.struct(
+            F.lit(report).alias("report"),
+            k1.alias("_k1"),
+            (k2 if k2 is not None else F.lit(None).cast("string")).alias("_k2"),
+            *[value.alias(key) for key, value in fields.items()],
+        ),
+    )
+
+
+def report_lines_from_summary(
+    summary: DataFrame,
+    categories: DataFrame | None = None,
+    country: str = R.DEFAULT_COUNTRY,
+    year: str = R.DEFAULT_YEAR,
+    flow: str = R.DEFAULT_FLOW,
+) -> DataFrame:
+    """All report lines derived from a summary in a single aggregation.
+
+    Every summary row is expanded into its contributions to the reports it
+    belongs to, keyed by (report, key1, key2), and one grouping merges them:
+    counts and sums add, lo takes the least, hi the greatest. The result
+    equals :func:`report_lines` over :func:`reports_from_summary`.
+    """
+    c, y, fl = F.col("country"), F.col("year"), F.col("flow")
+    priced = F.col("price_n") > 0
+    price_mean = {"total": F.col("price_sum"), "count": F.col("price_n")}
+    entries = [
+        _entry("q1", c == country, c, rows=F.col("rows")),
+        _entry("q2", y != "", y, rows=F.col("rows")),
+        _entry("q4", fl != "", fl, rows=F.col("rows")),
+        _entry("q5", (c == country) & (y != "") & priced, y, **price_mean),
+        _entry("q6", (c == country) & (y == year) & priced, c, lo=F.col("price_lo"), hi=F.col("price_hi")),
+        _entry("q7", (c == country) & (fl == flow) & (y != "") & priced, y, **price_mean),
+        _entry("q8", (y != "") & (c != "") & (F.col("amount_n") > 0), y, c,
+               lo=F.col("amount_lo"), hi=F.col("amount_hi")),
+    ]
+    parts = [summary.select(F.explode(F.array(*entries)).alias("_e"))]
+    if categories is not None:
+        category = F.col("category")
+        parts.append(
+            categories.select(
+                F.explode(F.array(_entry("q3", category != "", category, rows=F.col("n")))).alias("_e")
+            )
+        )
+    contributions = parts[0]
+    for part in parts[1:]:
+        contributions = contributions.unionByName(part)
+    merged = (
+        contributions.where(F.col("_e").isNotNull())
+        .select("_e.*")
+        .groupBy("report", "_k1", "_k2")
+        .agg(
+            F.sum("rows").cast("bigint").alias("n"),
+            (F.sum("total") / F.sum("count")).alias("avg_price"),
+            nan_min("lo").alias("lo"),
+            nan_max("hi").alias("hi"),
+        )
+    )
+    report = F.col("report")
+    value = (
+        F.when(report.isin("q1", "q2", "q3", "q4"), F.col("n").cast("string"))
+        .when(report.isin("q5", "q7"), two_decimals("avg_price"))
+        .otherwise(min_max_text("lo", "hi"))
+    )
+    line = F.when(report == "q8", tab_key("_k1", "_k2", value)).otherwise(tab_key("_k1", value))
+    rendered = merged.select("report", "_k1", "_k2", line.alias("line")).where(F.col("line").isNotNull())
+    return with_position_within(rendered, "report", ["_k1", "_k2"], "line_no").select(
+        "report", "line_no", "line"
+    )
+
+
 def write_report_lines(
     spark: SparkSession,
     lines: DataFrame,
@@ -207,7 +286,10 @@ def write_report_lines(
     single_files: bool = True,
     echo: Callable[[str], None] | None = None,
 ) -> None:
-    """Write each report of a (report, line_no, line) table into ``<base>/<report>``.
+    """Write each report of a numbered (report, line_no, line) table into ``<base>/<report>``.
+
+    ``lines`` must come from :func:`report_lines` or
+    :func:`report_lines_from_summary`, whose partitions are in line order.
 
     Each folder replaces an earlier result of that report only; the base is
     never replaced. With ``single_files`` each report is also delivered as
@@ -218,9 +300,9 @@ def write_report_lines(
     base = output_base.rstrip("/")
     for name in REPORTS:
         report = lines.where(F.col("report") == name)
-        overwrite_report(spark, report, ["line_no"], f"{base}/{name}")
+        overwrite_sorted_lines(spark, report, f"{base}/{name}")
         if single_files:
-            write_single_file(spark, report, ["line_no"], f"{base}/{name}_single")
+            write_single_file(spark, report, ["line_no"], f"{base}/{name}_single", presorted=True)
         if echo is not None:
             limit = PRINT_LIMITS.get(name, PRINT_LIMIT_DEFAULT)
             shown = preview(report, ["line_no"], limit).orderBy("position").collect()
@@ -248,6 +330,6 @@ def run_all_reports(
     """
     summary = batch_summary(trades).checkpoint()
     keyed, categories = split_batch_summary(summary)
-    lines = report_lines(reports_from_summary(keyed, categories, country, year, flow)).checkpoint()
+    lines = report_lines_from_summary(keyed, categories, country, year, flow).checkpoint()
     write_report_lines(spark, lines, output_base, single_files=single_files, echo=echo)
     return lines

@@ -67,6 +67,17 @@ def overwrite_report(
     df.orderBy(*keys).select(line).write.mode("overwrite").text(path)
 
 
+def overwrite_sorted_lines(spark: SparkSession, df: DataFrame, path: str, line: str = "line") -> None:
+    """Replace a report folder with lines that are already in key order across partitions.
+
+    For frames numbered by :func:`tradewind.operators.ordering.with_position`:
+    their partitions follow the sort and each is sorted, so part files in
+    name order hold the lines in order and no further sort is needed.
+    """
+    _check_replaceable(spark, path)
+    df.select(line).write.mode("overwrite").text(path)
+
+
 def write_single_file(
     spark: SparkSession,
     df: DataFrame,
@@ -74,20 +85,21 @@ def write_single_file(
     path: str,
     line: str = "line",
     replace: bool = True,
+    presorted: bool = False,
 ) -> None:
     """Deliver a whole report as exactly one text file in ``path``.
 
     Meant for aggregated results: the rows are gathered into one partition
     and sorted there, which is cheap for a report and bounded by its key count.
+    With ``presorted`` the frame's partitions are already in key order (as
+    :func:`tradewind.operators.ordering.with_position` leaves them) and are
+    only concatenated.
     """
     if replace:
         _check_replaceable(spark, path)
     mode = "overwrite" if replace else "errorifexists"
-    (
-        df.select(*keys, line)
-        .repartition(1)
-        .sortWithinPartitions(*keys)
-        .select(line)
-        .write.mode(mode)
-        .text(path)
-    )
+    if presorted:
+        single = df.select(line).coalesce(1)
+    else:
+        single = df.select(*keys, line).repartition(1).sortWithinPartitions(*keys).select(line)
+    single.write.mode(mode).text(path)
