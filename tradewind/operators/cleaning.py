@@ -103,34 +103,20 @@ def parse_lines(
     Text fields are trimmed, empty stays ''; price and amount are doubles,
     NULL when the text is not a valid number, and the row stays.
 
-    The split and the trimmed fields come out of generators, which act as
-    barriers: later filters read the generated columns instead of splitting
-    and trimming again. Measures are parsed in a projection, where Spark
-    evaluates each repeated sub-expression once.
+    The split comes out of a generator, which acts as a barrier: later
+    filters read the field list instead of splitting again. Trimming and
+    parsing stay in one projection, where Spark evaluates each repeated
+    sub-expression once; a filter pushed below it repeats only the cheap
+    trim of the fields it tests.
     """
     keep = list(keep)
     columns = trade_columns(columns)
     split = require_arity(split_lines(drop_header(lines.select(*keep, "value"), header_prefix)), min_fields)
-    texts = F.inline(
-        F.array(
-            F.struct(
-                *[
-                    trim_controls(field(TRADE_FIELDS[name])).alias(
-                        f"_{name}_text" if name in MEASURES else name
-                    )
-                    for name in columns
-                ]
-            )
-        )
-    )
-    trimmed = split.select(*keep, texts)
-    return trimmed.select(
-        *keep,
-        *[
-            (parse_measure(f"_{name}_text") if name in MEASURES else F.col(name)).alias(name)
-            for name in columns
-        ],
-    )
+    typed = []
+    for name in columns:
+        text = trim_controls(field(TRADE_FIELDS[name]))
+        typed.append((parse_measure(text) if name in MEASURES else text).alias(name))
+    return split.select(*keep, *typed)
 
 
 def trimmed_text(df: DataFrame, columns: Iterable[str] = TEXT_KEYS) -> DataFrame:
