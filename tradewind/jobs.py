@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.render import min_max_text, tab_key, two_decimals
+from tradewind.functions.aggregates import nan_max, nan_min
 from tradewind.functions.numbers import parse_measure
+from tradewind.functions.render import min_max_text, tab_key, two_decimals
 from tradewind.functions.text import trim_controls
 from tradewind.operators import reports as R
 from tradewind.operators.aggregates import (
@@ -40,13 +41,9 @@ from tradewind.operators.ordering import preview, sort_by_key, sort_by_year_coun
 from tradewind.operators.profile import line_rejection_profile as rejection_profile
 from tradewind.plans.batch import (
     REPORT_COLUMNS,
-    batch_summary,
-    reports_from_summary,
-    reports_from_trades,
-    report_lines,
+    report_lines_from_summary,
     run_all_reports,
     with_line,
-    write_report_lines,
 )
 from tradewind.plans.incremental import merge_in_batches
 from tradewind.session import checkpoint_root, fresh_path
@@ -289,8 +286,6 @@ def format_tab_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summaries_rollup_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard summaries merged into yearly totals, means and ranges."""
-    from tradewind.functions.aggregates import nan_max, nan_min
-
     merged = distinct_summaries(_summaries(spark, data_dir)).groupBy("year").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("price_n").cast("bigint").alias("price_n"),
@@ -314,8 +309,9 @@ def reports_from_summaries(
     flow: str = R.DEFAULT_FLOW,
 ) -> DataFrame:
     """The reports that shard summaries support (all but q3), as report lines."""
+    checkpoint_root(spark)
     summaries = distinct_summaries(_summaries(spark, data_dir))
-    return report_lines(reports_from_summary(summaries, None, country, year, flow))
+    return report_lines_from_summary(summaries, None, country, year, flow)
 
 
 # Raw trade lines -------------------------------------------------------------------
@@ -553,8 +549,7 @@ def report_run_diff(
     report_text = load_table(spark, data_dir, REPORT_TEXT)
     if run_a is None or run_b is None:
         ids = [r["run_id"] for r in report_text.select("run_id").distinct().orderBy("run_id").limit(2).collect()]
-        if len(ids) < 2:
-            ids = ids * 2
+        ids = (ids + ids + [0, 0])[:2] if len(ids) < 2 else ids
         run_a = ids[0] if run_a is None else run_a
         run_b = ids[1] if run_b is None else run_b
     return diff_runs(report_text, run_a, run_b)

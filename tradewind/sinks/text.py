@@ -47,7 +47,8 @@ def write_report(df: DataFrame, keys: Sequence[str], path: str, line: str = "lin
     df.orderBy(*keys).select(line).write.mode("errorifexists").text(path)
 
 
-def _check_replaceable(spark: SparkSession, path: str) -> None:
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder that holds anything but writer output."""
     foreign = [n for n in list_files(spark, path) if not n.startswith(_WRITER_FILES)]
     if foreign:
         raise FileExistsError(
@@ -63,7 +64,7 @@ def overwrite_report(
     Only the report's own folder is replaced, never its parent, and only when
     it holds nothing but writer output.
     """
-    _check_replaceable(spark, path)
+    check_replaceable(spark, path)
     df.orderBy(*keys).select(line).write.mode("overwrite").text(path)
 
 
@@ -74,7 +75,7 @@ def overwrite_sorted_lines(spark: SparkSession, df: DataFrame, path: str, line:
     their partitions follow the sort and each is sorted, so part files in
     name order hold the lines in order and no further sort is needed.
     """
-    _check_replaceable(spark, path)
+    check_replaceable(spark, path)
     df.select(line).write.mode("overwrite").text(path)
 
 
@@ -96,7 +97,7 @@ def write_single_file(
     only concatenated.
     """
     if replace:
-        _check_replaceable(spark, path)
+        check_replaceable(spark, path)
     mode = "overwrite" if replace else "errorifexists"
     if presorted:
         single = df.select(line).coalesce(1)

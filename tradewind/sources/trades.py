@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.operators.cleaning import TRADE_FIELDS, parse_lines
-from tradewind.sinks.text import _check_replaceable
+from tradewind.sinks.text import check_replaceable
 
 LINE_KEYS = ("file_name", "byte_offset")
 
@@ -32,6 +32,6 @@ def load_trade_table(spark: SparkSession, lines: DataFrame, path: str) -> DataFr
     A rerun over the same input replaces the table instead of appending, so
     the result is the same however often it runs.
     """
-    _check_replaceable(spark, path)
+    check_replaceable(spark, path)
     parse_trade_lines(lines, TRADE_FIELDS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -23,8 +23,7 @@ from tradewind.operators.cleaning import filter_nonempty
 from tradewind.plans.batch import (
     REPORT_COLUMNS,
     batch_summary,
-    report_lines,
-    reports_from_summary,
+    report_lines_from_summary,
     split_batch_summary,
     write_report_lines,
 )
@@ -115,7 +114,7 @@ def start_all_reports(
         summary = summary.persist()
         try:
             keyed, categories = split_batch_summary(summary)
-            lines = report_lines(reports_from_summary(keyed, categories, country, year, flow)).persist()
+            lines = report_lines_from_summary(keyed, categories, country, year, flow).persist()
             write_report_lines(summary.sparkSession, lines, output_base, single_files=False)
             lines.unpersist()
         finally:
