@@ -81,12 +81,34 @@ def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, SHARD_SUMMARIES)
 
 
-def _text_trades(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return trades_from_lines(_lines(spark, data_dir), columns)
+def _text_trades(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], containing: str | None = None
+) -> DataFrame:
+    """Typed columns of the raw lines.
+
+    With ``containing``, lines that do not contain that text are dropped
+    before they are split: a field equal to it, once trimmed, can only come
+    from such a line, so one-country reports skip parsing the other lines.
+    """
+    lines = _lines(spark, data_dir)
+    if containing:
+        lines = lines.where(F.col("value").contains(containing))
+    return trades_from_lines(lines, columns)
+
 
+def _row_trades(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], country: str | None = None
+) -> DataFrame:
+    """Trade columns of the typed extract.
 
-def _row_trades(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return trades_from_rows(_rows(spark, data_dir), columns)
+    With ``country``, rows whose country does not contain that text are
+    dropped first; the test reaches the Parquet reader, and a trimmed
+    country can only equal the text when the raw value contains it.
+    """
+    rows = _rows(spark, data_dir)
+    if country:
+        rows = rows.where(F.col("country").contains(country))
+    return trades_from_rows(rows, columns)
 
 
 def _write_and_keep(
@@ -112,7 +134,7 @@ def _read_back(spark: SparkSession, path: str) -> DataFrame:
 
 def count_for_country(spark: SparkSession, data_dir: str, country: str = R.DEFAULT_COUNTRY) -> DataFrame:
     """Number of records of one country or area in the typed extract."""
-    return R.count_for_country(_row_trades(spark, data_dir, ["country"]), country)
+    return R.count_for_country(_row_trades(spark, data_dir, ["country"], country), country)
 
 
 def count_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,21 +154,21 @@ def count_by_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_price_by_year(spark: SparkSession, data_dir: str, country: str = R.DEFAULT_COUNTRY) -> DataFrame:
     """Mean trade value per year of one country or area, all flows."""
-    return R.avg_price_by_year(_row_trades(spark, data_dir, ["country", "year", "price"]), country)
+    return R.avg_price_by_year(_row_trades(spark, data_dir, ["country", "year", "price"], country), country)
 
 
 def price_range_for_country_year(
     spark: SparkSession, data_dir: str, country: str = R.DEFAULT_COUNTRY, year: str = R.DEFAULT_YEAR
 ) -> DataFrame:
     """Lowest and highest trade value of one country or area in one year."""
-    return R.price_range(_row_trades(spark, data_dir, ["country", "year", "price"]), country, year)
+    return R.price_range(_row_trades(spark, data_dir, ["country", "year", "price"], country), country, year)
 
 
 def avg_flow_price_by_year(
     spark: SparkSession, data_dir: str, country: str = R.DEFAULT_COUNTRY, flow: str = R.DEFAULT_FLOW
 ) -> DataFrame:
     """Mean trade value per year of one country or area and one flow."""
-    trades = _row_trades(spark, data_dir, ["country", "year", "flow", "price"])
+    trades = _row_trades(spark, data_dir, ["country", "year", "flow", "price"], country)
     return R.avg_flow_price_by_year(trades, country, flow)
 
 
@@ -262,7 +284,8 @@ def merge_mean_summaries(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = ("country", "year")
 ) -> DataFrame:
     """Merged (sum, count) trade value summaries and their mean per key tuple."""
-    return merge_means(distinct_summaries(_summaries(spark, data_dir)), list(keys))
+    summaries = distinct_summaries(_summaries(spark, data_dir), [*keys, "price_sum", "price_n"])
+    return merge_means(summaries, list(keys))
 
 
 def merge_range_summaries(
@@ -274,8 +297,9 @@ def merge_range_summaries(
 
 def format_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price range of every summary with prices, rendered as the range reports print it."""
-    summaries = distinct_summaries(_summaries(spark, data_dir).where(F.col("price_n") > 0))
-    return summaries.select("summary_id", min_max_text("price_lo", "price_hi").alias("text"))
+    summaries = _summaries(spark, data_dir).where(F.col("price_n") > 0)
+    distinct = distinct_summaries(summaries, ["price_lo", "price_hi"])
+    return distinct.select("summary_id", min_max_text("price_lo", "price_hi").alias("text"))
 
 
 def format_tab_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,7 +400,8 @@ def country_transaction_count_report(
     spark: SparkSession, data_dir: str, country: str = R.DEFAULT_COUNTRY, output: str | None = None
 ) -> DataFrame:
     """q1: transactions of one country or area, written as a one-line report."""
-    report = with_line("q1", R.count_for_country(_text_trades(spark, data_dir, ["country"]), country))
+    trades = _text_trades(spark, data_dir, ["country"], containing=country)
+    report = with_line("q1", R.count_for_country(trades, country))
     return _write_and_keep(spark, report, ["country"], output, "q1")
 
 
@@ -404,7 +429,7 @@ def country_yearly_avg_value_report(
     spark: SparkSession, data_dir: str, country: str = R.DEFAULT_COUNTRY, output: str | None = None
 ) -> DataFrame:
     """q5: mean trade value per year of one country or area, written as a report."""
-    trades = _text_trades(spark, data_dir, ["country", "year", "price"])
+    trades = _text_trades(spark, data_dir, ["country", "year", "price"], containing=country)
     report = with_line("q5", R.avg_price_by_year(trades, country))
     return _write_and_keep(spark, report, ["year"], output, "q5")
 
@@ -417,7 +442,7 @@ def country_year_value_range_report(
     output: str | None = None,
 ) -> DataFrame:
     """q6: lowest and highest trade value of one country or area in one year."""
-    trades = _text_trades(spark, data_dir, ["country", "year", "price"])
+    trades = _text_trades(spark, data_dir, ["country", "year", "price"], containing=country)
     report = with_line("q6", R.price_range(trades, country, year))
     return _write_and_keep(spark, report, ["country"], output, "q6")
 
@@ -430,7 +455,7 @@ def country_flow_yearly_avg_value_report(
     output: str | None = None,
 ) -> DataFrame:
     """q7: mean trade value per year of one country or area and one flow."""
-    trades = _text_trades(spark, data_dir, ["country", "year", "flow", "price"])
+    trades = _text_trades(spark, data_dir, ["country", "year", "flow", "price"], containing=country)
     report = with_line("q7", R.avg_flow_price_by_year(trades, country, flow))
     return _write_and_keep(spark, report, ["year"], output, "q7")
 

@@ -94,9 +94,18 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) ->
     return summaries.groupBy(*keys).agg(*merge_summary_aggregates())
 
 
-def distinct_summaries(summaries: DataFrame, id_column: str = "summary_id") -> DataFrame:
-    """One row per summary id; rows sharing an id are identical copies."""
-    return summaries.dropDuplicates([id_column])
+def distinct_summaries(
+    summaries: DataFrame, columns: Sequence[str] | None = None, id_column: str = "summary_id"
+) -> DataFrame:
+    """One row per summary id; rows sharing an id are identical copies.
+
+    Because copies are identical, a plain ``distinct`` over the id and the
+    needed columns removes them; it runs as a hash aggregation with a
+    map-side step, where de-duplicating on the id alone would keep a first
+    value per column and fall back to a sort-based aggregation.
+    """
+    wanted = [id_column, *[c for c in (columns or summaries.columns) if c != id_column]]
+    return summaries.select(*wanted).distinct()
 
 
 def merge_means(
