@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -62,6 +63,8 @@ def duck_rows(data_dir: str, sql: str) -> list[tuple]:
 def _norm(v):
     if isinstance(v, float):
         return v
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, list):
         return tuple(v)
     if hasattr(v, "asDict"):

@@ -39,6 +39,8 @@ from tradewind.operators.cleaning import (
 from tradewind.operators.diff import report_run_diff as diff_runs
 from tradewind.operators.ordering import preview, sort_by_key, sort_by_year_country, with_position
 from tradewind.operators.profile import line_rejection_profile as rejection_profile
+from tradewind.operators.quality import repeated_line_profile as repeated_lines
+from tradewind.operators.quality import trade_balance_by_country_year as balance
 from tradewind.plans.batch import (
     REPORT_COLUMNS,
     report_lines_from_summary,
@@ -553,6 +555,16 @@ def incremental_summary_merge(
     return merge_in_batches(spark, _lines(spark, data_dir), state_dir or fresh_path(spark, "summary"), batches)
 
 
+def trade_balance_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export value, import value and their balance per (country, year) of the raw lines."""
+    return balance(_text_trades(spark, data_dir, ["country", "year", "flow", "price"]))
+
+
+def repeated_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines, repeated lines, and the earlier file it is a copy of."""
+    return repeated_lines(_lines(spark, data_dir).select("file_name", "byte_offset", "value", "landed_at"))
+
+
 # Earlier report output --------------------------------------------------------------
 
 
@@ -939,6 +951,35 @@ FROM a FULL OUTER JOIN b
 WHERE value_a IS DISTINCT FROM value_b
 """
 
+TRADE_BALANCE_BY_COUNTRY_YEAR_SQL = f"""
+SELECT country, year,
+       count(*) FILTER (WHERE flow = 'Export')::BIGINT AS n_export,
+       coalesce(sum(price) FILTER (WHERE flow = 'Export'), 0.0) AS export_value,
+       count(*) FILTER (WHERE flow = 'Import')::BIGINT AS n_import,
+       coalesce(sum(price) FILTER (WHERE flow = 'Import'), 0.0) AS import_value,
+       coalesce(sum(price) FILTER (WHERE flow = 'Export'), 0.0)
+         - coalesce(sum(price) FILTER (WHERE flow = 'Import'), 0.0) AS balance
+FROM {_T}
+WHERE country <> '' AND year <> '' AND price IS NOT NULL AND flow IN ('Export', 'Import')
+GROUP BY country, year
+"""
+REPEATED_LINE_PROFILE_SQL = """
+WITH f AS (
+  SELECT file_name, min(landed_at) AS landed_at, count(*) AS lines, count(DISTINCT value) AS distinct_lines,
+         list(byte_offset::VARCHAR || ':' || value ORDER BY byte_offset) AS content
+  FROM trade_text GROUP BY file_name
+), c AS (
+  SELECT a.file_name,
+         (SELECT b.file_name FROM f b WHERE b.content = a.content
+          ORDER BY b.landed_at, b.file_name LIMIT 1) AS first_file
+  FROM f a
+)
+SELECT f.file_name, f.landed_at, f.lines::BIGINT AS lines, f.distinct_lines::BIGINT AS distinct_lines,
+       (f.lines - f.distinct_lines)::BIGINT AS repeated_lines,
+       CASE WHEN c.first_file <> f.file_name THEN c.first_file END AS copy_of
+FROM f JOIN c USING (file_name)
+"""
+
 # Reference SQL of each job that has one, by job name.
 REFERENCE_SQL = {
     "count_for_country": COUNT_FOR_COUNTRY_SQL,
@@ -995,6 +1036,8 @@ REFERENCE_SQL = {
     "amount_range_by_year_country_flow": AMOUNT_RANGE_BY_YEAR_COUNTRY_FLOW_SQL,
     "read_report_lines": READ_REPORT_LINES_SQL,
     "report_run_diff": REPORT_RUN_DIFF_SQL,
+    "trade_balance_by_country_year": TRADE_BALANCE_BY_COUNTRY_YEAR_SQL,
+    "repeated_line_profile": REPEATED_LINE_PROFILE_SQL,
 }
 
 # Jobs that read files the run itself writes or that stream; their SQL states
