@@ -76,14 +76,18 @@ def merge_batch(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFr
     state_dir = state_dir.rstrip("/")
     commit = latest_commit(spark, state_dir)
     done = merged_files(spark, state_dir)
-    new_lines = lines if done is None else lines.join(done, "file_name", "left_anti")
-    new_files = new_lines.select("file_name").distinct()
+    # Compared file by file: the ledger and the batch's file list are small
+    # next to the lines, and only the batch's new files pick the lines.
+    batch_files = lines.select("file_name").distinct()
+    new_files = batch_files if done is None else batch_files.join(done, "file_name", "left_anti")
     tag = f"{(commit['version'] + 1) if commit else 1:08d}-{uuid.uuid4().hex}"
     files_path = f"{state_dir}/files/{tag}"
     new_files.write.mode("errorifexists").parquet(files_path)
-    n_files = spark.read.parquet(files_path).count()
+    recorded = spark.read.parquet(files_path)
+    n_files = recorded.count()
     if n_files == 0:
         return current_summary(spark, state_dir)
+    new_lines = lines.join(recorded, "file_name", "left_semi")
 
     batch = trade_summary(trades_from_lines(new_lines, SUMMARY_COLUMNS))
     previous = current_summary(spark, state_dir)
