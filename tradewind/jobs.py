@@ -51,7 +51,7 @@ from tradewind.plans.incremental import merge_in_batches
 from tradewind.session import checkpoint_root, fresh_path
 from tradewind.sinks.text import data_files, overwrite_report, write_report, write_single_file
 from tradewind.sources.lines import scan_lines
-from tradewind.sources.reports import data_lines, parse_report_lines
+from tradewind.sources.reports import data_lines, parse_report_lines, read_report_folders
 from tradewind.sources.trades import load_trade_table as write_trade_table
 from tradewind.sources.trades import parse_trade_lines as parse_lines_with_keys
 from tradewind.sources.trades import trades_from_lines
@@ -274,9 +274,7 @@ def overwrite_report_text(spark: SparkSession, data_dir: str, output_base: str |
     write_report(categories, ["category"], f"{base}/q3")
     write_report(years, ["year"], f"{base}/q2")
     overwrite_report(spark, categories, ["category"], f"{base}/q3")
-    q3 = _read_back(spark, f"{base}/q3").select(F.lit("q3").alias("report"), "line_no", "line")
-    q2 = _read_back(spark, f"{base}/q2").select(F.lit("q2").alias("report"), "line_no", "line")
-    return q3.unionByName(q2)
+    return read_report_folders(spark, base, ["q3", "q2"])
 
 
 # Shard summaries -----------------------------------------------------------------

@@ -38,8 +38,8 @@ def _number_within_split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield batch.assign(line_index=index, bytes_before=before)
 
 
-def scan_lines(spark: SparkSession, path: str, glob_filter: str | None = None) -> DataFrame:
-    """Read a folder, a file or a glob of text files as lines.
+def scan_lines(spark: SparkSession, path: str | list[str], glob_filter: str | None = None) -> DataFrame:
+    """Read a folder, a file or a glob of text files (or a list of them) as lines.
 
     Returns file_name (without folder), file_path, byte_offset (position of
     the line's first byte in its file) and value (the line without its
@@ -49,7 +49,8 @@ def scan_lines(spark: SparkSession, path: str, glob_filter: str | None = None) -
     reader = spark.read
     if glob_filter:
         reader = reader.option("pathGlobFilter", glob_filter)
-    raw = reader.text(path).select(
+    paths = [path] if isinstance(path, str) else list(path)
+    raw = reader.text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),

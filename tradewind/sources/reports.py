@@ -66,6 +66,19 @@ def read_report_folder(spark: SparkSession, path: str, report: str) -> DataFrame
     )
 
 
+def read_report_folders(spark: SparkSession, base: str, reports: list[str]) -> DataFrame:
+    """Lines of several report folders under ``base`` in one scan: report, line_no, line.
+
+    ``line_no`` restarts at 1 in each folder and follows its part files in
+    name order, then the byte order within each file.
+    """
+    base = base.rstrip("/")
+    lines = scan_lines(spark, [f"{base}/{name}" for name in reports], glob_filter="part-*")
+    tagged = lines.withColumn("report", F.regexp_extract("file_path", r"/([^/]+)/[^/]+$", 1))
+    numbered = with_position(tagged, ["file_name", "byte_offset"], "line_no", group="report")
+    return numbered.select("report", "line_no", F.col("value").alias("line"))
+
+
 def read_report_dir(spark: SparkSession, path: str, report: str) -> DataFrame:
     """One report folder parsed into typed columns: report, file_name, line_no, key1 .. hi."""
     lines = read_report_folder(spark, path, report).withColumnRenamed("line", "value")
