@@ -106,3 +106,31 @@ def test_flow_ranges_roll_up_to_the_country_ranges_of_lines_with_a_flow(spark, s
         "year", "country", F.col("min_amount").alias("lo"), F.col("max_amount").alias("hi")
     )
     assert rolled.exceptAll(direct).count() == 0 and direct.exceptAll(rolled).count() == 0
+
+
+def test_reports_do_not_depend_on_partitioning(spark, sf001):
+    from tradewind.plans.batch import REPORT_COLUMNS, report_lines, reports_from_trades
+    from tradewind.sources.trades import trades_from_lines
+    from tradewind.tables import TRADE_TEXT, load_table
+
+    lines = load_table(spark, sf001, TRADE_TEXT)
+    results = []
+    for layout in (lines.coalesce(1), lines.repartition(13)):
+        trades = trades_from_lines(layout, REPORT_COLUMNS)
+        rows = report_lines(reports_from_trades(trades, "Veltoria", "2016", "Export")).collect()
+        results.append(sorted(tuple(r) for r in rows))
+    assert results[0] == results[1] and results[0]
+
+
+def test_year_category_and_flow_counts_share_one_total_without_empty_keys(spark, sf001):
+    from tradewind.operators import reports as R
+    from tradewind.sources.trades import trades_from_lines
+    from tradewind.tables import TRADE_TEXT, load_table
+
+    trades = trades_from_lines(load_table(spark, sf001, TRADE_TEXT), ["year", "flow", "category"])
+    complete = trades.where((F.col("year") != "") & (F.col("flow") != "") & (F.col("category") != ""))
+    totals = [
+        report.agg(F.sum("n")).first()[0]
+        for report in (R.count_by_year(complete), R.count_by_category(complete), R.count_by_flow(complete))
+    ]
+    assert len(set(totals)) == 1 and totals[0] == complete.count()
