@@ -45,3 +45,16 @@ def test_all_reports(spark, scratch, delivered, capsys):
     assert _read(os.path.join(base, "q1")) == ["Brazil\t2"]
     assert _read(os.path.join(base, "q6")) == ["Brazil\tmin=5.00, max=100.00"]
     assert "Brazil\t2" in capsys.readouterr().out
+
+
+def test_stream_once_then_again(spark, scratch, delivered):
+    base = os.path.join(scratch, "streamed")
+    ck = os.path.join(scratch, "ck")
+    assert cli.main(["stream", "--landing", delivered, "--output", base, "--checkpoint", ck, "--once"]) == 0
+    assert _read(os.path.join(base, "q1")) == ["Brazil\t2"]
+    # A second delivery, made up for the test, lands later and adds to the totals.
+    with open(os.path.join(delivered, "later.csv"), "w", encoding="utf-8") as f:
+        f.write("Brazil;2014;x;x;Export;7;x;x;1;01_live_animals\n")
+    assert cli.main(["stream", "--landing", delivered, "--output", base, "--checkpoint", ck, "--once"]) == 0
+    assert _read(os.path.join(base, "q1")) == ["Brazil\t3"]
+    assert _read(os.path.join(base, "q7")) == ["2014\t7.00", "2016\t100.00"]

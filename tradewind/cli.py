@@ -2,6 +2,7 @@
 
     python -m tradewind.cli report q8 --input DIR --output DIR
     python -m tradewind.cli all --input DIR --output BASE [--country C --year Y --flow F]
+    python -m tradewind.cli stream --landing DIR --output BASE --checkpoint DIR [--once]
 
 The input is a folder, file or glob of delivered text files, or with
 ``--input-format parquet`` a table of lines (file_name, byte_offset, value).
@@ -20,6 +21,7 @@ from tradewind.session import build_session, checkpoint_root
 from tradewind.sinks.text import write_report
 from tradewind.sources.lines import scan_lines
 from tradewind.sources.trades import trades_from_lines
+from tradewind.streaming.reports import run_until_caught_up, start_all_reports
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -41,10 +43,25 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--country", default=R.DEFAULT_COUNTRY)
         p.add_argument("--year", default=R.DEFAULT_YEAR)
         p.add_argument("--flow", default=R.DEFAULT_FLOW)
+    stream = sub.add_parser("stream")
+    stream.add_argument("--landing", required=True)
+    stream.add_argument("--output", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    stream.add_argument("--country", default=R.DEFAULT_COUNTRY)
+    stream.add_argument("--year", default=R.DEFAULT_YEAR)
+    stream.add_argument("--flow", default=R.DEFAULT_FLOW)
     args = parser.parse_args(argv)
 
     spark = build_session()
     checkpoint_root(spark)
+    if args.command == "stream":
+        query = start_all_reports(
+            spark, args.landing, args.output, args.checkpoint, args.country, args.year, args.flow,
+            available_now=args.once,
+        )
+        run_until_caught_up(query)
+        return 0
     trades = trades_from_lines(read_lines(spark, args.input, args.input_format), REPORT_COLUMNS)
     if args.command == "all":
         run_all_reports(spark, trades, args.output, args.country, args.year, args.flow, echo=print)
