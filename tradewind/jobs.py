@@ -48,7 +48,7 @@ from tradewind.plans.batch import (
     with_line,
 )
 from tradewind.plans.incremental import merge_in_batches
-from tradewind.session import checkpoint_root, fresh_path
+from tradewind.session import checkpoint_root, checkpointed, fresh_path
 from tradewind.sinks.text import data_files, overwrite_report, write_report, write_single_file
 from tradewind.sources.lines import scan_lines
 from tradewind.sources.reports import data_lines, parse_report_lines, read_report_folders
@@ -117,8 +117,7 @@ def _write_and_keep(
     spark: SparkSession, report: DataFrame, keys: Sequence[str], output: str | None, kind: str
 ) -> DataFrame:
     """Checkpoint a small report, write its lines to a new folder, return the checkpoint."""
-    checkpoint_root(spark)
-    kept = report.checkpoint()
+    kept = checkpointed(report)
     write_report(kept, keys, output or fresh_path(spark, kind))
     return kept
 
@@ -490,7 +489,7 @@ def write_single_report_file(spark: SparkSession, data_dir: str, output: str | N
     checkpoint_root(spark)
     path = output or fresh_path(spark, "q8_single")
     trades = _text_trades(spark, data_dir, ["year", "country", "amount"])
-    report = with_line("q8", R.amount_range_by_year_country(trades)).checkpoint()
+    report = checkpointed(with_line("q8", R.amount_range_by_year_country(trades)))
     write_single_file(spark, report, ["year", "country"], path, replace=False)
     files = data_files(spark, path)
     if len(files) != 1:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.session import checkpoint_root
+from tradewind.session import checkpoint_root, checkpointed
 
 def _keys(keys: Sequence[str | Column]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
@@ -40,11 +40,13 @@ def with_position(
     # Materialized once: partition ids and row ids must come from one run of
     # the sort, or adaptive execution may cut the partitions differently for
     # the size count and for the numbering.
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_id"),
-    ).checkpoint()
+    tagged = checkpointed(
+        ordered.select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_id"),
+        )
+    )
     # One row per partition and group: rows of a group are contiguous in a
     # sorted partition, so its first row id and its size place every row.
     pieces = tagged.groupBy("_part", *lead).agg(

@@ -20,6 +20,7 @@ from tradewind.functions.render import min_max_text, tab_key, two_decimals
 from tradewind.operators import reports as R
 from tradewind.operators.aggregates import SUMMARY_KEYS, summary_aggregates
 from tradewind.operators.ordering import preview, with_position_within
+from tradewind.session import checkpointed
 from tradewind.sinks.text import overwrite_sorted_lines, write_single_file
 
 REPORTS = ("q1", "q2", "q3", "q4", "q5", "q6", "q7", "q8")
@@ -194,7 +195,7 @@ def report_lines(reports: dict[str, DataFrame]) -> DataFrame:
         union = union.unionByName(part)
     # The reports are small; computing them once keeps the numbering below,
     # which reads its input more than once, from re-running the aggregations.
-    union = union.checkpoint()
+    union = checkpointed(union)
     return with_position_within(union, "report", ["_k1", "_k2"], "line_no").select(
         "report", "line_no", "line"
     )
@@ -328,8 +329,8 @@ def run_all_reports(
     Returns the written lines as (report, line_no, line), read from the
     checkpointed result rather than recomputed from the input.
     """
-    summary = batch_summary(trades).checkpoint()
+    summary = checkpointed(batch_summary(trades))
     keyed, categories = split_batch_summary(summary)
-    lines = report_lines_from_summary(keyed, categories, country, year, flow).checkpoint()
+    lines = checkpointed(report_lines_from_summary(keyed, categories, country, year, flow))
     write_report_lines(spark, lines, output_base, single_files=single_files, echo=echo)
     return lines

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution coalesces small
 # shuffles and splits skewed ones at run time; streaming state lives in
@@ -70,3 +71,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, kind: str) -> str:
     """A new, unused path under the shared folder, for one run's outputs."""
     return f"{checkpoint_root(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Save ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    The frame is cached while it is saved, so it is computed once rather than
+    once to count and again to write; the cache is dropped afterwards, and the
+    result reads the checkpoint files. Partitioning is kept.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
