@@ -113,3 +113,31 @@ def test_report_folder_reads_back_typed(spark, scratch):
     rows = read_report_dir(spark, path, "q8").orderBy("line_no").collect()
     assert [(r["key1"], r["key2"], r["lo"]) for r in rows] == [("2016", "USA", 1.0), ("2016", "Uganda", float("-inf"))]
     assert str(rows[0]["hi"]) == "nan" and rows[1]["hi"] == 2.5
+
+
+def test_scan_lines_needs_nothing_from_the_package_on_executors(scratch):
+    import subprocess
+    import sys
+    import textwrap
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("x;1\ny;2\n")
+    # The package is importable in the driver process only, through sys.path.
+    script = textwrap.dedent(
+        f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from pyspark.sql import SparkSession
+        from tradewind.sources.lines import scan_lines
+        spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+        rows = sorted(tuple(r) for r in scan_lines(spark, {folder!r}).select("byte_offset", "value").collect())
+        assert rows == [(0, "x;1"), (4, "y;2")], rows
+        print("ok")
+        """
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0 and "ok" in done.stdout, done.stderr[-2000:]

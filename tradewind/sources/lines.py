@@ -11,7 +11,7 @@ of the lines is needed; only the per-split totals are aggregated.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,21 +21,30 @@ from pyspark.sql import types as T
 _SPLIT_KEYS = ["file_path", "block_start"]
 
 
-def _number_within_split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Line index and bytes before each line, within its file split."""
-    carried: dict[tuple[str, int], tuple[int, int]] = {}
-    for batch in batches:
-        if batch.empty:
-            continue
-        index = pd.Series(0, index=batch.index, dtype="int64")
-        before = pd.Series(0, index=batch.index, dtype="int64")
-        for key, rows in batch.groupby(_SPLIT_KEYS, sort=False).groups.items():
-            lines, nbytes = carried.get(key, (0, 0))
-            sizes = batch.loc[rows, "n_bytes"].astype("int64")
-            index.loc[rows] = lines + pd.RangeIndex(len(rows)).to_numpy()
-            before.loc[rows] = nbytes + sizes.cumsum() - sizes
-            carried[key] = (lines + len(rows), nbytes + int(sizes.sum()))
-        yield batch.assign(line_index=index, bytes_before=before)
+def _split_numbering() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The per-task step: line index and bytes before each line within its file split.
+
+    Built as a closure so that it is shipped to the executors by value and
+    needs nothing from this package there.
+    """
+    keys = list(_SPLIT_KEYS)
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carried: dict[tuple[str, int], tuple[int, int]] = {}
+        for batch in batches:
+            if batch.empty:
+                continue
+            index = pd.Series(0, index=batch.index, dtype="int64")
+            before = pd.Series(0, index=batch.index, dtype="int64")
+            for key, rows in batch.groupby(keys, sort=False).groups.items():
+                lines, nbytes = carried.get(key, (0, 0))
+                sizes = batch.loc[rows, "n_bytes"].astype("int64")
+                index.loc[rows] = lines + pd.RangeIndex(len(rows)).to_numpy()
+                before.loc[rows] = nbytes + sizes.cumsum() - sizes
+                carried[key] = (lines + len(rows), nbytes + int(sizes.sum()))
+            yield batch.assign(line_index=index, bytes_before=before)
+
+    return number
 
 
 def scan_lines(spark: SparkSession, path: str | list[str], glob_filter: str | None = None) -> DataFrame:
@@ -62,7 +71,7 @@ def scan_lines(spark: SparkSession, path: str | list[str], glob_filter: str | No
         raw.schema.fields
         + [T.StructField("line_index", T.LongType()), T.StructField("bytes_before", T.LongType())]
     )
-    numbered = raw.mapInPandas(_number_within_split, numbered_schema)
+    numbered = raw.mapInPandas(_split_numbering(), numbered_schema)
 
     # Totals per split come straight from the scan, so the Python pass runs once.
     splits = raw.groupBy(*_SPLIT_KEYS).agg(
