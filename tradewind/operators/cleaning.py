@@ -33,7 +33,6 @@ TRADE_FIELDS = {
     "category": 9,
 }
 MEASURES = ("price", "amount")
-TEXT_KEYS = ("country", "year", "flow", "category")
 
 
 def drop_header(lines: DataFrame, prefix: str = HEADER_PREFIX, column: str = "value") -> DataFrame:
@@ -119,11 +118,6 @@ def parse_lines(
     return split.select(*keep, *typed)
 
 
-def trimmed_text(df: DataFrame, columns: Iterable[str] = TEXT_KEYS) -> DataFrame:
-    """The given text columns, each trimmed of control characters at both ends."""
-    return df.select(*[trim_controls(c).alias(c) for c in columns])
-
-
 def filter_equals(df: DataFrame, trim: bool = False, **literals: str | None) -> DataFrame:
     """Keep rows whose columns equal the given texts exactly (case-sensitive).
 
