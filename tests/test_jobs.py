@@ -134,3 +134,23 @@ def test_year_category_and_flow_counts_share_one_total_without_empty_keys(spark,
         for report in (R.count_by_year(complete), R.count_by_category(complete), R.count_by_flow(complete))
     ]
     assert len(set(totals)) == 1 and totals[0] == complete.count()
+
+
+def test_one_aggregation_gives_the_same_lines_as_eight(spark, sf001):
+    from tradewind.plans.batch import (
+        REPORT_COLUMNS,
+        batch_summary,
+        report_lines,
+        report_lines_from_summary,
+        reports_from_summary,
+        split_batch_summary,
+    )
+    from tradewind.sources.trades import trades_from_lines
+    from tradewind.tables import TRADE_TEXT, load_table
+
+    trades = trades_from_lines(load_table(spark, sf001, TRADE_TEXT), REPORT_COLUMNS)
+    keyed, categories = split_batch_summary(batch_summary(trades))
+    params = ("Veltoria", "2016", "Export")
+    one = sorted(tuple(r) for r in report_lines_from_summary(keyed, categories, *params).collect())
+    eight = sorted(tuple(r) for r in report_lines(reports_from_summary(keyed, categories, *params)).collect())
+    assert one == eight and {r[0] for r in one} == {f"q{i}" for i in range(1, 9)}
