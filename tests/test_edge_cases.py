@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tradewind.plans.batch import REPORT_COLUMNS, report_lines, reports_from_trades, run_all_reports
+from tradewind.plans.batch import REPORT_COLUMNS, REPORT_TITLES, report_lines, reports_from_trades, run_all_reports
 from tradewind.sources.lines import scan_lines
 from tradewind.sources.trades import trades_from_lines
 
@@ -108,6 +108,9 @@ def test_batch_writes_each_report_in_order(spark, scratch):
             assert text.splitlines() == lines
         assert len([f for f in os.listdir(os.path.join(base, f"{name}_single")) if f.startswith("part-")]) == 1
     assert printed.count("Brazil\t10") == 1
+    assert [line for line in printed if line.startswith("[")] == [
+        f"[{name}] {title}" for name, title in REPORT_TITLES.items()
+    ]
     # A rerun replaces every report and leaves the same folders.
     run_all_reports(spark, trades, base)
     text = open(os.path.join(base, "q2", sorted(f for f in os.listdir(os.path.join(base, "q2")) if f.startswith("part-"))[0])).read()

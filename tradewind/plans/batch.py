@@ -11,6 +11,7 @@ merged counts; ranges take the least lowest and the greatest highest.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -299,19 +300,29 @@ def write_report_lines(
     every folder, so it ends with the same folders as an uninterrupted run.
     """
     base = output_base.rstrip("/")
-    for name in REPORTS:
-        report = lines.where(F.col("report") == name)
-        overwrite_sorted_lines(spark, report, f"{base}/{name}")
-        if single_files:
-            write_single_file(spark, report, ["line_no"], f"{base}/{name}_single", presorted=True)
-        if echo is not None:
-            limit = PRINT_LIMITS.get(name, PRINT_LIMIT_DEFAULT)
-            shown = preview(report, ["line_no"], limit).orderBy("position").collect()
-            echo(f"[{name}] {REPORT_TITLES[name]}")
-            for row in shown:
-                echo(row["line"])
-            if shown and shown[0]["truncated"]:
-                echo(f"... (first {limit} lines)")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for name in REPORTS:
+            report = lines.where(F.col("report") == name)
+            # The folder and its single-file copy are independent jobs; they
+            # run side by side, and the next report starts only when both
+            # have succeeded.
+            writes = [pool.submit(overwrite_sorted_lines, spark, report, f"{base}/{name}")]
+            if single_files:
+                writes.append(
+                    pool.submit(
+                        write_single_file, spark, report, ["line_no"], f"{base}/{name}_single", presorted=True
+                    )
+                )
+            for write in writes:
+                write.result()
+            if echo is not None:
+                limit = PRINT_LIMITS.get(name, PRINT_LIMIT_DEFAULT)
+                shown = preview(report, ["line_no"], limit).orderBy("position").collect()
+                echo(f"[{name}] {REPORT_TITLES[name]}")
+                for row in shown:
+                    echo(row["line"])
+                if shown and shown[0]["truncated"]:
+                    echo(f"... (first {limit} lines)")
 
 
 def run_all_reports(
