@@ -132,3 +132,17 @@ def test_no_row_for_an_absent_country(spark, scratch):
     for name in ("q1", "q5", "q6", "q7"):
         assert reports[name].count() == 0
     assert reports["q2"].where(F.col("year") == "2016").first()["n"] == 14
+
+
+def test_batch_stops_at_the_first_report_that_fails(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    _write(folder, "trades.csv", LINES)
+    trades = trades_from_lines(scan_lines(spark, folder), REPORT_COLUMNS)
+    base = os.path.join(scratch, "out")
+    blocked = os.path.join(base, "q3")
+    os.makedirs(blocked)
+    open(os.path.join(blocked, "notes.txt"), "w").write("not report output")
+    with pytest.raises(FileExistsError):
+        run_all_reports(spark, trades, base)
+    assert sorted(os.listdir(base)) == ["q1", "q1_single", "q2", "q2_single", "q3"]
+    assert os.listdir(blocked) == ["notes.txt"]

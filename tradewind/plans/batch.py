@@ -22,7 +22,7 @@ from tradewind.operators import reports as R
 from tradewind.operators.aggregates import SUMMARY_KEYS, summary_aggregates
 from tradewind.operators.ordering import preview, with_position_within
 from tradewind.session import checkpointed
-from tradewind.sinks.text import overwrite_sorted_lines, write_single_file
+from tradewind.sinks.text import check_replaceable, overwrite_sorted_lines, write_single_file
 
 REPORTS = ("q1", "q2", "q3", "q4", "q5", "q6", "q7", "q8")
 
@@ -303,6 +303,9 @@ def write_report_lines(
     with ThreadPoolExecutor(max_workers=2) as pool:
         for name in REPORTS:
             report = lines.where(F.col("report") == name)
+            targets = [f"{base}/{name}"] + ([f"{base}/{name}_single"] if single_files else [])
+            for target in targets:
+                check_replaceable(spark, target)
             # The folder and its single-file copy are independent jobs; they
             # run side by side, and the next report starts only when both
             # have succeeded.
