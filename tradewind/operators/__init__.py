@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, the reports, summaries, ordering and profiles."""

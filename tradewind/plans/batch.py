@@ -3,9 +3,10 @@
 The trades are aggregated once with grouping sets: per (country, year,
 flow) the row count and the count, sum, lowest and highest of price and
 amount, and per category the row count. That summary is small (one row per
-key combination), is checkpointed to the shared folder, and every report is
-derived from it with that report's own filters. Means divide merged sums by
-merged counts; ranges take the least lowest and the greatest highest.
+key combination), is checkpointed to the shared folder, and the eight
+reports are derived from it, each with its own filters, in one more
+aggregation keyed by (report, key). Means divide merged sums by merged
+counts; ranges take the least lowest and the greatest highest.
 """
 
 from __future__ import annotations

@@ -1,0 +1 @@
+"""The reports kept current over trade files that keep landing."""
