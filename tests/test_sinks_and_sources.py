@@ -141,3 +141,21 @@ def test_scan_lines_needs_nothing_from_the_package_on_executors(scratch):
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0 and "ok" in done.stdout, done.stderr[-2000:]
+
+
+def test_grouped_positions_with_a_hot_group(spark):
+    # Two thirds of the rows fall in group "hot"; the rest spread over 40 groups.
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 != 0, F.lit("hot")).otherwise((F.col("id") % 40).cast("string")).alias("g"),
+        ((F.col("id") * 7919) % 100003).cast("string").alias("k"),
+    ).repartition(17)
+    rows = with_position(df, ["k"], "n", group="g").collect()
+    by_group: dict[str, list] = {}
+    for r in rows:
+        by_group.setdefault(r["g"], []).append((r["n"], r["k"]))
+    assert len(by_group) == 41 and len(by_group["hot"]) == 20000
+    for members in by_group.values():
+        members.sort()
+        assert [n for n, _ in members] == list(range(1, len(members) + 1))
+        keys = [k for _, k in members]
+        assert keys == sorted(keys, key=lambda s: s.encode())
