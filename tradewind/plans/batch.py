@@ -288,45 +288,72 @@ def write_report_lines(
     output_base: str,
     single_files: bool = True,
     echo: Callable[[str], None] | None = None,
+    all_at_once: bool = False,
 ) -> None:
     """Write each report of a numbered (report, line_no, line) table into ``<base>/<report>``.
 
     ``lines`` must come from :func:`report_lines` or
     :func:`report_lines_from_summary`, whose partitions are in line order.
-
     Each folder replaces an earlier result of that report only; the base is
     never replaced. With ``single_files`` each report is also delivered as
-    one text file in ``<base>/<report>_single``. The reports are written one
-    after another and the first failure stops the run; a rerun rewrites
-    every folder, so it ends with the same folders as an uninterrupted run.
+    one text file in ``<base>/<report>_single``. A report whose folders hold
+    anything but writer output is refused before either is written.
+
+    By default the reports are written one after another and the first
+    failure stops the run; a rerun rewrites every folder, so it ends with
+    the same folders as an uninterrupted run. With ``all_at_once`` every
+    target is checked first and all writes run side by side, for callers
+    that rewrite all reports again after any failure.
     """
     base = output_base.rstrip("/")
+
+    def targets(name: str) -> list[str]:
+        return [f"{base}/{name}"] + ([f"{base}/{name}_single"] if single_files else [])
+
+    def submit(pool: ThreadPoolExecutor, name: str, report: DataFrame) -> list:
+        writes = [pool.submit(overwrite_sorted_lines, spark, report, f"{base}/{name}")]
+        if single_files:
+            writes.append(
+                pool.submit(write_single_file, spark, report, ["line_no"], f"{base}/{name}_single", presorted=True)
+            )
+        return writes
+
+    reports = {name: lines.where(F.col("report") == name) for name in REPORTS}
+    if all_at_once:
+        for name in REPORTS:
+            for target in targets(name):
+                check_replaceable(spark, target)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            pending = [w for name in REPORTS for w in submit(pool, name, reports[name])]
+            for write in pending:
+                write.result()
+        if echo is not None:
+            for name in REPORTS:
+                _echo_report(name, reports[name], echo)
+        return
+
     with ThreadPoolExecutor(max_workers=2) as pool:
         for name in REPORTS:
-            report = lines.where(F.col("report") == name)
-            targets = [f"{base}/{name}"] + ([f"{base}/{name}_single"] if single_files else [])
-            for target in targets:
+            for target in targets(name):
                 check_replaceable(spark, target)
             # The folder and its single-file copy are independent jobs; they
             # run side by side, and the next report starts only when both
             # have succeeded.
-            writes = [pool.submit(overwrite_sorted_lines, spark, report, f"{base}/{name}")]
-            if single_files:
-                writes.append(
-                    pool.submit(
-                        write_single_file, spark, report, ["line_no"], f"{base}/{name}_single", presorted=True
-                    )
-                )
-            for write in writes:
+            for write in submit(pool, name, reports[name]):
                 write.result()
             if echo is not None:
-                limit = PRINT_LIMITS.get(name, PRINT_LIMIT_DEFAULT)
-                shown = preview(report, ["line_no"], limit).orderBy("position").collect()
-                echo(f"[{name}] {REPORT_TITLES[name]}")
-                for row in shown:
-                    echo(row["line"])
-                if shown and shown[0]["truncated"]:
-                    echo(f"... (first {limit} lines)")
+                _echo_report(name, reports[name], echo)
+
+
+def _echo_report(name: str, report: DataFrame, echo: Callable[[str], None]) -> None:
+    """Print a report's title and its first lines (all but the longest reports in full)."""
+    limit = PRINT_LIMITS.get(name, PRINT_LIMIT_DEFAULT)
+    shown = preview(report, ["line_no"], limit).orderBy("position").collect()
+    echo(f"[{name}] {REPORT_TITLES[name]}")
+    for row in shown:
+        echo(row["line"])
+    if shown and shown[0]["truncated"]:
+        echo(f"... (first {limit} lines)")
 
 
 def run_all_reports(

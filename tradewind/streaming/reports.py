@@ -115,7 +115,9 @@ def start_all_reports(
         try:
             keyed, categories = split_batch_summary(summary)
             lines = report_lines_from_summary(keyed, categories, country, year, flow).persist()
-            write_report_lines(summary.sparkSession, lines, output_base, single_files=False)
+            # A failed trigger is run again and rewrites every folder, so the
+            # eight folders are written side by side.
+            write_report_lines(summary.sparkSession, lines, output_base, single_files=False, all_at_once=True)
             lines.unpersist()
         finally:
             summary.unpersist()
