@@ -103,24 +103,29 @@ def merge_batch(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFr
     return spark.read.parquet(summary_path)
 
 
-def landing_cutoffs(lines: DataFrame, batches: int) -> list:
-    """Landing times that split the files into about ``batches`` groups of equal count."""
-    files = lines.groupBy("file_name").agg(F.min("landed_at").cast("double").alias("t"))
+def landing_cutoffs(lines: DataFrame, batches: int) -> list[int]:
+    """Landing times (microseconds) that split the files into about ``batches`` equal groups."""
+    files = lines.groupBy("file_name").agg(F.unix_micros(F.min("landed_at")).alias("t"))
     probabilities = [i / batches for i in range(1, batches)]
     cuts = files.approxQuantile("t", probabilities, 0.001) if probabilities else []
-    return sorted(set(cuts))
+    return sorted({int(c) for c in cuts})
 
 
 def merge_in_batches(spark: SparkSession, lines: DataFrame, state_dir: str, batches: int = 3) -> DataFrame:
-    """Merge all lines in batches of files taken in landing order; return the final summary."""
-    landed = F.col("landed_at").cast("double")
+    """Merge all lines in batches of files taken in landing order; return the final summary.
+
+    Batches compare ``landed_at`` with timestamp literals, so the bounds
+    reach the Parquet reader and each batch reads only the row groups whose
+    landing times can fall inside it.
+    """
+    landed = F.col("landed_at")
     lower = None
     for cut in [*landing_cutoffs(lines, batches), None]:
         cond = F.lit(True)
         if lower is not None:
-            cond = cond & (landed > F.lit(lower))
+            cond = cond & (landed > F.timestamp_micros(F.lit(lower)))
         if cut is not None:
-            cond = cond & (landed <= F.lit(cut))
+            cond = cond & (landed <= F.timestamp_micros(F.lit(cut)))
         merge_batch(spark, lines.where(cond), state_dir)
         lower = cut
     summary = current_summary(spark, state_dir)
