@@ -122,14 +122,18 @@ def filter_equals(df: DataFrame, trim: bool = False, **literals: str | None) ->
     """Keep rows whose columns equal the given texts exactly (case-sensitive).
 
     Parameters set to None are not tested. With ``trim`` the comparison uses
-    the trimmed column while the rows are returned unchanged.
+    the trimmed column while the rows are returned unchanged; the raw column
+    must then also contain the text, a test that reaches the Parquet reader
+    and cannot drop a match, since trimming only removes characters.
     """
     cond = F.lit(True)
     for name, value in literals.items():
         if value is None:
             continue
-        column = trim_controls(name) if trim else F.col(name)
-        cond = cond & (column == F.lit(value))
+        if trim:
+            cond = cond & F.col(name).contains(value) & (trim_controls(name) == F.lit(value))
+        else:
+            cond = cond & (F.col(name) == F.lit(value))
     return df.where(cond)
 
 
