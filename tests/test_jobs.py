@@ -7,7 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from tests.conftest import duck_rows
+import pytest
+
+from tests.conftest import data_root, duck_rows
 from tradewind import jobs
 
 PRICES_BY_YEAR_SQL = f"""
@@ -16,7 +18,9 @@ WHERE year <> '' AND price IS NOT NULL AND NOT isnan(price)
 """
 
 
-def test_approx_quantiles_are_group_values_near_the_exact_rank(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quantiles_are_group_values_near_the_exact_rank(spark, folder):
+    sf001 = os.path.join(data_root(), folder)
     got = {r["year"]: r for r in jobs.approx_value_quantiles_by_year(spark, sf001).collect()}
     groups: dict[str, list[float]] = {}
     for year, price in duck_rows(sf001, PRICES_BY_YEAR_SQL):
@@ -36,7 +40,9 @@ def test_approx_quantiles_are_group_values_near_the_exact_rank(spark, sf001):
             assert not (highest < target - 0.01 * n or lowest > target + 0.01 * n), (year, col)
 
 
-def test_approx_distinct_countries_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_countries_within_five_percent(spark, folder):
+    sf001 = os.path.join(data_root(), folder)
     exact = dict(
         duck_rows(
             sf001,
