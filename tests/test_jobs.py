@@ -160,3 +160,13 @@ def test_one_aggregation_gives_the_same_lines_as_eight(spark, sf001):
     one = sorted(tuple(r) for r in report_lines_from_summary(keyed, categories, *params).collect())
     eight = sorted(tuple(r) for r in report_lines(reports_from_summary(keyed, categories, *params)).collect())
     assert one == eight and {r[0] for r in one} == {f"q{i}" for i in range(1, 9)}
+
+
+def test_reports_from_rows_folders_hold_the_returned_lines(spark, sf001, scratch):
+    from tradewind.sources.reports import read_report_folders
+
+    base = os.path.join(scratch, "reports")
+    returned = jobs.all_reports_from_rows(spark, sf001, country="Veltoria", output_base=base).collect()
+    written = read_report_folders(spark, base, [f"q{i}" for i in range(1, 9)]).collect()
+    assert sorted(map(tuple, written)) == sorted(map(tuple, returned))
+    assert {r["report"] for r in returned} == {f"q{i}" for i in range(1, 9)}

@@ -252,9 +252,8 @@ def all_reports_from_rows(
     """The eight reports from the typed extract, written under one output base."""
     checkpoint_root(spark)
     trades = _row_trades(spark, data_dir, REPORT_COLUMNS)
-    return run_all_reports(
-        spark, trades, output_base or fresh_path(spark, "reports"), country, year, flow, single_files=False
-    )
+    base = output_base or fresh_path(spark, "reports")
+    return run_all_reports(spark, trades, base, country, year, flow, single_files=False, all_at_once=True)
 
 
 def write_report_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

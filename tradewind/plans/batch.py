@@ -365,14 +365,19 @@ def run_all_reports(
     flow: str = R.DEFAULT_FLOW,
     single_files: bool = True,
     echo: Callable[[str], None] | None = None,
+    all_at_once: bool = False,
 ) -> DataFrame:
     """Produce the eight reports from one scan of ``trades`` into ``<base>/q1`` .. ``q8``.
 
+    Reports are written one after another, stopping at the first failure,
+    unless ``all_at_once`` lets them be written side by side (see
+    :func:`write_report_lines`).
+
     Returns the written lines as (report, line_no, line), read from the
     checkpointed result rather than recomputed from the input.
     """
     summary = checkpointed(batch_summary(trades))
     keyed, categories = split_batch_summary(summary)
     lines = checkpointed(report_lines_from_summary(keyed, categories, country, year, flow))
-    write_report_lines(spark, lines, output_base, single_files=single_files, echo=echo)
+    write_report_lines(spark, lines, output_base, single_files=single_files, echo=echo, all_at_once=all_at_once)
     return lines
