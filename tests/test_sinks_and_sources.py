@@ -70,7 +70,7 @@ def _expected_offsets(folder, name, newline, bom):
     return out
 
 
-@pytest.mark.parametrize("newline, bom", [("\n", False), ("\r\n", False), ("\n", True)])
+@pytest.mark.parametrize("newline, bom", [("\n", False), ("\r\n", False), ("\r", False), ("\n", True)])
 def test_scan_lines_gives_byte_offsets(spark, scratch, newline, bom):
     folder = os.path.join(scratch, "files")
     os.makedirs(folder)
