@@ -170,3 +170,14 @@ def test_reports_from_rows_folders_hold_the_returned_lines(spark, sf001, scratch
     written = read_report_folders(spark, base, [f"q{i}" for i in range(1, 9)]).collect()
     assert sorted(map(tuple, written)) == sorted(map(tuple, returned))
     assert {r["report"] for r in returned} == {f"q{i}" for i in range(1, 9)}
+
+
+def test_write_report_text_refuses_an_existing_folder(spark, sf001, scratch):
+    path = os.path.join(scratch, "q2")
+    lines = jobs.write_report_text(spark, sf001, output=path).collect()
+    assert [r["line_no"] for r in lines] == list(range(1, len(lines) + 1))
+    before = {name: open(os.path.join(path, name), "rb").read() for name in os.listdir(path) if name.startswith("part-")}
+    with pytest.raises(Exception):
+        jobs.write_report_text(spark, sf001, output=path)
+    after = {name: open(os.path.join(path, name), "rb").read() for name in os.listdir(path) if name.startswith("part-")}
+    assert after == before
