@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from tradewind.llm.workers import per_text, slices
 
 #: A-Z become a-z; all ASCII signs but letters and digits become spaces.
 WORD_BYTES = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
-BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0x9E3779B97F4A7C15
 
 
 def words_of(text: str) -> list[bytes]:
@@ -28,7 +27,8 @@ def words_of(text: str) -> list[bytes]:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    """Python's own hashes, which are the same within one process; they are not kept beyond it."""
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
 
 
 class WindowSet:
@@ -42,21 +42,24 @@ class WindowSet:
                 size = min(width, len(words))
                 for i in range(len(words) - size + 1):
                     self.items.setdefault(words[i : i + size], set()).add(item)
-        hashes: dict[int, list[int]] = {}
+        # One mark for each value of a hash's upper 22 bits; the few windows that pass are verified.
+        self.seen = {size: np.zeros(1 << 22, bool) for size in {len(window) for window in self.items}}
         for window in self.items:
-            hashes.setdefault(len(window), []).append(int(self.rolled(word_hashes(list(window)), len(window))[len(window)][0]))
-        self.hashes = {size: np.unique(np.array(h, np.uint64)) for size, h in hashes.items()}
-        # One bit for each value of a hash's upper 22 bits: most windows end here.
-        self.seen = {size: np.zeros(1 << 22, bool) for size in hashes}
-        for size, h in self.hashes.items():
-            self.seen[size][h >> np.uint64(42)] = True
+            self.seen[len(window)][self.rolled(word_hashes(list(window)), len(window)) >> np.uint64(42)] = True
 
     @staticmethod
-    def rolled(hashes: np.ndarray, most: int) -> dict[int, np.ndarray]:
-        """For each size up to ``most``, the hash of the window that starts at each word."""
-        out = {1: hashes}
-        for size in range(2, min(most, len(hashes)) + 1):
-            out[size] = out[size - 1][:-1] * BASE + hashes[size - 1 :]
+    def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
+        """The hash of the window of ``size`` words that starts at each word.
+
+        Windows of twice the width, or one word more, come from those before.
+        """
+        out, width = hashes, 1
+        for bit in f"{size:b}"[1:]:
+            out = out[:-width] * np.uint64(pow(BASE, width, 1 << 64)) + out[width:]
+            width *= 2
+            if bit == "1":
+                out = out[:-1] * np.uint64(BASE) + hashes[width:]
+                width += 1
         return out
 
     def scan(self, text: str) -> tuple[int, list[tuple[int, int]], set[str]]:
@@ -68,20 +71,21 @@ class WindowSet:
             words = carried + words_of(part)
             self.scan_words(words, start, spans, found)
             # The next part's first windows begin among this part's last words.
-            carried = words[max(0, len(words) - max(self.hashes, default=1) + 1) :]
+            carried = words[max(0, len(words) - max(self.seen, default=1) + 1) :]
             start += len(words) - len(carried)
         return start + len(carried), merged(spans), found
 
     def scan_words(self, words: list[bytes], start: int, spans: list, found: set) -> None:
         if not words or not self.items:
             return
-        rolled = self.rolled(word_hashes(words), max(self.hashes))
-        for size in self.hashes.keys() & rolled.keys():
-            maybe = np.flatnonzero(self.seen[size][rolled[size] >> np.uint64(42)])
-            for i in maybe[np.isin(rolled[size][maybe], self.hashes[size])].tolist():
-                if items := self.items.get(tuple(words[i : i + size])):
-                    found |= items
-                    spans.append((start + i, start + i + size))
+        hashes = word_hashes(words)
+        for size, seen in self.seen.items():
+            if size <= len(words):
+                rolled = self.rolled(hashes, size)
+                for i in np.flatnonzero(seen[rolled >> np.uint64(42)]).tolist():
+                    if items := self.items.get(tuple(words[i : i + size])):
+                        found |= items
+                        spans.append((start + i, start + i + size))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
