@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import byte_bpe, decontamination, token_counts
+from tradewind.llm import byte_bpe, decontamination, secrets, token_counts
 from tradewind.tables import load_table
 
 
@@ -42,3 +42,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document, by known forms and by entropy."""
+    return secrets.find_secrets(load_table(spark, data_dir, "documents"))
