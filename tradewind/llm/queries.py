@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import byte_bpe, decontamination, secrets, token_counts
+from tradewind.llm import byte_bpe, decontamination, pseudonyms, secrets, token_counts
 from tradewind.tables import load_table
 
 
@@ -47,3 +47,9 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document, by known forms and by entropy."""
     return secrets.find_secrets(load_table(spark, data_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "example key") -> DataFrame:
+    """Every document with its personal data replaced, and the number of replacements."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.replace_personal(docs, key, count_into="n_replaced")
