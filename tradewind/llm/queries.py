@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import byte_bpe, decontamination, pseudonyms, secrets, token_counts
+from tradewind.llm import byte_bpe, decontamination, jaccard_join, pseudonyms, secrets, token_counts
 from tradewind.tables import load_table
 
 
@@ -53,3 +53,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "exam
     """Every document with its personal data replaced, and the number of replacements."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonyms.replace_personal(docs, key, count_into="n_replaced")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return jaccard_join.ngram_groups(load_table(spark, data_dir, "documents"), width=4, percent=85)
