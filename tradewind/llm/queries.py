@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import byte_bpe, decontamination, jaccard_join, pseudonyms, secrets, token_counts
+from tradewind.llm import byte_bpe, decontamination, jaccard_join, lattice, pseudonyms, secrets, token_counts
 from tradewind.tables import load_table
 
 
@@ -58,3 +58,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "exam
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return jaccard_join.ngram_groups(load_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of each label, linked at a cosine of 0.98."""
+    return lattice.vector_groups(load_table(spark, data_dir, "embeddings"), least=0.98)
