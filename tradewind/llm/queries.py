@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import byte_bpe, decontamination, jaccard_join, lattice, pseudonyms, secrets, token_counts
+from tradewind.llm import attention_model, byte_bpe, decontamination, jaccard_join, lattice, pseudonyms, secrets, token_counts
 from tradewind.tables import load_table
 
 
@@ -63,3 +63,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings of each label, linked at a cosine of 0.98."""
     return lattice.vector_groups(load_table(spark, data_dir, "embeddings"), least=0.98)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of all documents; a tenth of them, by a checksum of the id, is held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
+    return attention_model.score_texts(load_table(spark, data_dir, "documents"), held_out)
