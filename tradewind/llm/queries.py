@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import attention_model, byte_bpe, decontamination, jaccard_join, lattice, pseudonyms, secrets, token_counts
+from tradewind.llm import attention_model, byte_bpe, decontamination, jaccard_join, lattice, pseudonyms, secrets, token_counts, toxicity
 from tradewind.tables import load_table
 
 
@@ -69,3 +69,15 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities of all documents; a tenth of them, by a checksum of the id, is held out."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
     return attention_model.score_texts(load_table(spark, data_dir, "documents"), held_out)
+
+
+def held_out_of_toxicity(doc_id: Column) -> Column:
+    """Whether a document is kept out of learning toxicity: a quarter, by a checksum of the id."""
+    return F.pmod(F.crc32(doc_id.cast("string")), F.lit(4)) == 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that aren't held out."""
+    docs, labels = load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels")
+    score = toxicity.score_toxicity(docs, labels.where(~held_out_of_toxicity(F.col("doc_id"))))
+    return docs.select("doc_id", held_out_of_toxicity(F.col("doc_id")).alias("held_out"), score.alias("_score")).select("doc_id", "held_out", "_score.*")
