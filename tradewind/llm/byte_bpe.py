@@ -145,12 +145,21 @@ def encode_texts(docs: DataFrame, ranks_file: str, text_col: str = "text", into:
     """``docs`` with a column ``into``: identifiers packed as little-endian unsigned 32-bit integers.
 
     A null or empty text has no identifiers. An existing column ``into`` is replaced.
+    Each text's identifiers are decoded again, and the job stops if that doesn't
+    give the text.
     """
     encoder = encoder_of(docs, ranks_file, pattern)
 
     def make():
-        encode = encoder().encode
-        return lambda text: (encode(text),)
+        own = encoder()
+
+        def encode(text: str):
+            ids = own.encode(text)
+            if own.decode(ids) != text.encode():
+                raise ValueError(f"the tokens of a text of {len(text)} characters don't decode to it")
+            return (ids,)
+
+        return encode
 
     return docs.withColumn(into, per_text(make, {"ids": "binary"})(F.col(text_col))["ids"])
 

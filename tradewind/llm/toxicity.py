@@ -1,6 +1,6 @@
 """Toxicity of texts by a support vector machine over a subsequence string kernel.
 
-The kernel compares words by the three-letter subsequences they share, weighted
+The kernel compares words by the four-letter subsequences they share, weighted
 down for each letter skipped, so an insult with inserted characters or another
 ending stays close to the ones learned. Nyström landmarks, some learned words,
 span the machine's feature space. As the kernel is a sum over subsequences, the
@@ -21,33 +21,35 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.workers import Memo, per_text, slices
 
-DECAY = 0.6
-MOST_SKIPPED = 3
-LANDMARKS = 160
+DECAY = 0.5
+#: Places of a subsequence's letters after its first one; at most one letter in between is skipped.
+STEPS = [(1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4)]
+LANDMARKS = 200
 LABELLED_TEXTS = 12_000
 LEARNED_WORDS = 3_000
+#: Words that aren't toxic, of which those that a machine finds hardest are learned in the next round.
+OTHER_WORDS = 60_000
+HARD_WORDS = 1_500
+ROUNDS = 3
 #: Four or more single characters between spaces, as in a word that is spaced out.
 SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
-EDGES = ".,;:!?\"'()[]{}<>*#%&$|-_"
+SIGNS = re.compile(r"[\W_]+")
 
 
 def subsequences(word: str) -> dict[str, float]:
-    """Weights of the word's three-letter subsequences, scaled to length 1; borders count as letters."""
+    """Weights of the word's four-letter subsequences, scaled to length 1; borders count as letters."""
     word = f"^{word}$"
     found: dict[str, float] = {}
     n = len(word)
-    for i in range(n - 2):
-        for j in range(i + 1, min(i + 2 + MOST_SKIPPED, n - 1)):
-            for k in range(j + 1, min(i + 3 + MOST_SKIPPED, n)):
-                key = word[i] + word[j] + word[k]
-                found[key] = found.get(key, 0.0) + WEIGHTS[k - i - 2]
+    for i in range(n - 3):
+        for b, c, d in STEPS:
+            if i + d < n:
+                key = word[i] + word[i + b] + word[i + c] + word[i + d]
+                found[key] = found.get(key, 0.0) + DECAY ** (d - 3)
     size = math.sqrt(sum(v * v for v in found.values())) or 1.0
     return {key: value / size for key, value in found.items()}
 
 
-WEIGHTS = [DECAY**skipped for skipped in range(MOST_SKIPPED + 1)]
-
-
 def train_machine(toxic: list[str], other: list[str]) -> dict[str, float]:
     """Weights of subsequences, with the constant at the empty one; a word's value is above 0 if it is toxic.
 
@@ -80,17 +82,32 @@ def train_machine(toxic: list[str], other: list[str]) -> dict[str, float]:
     return {key: float(row @ per_mark) for key, row in index.items()} | {"": float(w[-1])}
 
 
+def value_of(word: str, weights: dict[str, float]) -> float:
+    return weights[""] + sum(v * weights.get(k, 0.0) for k, v in subsequences(word).items())
+
+
+def train_on_hard_words(toxic: list[str], other: list[str]) -> dict[str, float]:
+    """Train on toxic words and some others, and again with those others that came out highest."""
+    learned = other[: 2 * LEARNED_WORDS]
+    weights = train_machine(toxic, learned)
+    for _ in range(ROUNDS):
+        hardest = sorted(((value_of(word, weights), word) for word in other), reverse=True)[:HARD_WORDS]
+        learned = list(dict.fromkeys(learned + [word for value, word in hardest if value > -0.9]))
+        weights = train_machine(toxic, learned)
+    return weights
+
+
 class WordJudge:
     def __init__(self, weights: dict[str, float]):
         self.weights = weights
         self.of_run = Memo(self.judge_run)
 
     def judge_run(self, run: str) -> float:
-        """The machine's value for what stands between two spaces, without signs at its edges."""
-        word = run.lower().strip(EDGES)
-        if len(word) < 3:
-            return -9.0
-        return self.weights[""] + sum(v * self.weights.get(k, 0.0) for k, v in subsequences(word).items())
+        """The machine's value for the letters and digits between two spaces."""
+        word = run.lower()
+        if not word.isalnum():
+            word = SIGNS.sub("", word)
+        return value_of(word, self.weights) if len(word) >= 3 else -9.0
 
     def judge(self, text: str) -> float:
         """The highest value of any word of a text, spaced-out words included; -9 without words."""
@@ -107,21 +124,21 @@ def labelled_words(texts: DataFrame) -> tuple[list[str], list[str]]:
 
     Sentences that several texts share count once. A word is taken as toxic if all
     but a tenth of its sentences are, and so many that less than one word would get
-    there by chance.
+    there by chance. The others begin with rare and frequent ones.
     """
     sentences = texts.select("toxic", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence")).groupBy("sentence").agg(F.min("toxic").alias("toxic"))
     words = sentences.select("toxic", F.explode(F.array_distinct(F.split("sentence", r"[^\p{L}\p{N}]+"))).alias("word")).where(F.length("word") >= 3)
-    counts = words.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).where("n > 1").persist()
+    counts = words.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).persist()
     try:
         spread = counts.groupBy(F.least("n", F.lit(60)).alias("n")).agg(F.count("*").alias("words"), F.sum("bad").alias("bad"), F.sum("n").alias("all")).collect()
         share = sum(r["bad"] for r in spread) / max(1, sum(r["all"] for r in spread))
         enough = next((k for k in range(2, 60) if share**k * sum(r["words"] for r in spread if r["n"] >= k) < 0.5), 60)
         bad = counts.where((F.col("bad") >= enough) & (F.col("bad") >= 0.9 * F.col("n"))).orderBy(F.desc("bad"), "word").limit(LEARNED_WORDS)
         good = counts.where(F.col("bad") <= 0.5 * F.col("n"))
-        often, seldom = good.orderBy(F.desc("n"), "word").limit(LEARNED_WORDS), good.orderBy(F.xxhash64("word")).limit(LEARNED_WORDS)
+        often, seldom = good.orderBy(F.desc("n"), "word").limit(LEARNED_WORDS), good.orderBy(F.xxhash64("word")).limit(OTHER_WORDS)
         toxic = [r["word"] for r in bad.select("word").collect()]
-        other = [r["word"] for pair in zip(seldom.select("word").collect(), often.select("word").collect()) for r in pair]
-        return toxic, list(dict.fromkeys(other))
+        often, seldom = ([r["word"] for r in words.select("word").collect()] for words in (often, seldom))
+        return toxic, list(dict.fromkeys(seldom[:LEARNED_WORDS] + often + seldom))
     finally:
         counts.unpersist()
 
@@ -148,7 +165,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = known.orderBy(F.xxhash64("_id"), "_id").limit(LABELLED_TEXTS)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(known), "_id").select("text", "toxic")
     toxic, other = labelled_words(texts)
-    weights = train_machine(toxic, other) if toxic and other else {"": -9.0}
+    weights = train_on_hard_words(toxic, other) if toxic and other else {"": -9.0}
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def make_judge():
