@@ -19,7 +19,6 @@ from tradewind.operators import reports as R
 from tradewind.plans.batch import REPORT_COLUMNS, REPORT_KEYS, reports_from_trades, run_all_reports, with_line
 from tradewind.session import build_session, checkpoint_root
 from tradewind.sinks.text import write_report
-from tradewind.sources.lines import scan_lines
 from tradewind.sources.trades import trades_from_lines
 from tradewind.streaming.reports import run_until_caught_up, start_all_reports
 
@@ -27,7 +26,7 @@ from tradewind.streaming.reports import run_until_caught_up, start_all_reports
 def read_lines(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
-    return scan_lines(spark, path)
+    return spark.read.text(path)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -48,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--output", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    stream.add_argument("--max-files", type=int, help="files read per batch; all that have landed by default")
     stream.add_argument("--country", default=R.DEFAULT_COUNTRY)
     stream.add_argument("--year", default=R.DEFAULT_YEAR)
     stream.add_argument("--flow", default=R.DEFAULT_FLOW)
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "stream":
         query = start_all_reports(
             spark, args.landing, args.output, args.checkpoint, args.country, args.year, args.flow,
-            available_now=args.once,
+            available_now=args.once, max_files_per_trigger=args.max_files,
         )
         run_until_caught_up(query)
         return 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # (space, tab and the other control characters). U+00A0 is not among them.
 CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
 
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -49,7 +49,7 @@ from tradewind.plans.batch import (
 )
 from tradewind.plans.incremental import merge_in_batches
 from tradewind.session import checkpoint_root, checkpointed, fresh_path
-from tradewind.sinks.text import data_files, overwrite_report, write_report, write_single_file
+from tradewind.sinks.text import data_files, overwrite_report, path_exists, write_report, write_single_file
 from tradewind.sources.lines import scan_lines
 from tradewind.sources.reports import data_lines, parse_report_lines, read_report_folders
 from tradewind.sources.trades import load_trade_table as write_trade_table
@@ -117,6 +117,8 @@ def _write_and_keep(
     spark: SparkSession, report: DataFrame, keys: Sequence[str], output: str | None, kind: str
 ) -> DataFrame:
     """Checkpoint a small report, write its lines to a new folder, return the checkpoint."""
+    if output and path_exists(spark, output):
+        raise FileExistsError(f"{output} exists already")
     kept = checkpointed(report)
     write_report(kept, keys, output or fresh_path(spark, kind))
     return kept

@@ -57,8 +57,14 @@ def with_position(
         "_part", *lead, "_first", (F.sum("_size").over(earlier) - F.col("_size")).alias("_before")
     )
     position = F.col("_before") + (F.col("_id") - F.col("_first")) + 1
+    if lead:
+        # A struct holds a missing group too, which a plain key would drop. The groups may be many, so Spark picks the join.
+        key = F.struct(*lead).alias("_group")
+        placed = tagged.withColumn("_group", key).join(offsets.select("_part", key, "_first", "_before"), ["_part", "_group"])
+    else:
+        placed = tagged.join(F.broadcast(offsets), "_part")  # one row for each partition
     return (
-        tagged.join(F.broadcast(offsets), ["_part", *lead])
+        placed
         .select(*df.columns, position.alias(name))
         .select(name, *df.columns)
     )

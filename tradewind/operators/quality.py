@@ -39,7 +39,8 @@ def repeated_line_profile(lines: DataFrame) -> DataFrame:
     (file, text) with a partial aggregation, so a file holding a large share
     of the lines is spread over many tasks.
     """
-    per_text = lines.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    # A 256-bit hash stands for the text, so that no full line is shuffled.
+    per_text = lines.groupBy("file_name", F.unhex(F.sha2("value", 256)).alias("_text")).agg(F.count(F.lit(1)).alias("_n"))
     repeats = per_text.groupBy("file_name").agg(
         F.sum("_n").cast("bigint").alias("lines"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_lines"),

@@ -51,9 +51,8 @@ REPORT_TITLES = {
     "q8": "Lowest and highest quantity per year and country or area",
 }
 
-# Lines printed per report by the runner; q8 is long, so it is cut at 15.
+# Lines printed per report by the runner; q8 is long, so it is cut at 15. Others are printed in full.
 PRINT_LIMITS = {"q8": 15}
-PRINT_LIMIT_DEFAULT = 1000
 
 # Columns each report reads from the trades.
 REPORT_COLUMNS = ["country", "year", "flow", "price", "amount", "category"]
@@ -346,8 +345,13 @@ def write_report_lines(
 
 
 def _echo_report(name: str, report: DataFrame, echo: Callable[[str], None]) -> None:
-    """Print a report's title and its first lines (all but the longest reports in full)."""
-    limit = PRINT_LIMITS.get(name, PRINT_LIMIT_DEFAULT)
+    """Print a report's title and its lines; a full report comes partition by partition."""
+    limit = PRINT_LIMITS.get(name)
+    if limit is None:
+        echo(f"[{name}] {REPORT_TITLES[name]}")
+        for row in report.orderBy("line_no").select("line").toLocalIterator():
+            echo(row["line"])
+        return
     shown = preview(report, ["line_no"], limit).orderBy("position").collect()
     echo(f"[{name}] {REPORT_TITLES[name]}")
     for row in shown:

@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind.operators.aggregates import SUMMARY_KEYS, merge_summaries, trade_summary
+from tradewind.session import checkpointed
 from tradewind.sinks.text import path_exists
 from tradewind.sources.trades import trades_from_lines
 
 SUMMARY_COLUMNS = ["country", "year", "flow", "price", "amount"]
 
+MOST_BROADCAST_FILES = 1_000_000
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -68,17 +71,20 @@ def current_summary(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return spark.read.parquet(commit["summary_path"]) if commit else None
 
 
-def merge_batch(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame | None:
+def merge_batch(
+    spark: SparkSession, lines: DataFrame, state_dir: str, files: DataFrame | None = None
+) -> DataFrame | None:
     """Merge the lines of files not merged before into the stored summary.
 
-    ``lines`` holds file_name and value. Returns the summary after the merge.
+    ``lines`` holds file_name and value; ``files`` names the batch's files, all of
+    ``lines`` by default. Returns the summary after the merge.
     """
     state_dir = state_dir.rstrip("/")
     commit = latest_commit(spark, state_dir)
     done = merged_files(spark, state_dir)
     # Compared file by file: the ledger and the batch's file list are small
     # next to the lines, and only the batch's new files pick the lines.
-    batch_files = lines.select("file_name").distinct()
+    batch_files = lines.select("file_name").distinct() if files is None else files.select("file_name")
     new_files = batch_files if done is None else batch_files.join(done, "file_name", "left_anti")
     tag = f"{(commit['version'] + 1) if commit else 1:08d}-{uuid.uuid4().hex}"
     files_path = f"{state_dir}/files/{tag}"
@@ -87,7 +93,9 @@ def merge_batch(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFr
     n_files = recorded.count()
     if n_files == 0:
         return current_summary(spark, state_dir)
-    new_lines = lines.join(recorded, "file_name", "left_semi")
+    # Names up to a checked number are broadcast, so that no line is shuffled by its file.
+    names = F.broadcast(recorded) if n_files <= MOST_BROADCAST_FILES else recorded
+    new_lines = lines.join(names, "file_name", "left_semi")
 
     batch = trade_summary(trades_from_lines(new_lines, SUMMARY_COLUMNS))
     previous = current_summary(spark, state_dir)
@@ -103,30 +111,35 @@ def merge_batch(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFr
     return spark.read.parquet(summary_path)
 
 
-def landing_cutoffs(lines: DataFrame, batches: int) -> list[int]:
-    """Landing times (microseconds) that split the files into about ``batches`` equal groups."""
-    files = lines.groupBy("file_name").agg(F.unix_micros(F.min("landed_at")).alias("t"))
+def landing_cutoffs(files: DataFrame, batches: int) -> list[int]:
+    """Landing times (microseconds) that split ``files`` into about ``batches`` equal groups."""
     probabilities = [i / batches for i in range(1, batches)]
-    cuts = files.approxQuantile("t", probabilities, 0.001) if probabilities else []
+    cuts = files.approxQuantile("landed", probabilities, 0.001) if probabilities else []
     return sorted({int(c) for c in cuts})
 
 
 def merge_in_batches(spark: SparkSession, lines: DataFrame, state_dir: str, batches: int = 3) -> DataFrame:
     """Merge all lines in batches of files taken in landing order; return the final summary.
 
-    Batches compare ``landed_at`` with timestamp literals, so the bounds
-    reach the Parquet reader and each batch reads only the row groups whose
-    landing times can fall inside it.
+    A file belongs to the batch of its first landing time, with all its lines.
+    Each batch compares ``landed_at`` with timestamp literals, so the bounds
+    reach the Parquet reader and it reads only the row groups whose landing
+    times can fall inside it.
     """
-    landed = F.col("landed_at")
+    micros = F.unix_micros("landed_at")
+    files = checkpointed(lines.groupBy("file_name").agg(F.min(micros).alias("landed"), F.max(micros).alias("last")))
     lower = None
-    for cut in [*landing_cutoffs(lines, batches), None]:
-        cond = F.lit(True)
+    for cut in [*landing_cutoffs(files, batches), None]:
+        batch = files
         if lower is not None:
-            cond = cond & (landed > F.timestamp_micros(F.lit(lower)))
+            batch = batch.where(F.col("landed") > lower)
         if cut is not None:
-            cond = cond & (landed <= F.timestamp_micros(F.lit(cut)))
-        merge_batch(spark, lines.where(cond), state_dir)
+            batch = batch.where(F.col("landed") <= cut)
+        first, last = batch.agg(F.min("landed"), F.max("last")).first()
+        if first is not None:
+            landed = F.col("landed_at")
+            inside = (landed >= F.timestamp_micros(F.lit(first))) & (landed <= F.timestamp_micros(F.lit(last)))
+            merge_batch(spark, lines.where(inside), state_dir, batch)
         lower = cut
     summary = current_summary(spark, state_dir)
     if summary is None:

@@ -63,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not sc.master.startswith("local") and (warehouse.startswith("file:") or ":" not in warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = f"{warehouse}/_tradewind_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

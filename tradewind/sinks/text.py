@@ -11,8 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Files that Spark's writers leave in an output folder besides the data.
-_WRITER_FILES = ("part-", "_SUCCESS", "._SUCCESS", ".part-", "_committed", "_started")
+# Files that Spark's writers leave in an output folder, those of a write that was killed included.
+_WRITER_FILES = ("part-", "_SUCCESS", "._SUCCESS", ".part-", "_committed", "_started", "_temporary", ".spark-staging-")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -2,11 +2,11 @@
 
 Spark's text source yields lines without their positions. The position of a
 line is the number of bytes before it in its file, so it is computed from
-the lines themselves: each task numbers the lines of the file splits it
-reads (rows of one split arrive in order), a small table of per-split
-totals gives every split its starting byte, and the line terminator width
-and a byte-order mark are inferred per file from the file size. No shuffle
-of the lines is needed; only the per-split totals are aggregated.
+the lines themselves. Files are read with a newline as the only separator,
+so that a carriage return stays in the line and is counted before it is
+removed. Each task counts the bytes of the file splits it reads (rows of one
+split arrive in order), and a small table of per-split totals gives every
+split its starting byte. The lines are not shuffled.
 """
 
 from __future__ import annotations
@@ -21,30 +21,39 @@ from pyspark.sql import types as T
 _SPLIT_KEYS = ["file_path", "block_start"]
 
 
-def _split_numbering() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The per-task step: line index and bytes before each line within its file split.
+# One row per file split is broadcast up to so many; beyond, Spark picks the join.
+_MOST_SPLITS = 1_000_000
 
-    Built as a closure so that it is shipped to the executors by value and
-    needs nothing from this package there.
+
+def _split_positions() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The per-task step: bytes before each line within its file split.
+
+    A carriage return at the end of a line belongs to its end; others end
+    lines of their own. Built as a closure so that it is shipped to the
+    executors by value and needs nothing from this package there.
     """
     keys = list(_SPLIT_KEYS)
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carried: dict[tuple[str, int], tuple[int, int]] = {}
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carried: dict[tuple[str, int], int] = {}
         for batch in batches:
             if batch.empty:
                 continue
-            index = pd.Series(0, index=batch.index, dtype="int64")
             before = pd.Series(0, index=batch.index, dtype="int64")
             for key, rows in batch.groupby(keys, sort=False).groups.items():
-                lines, nbytes = carried.get(key, (0, 0))
                 sizes = batch.loc[rows, "n_bytes"].astype("int64")
-                index.loc[rows] = lines + pd.RangeIndex(len(rows)).to_numpy()
-                before.loc[rows] = nbytes + sizes.cumsum() - sizes
-                carried[key] = (lines + len(rows), nbytes + int(sizes.sum()))
-            yield batch.assign(line_index=index, bytes_before=before)
+                before.loc[rows] = carried.get(key, 0) + sizes.cumsum() - sizes
+                carried[key] = carried.get(key, 0) + int(sizes.sum())
+            batch = batch.assign(bytes_before=before)
+            returns = batch["value"].str.contains("\r", regex=False)
+            if returns.any():
+                parts = batch["value"].where(~returns, batch["value"].str.removesuffix("\r")).str.split("\r")
+                batch = batch.assign(value=parts).explode("value")
+                sizes = batch["value"].str.encode("utf-8").str.len() + 1
+                batch["bytes_before"] += sizes.groupby(level=0).cumsum() - sizes
+            yield batch
 
-    return number
+    return locate
 
 
 def scan_lines(spark: SparkSession, path: str | list[str], glob_filter: str | None = None) -> DataFrame:
@@ -52,10 +61,11 @@ def scan_lines(spark: SparkSession, path: str | list[str], glob_filter: str | No
 
     Returns file_name (without folder), file_path, byte_offset (position of
     the line's first byte in its file) and value (the line without its
-    terminator). LF, CRLF and a UTF-8 byte-order mark are handled; empty
-    lines are kept.
+    terminator). Lines end with LF, CRLF or CR, also mixed in one file, and the
+    last one may lack its end. A UTF-8 byte-order mark is skipped and counted.
+    Empty lines are kept.
     """
-    reader = spark.read
+    reader = spark.read.option("lineSep", "\n")
     if glob_filter:
         reader = reader.option("pathGlobFilter", glob_filter)
     paths = [path] if isinstance(path, str) else list(path)
@@ -65,54 +75,25 @@ def scan_lines(spark: SparkSession, path: str | list[str], glob_filter: str | No
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value"),
-        F.octet_length("value").cast("bigint").alias("n_bytes"),
+        (F.octet_length("value") + 1).cast("bigint").alias("n_bytes"),
     )
-    numbered_schema = T.StructType(
-        raw.schema.fields
-        + [T.StructField("line_index", T.LongType()), T.StructField("bytes_before", T.LongType())]
+    located = raw.mapInPandas(
+        _split_positions(), T.StructType(raw.schema.fields + [T.StructField("bytes_before", T.LongType())])
     )
-    numbered = raw.mapInPandas(_split_numbering(), numbered_schema)
 
     # Totals per split come straight from the scan, so the Python pass runs once.
-    splits = raw.groupBy(*_SPLIT_KEYS).agg(
-        F.count(F.lit(1)).alias("split_lines"),
-        F.sum("n_bytes").alias("split_bytes"),
-        F.first("file_size").alias("file_size"),
-    )
+    splits = raw.groupBy(*_SPLIT_KEYS).agg(F.sum("n_bytes").alias("split_bytes"), F.first("file_size").alias("file_size"))
     per_file = Window.partitionBy("file_path")
-    n = F.sum("split_lines").over(per_file)
-    slack = F.first("file_size").over(per_file) - F.sum("split_bytes").over(per_file)
-
-    def fits(bom: int, width: int):
-        rest = slack - F.lit(bom)
-        return (rest == n * width) | (rest == (n - 1) * width)
-
-    layout = (
-        F.when(fits(0, 1), F.struct(F.lit(0).alias("bom"), F.lit(1).alias("width")))
-        .when(fits(0, 2), F.struct(F.lit(0).alias("bom"), F.lit(2).alias("width")))
-        .when(fits(3, 1), F.struct(F.lit(3).alias("bom"), F.lit(1).alias("width")))
-        .when(fits(3, 2), F.struct(F.lit(3).alias("bom"), F.lit(2).alias("width")))
-        .otherwise(F.struct(F.lit(0).alias("bom"), F.lit(1).alias("width")))
-    )
+    # What the file has beyond its lines with a newline each: 3 bytes for a
+    # byte-order mark, one less if the last newline is missing.
+    beyond = F.first("file_size").over(per_file) - F.sum("split_bytes").over(per_file)
     earlier = per_file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        splits.withColumn("_layout", layout)
-        .withColumn("width", F.col("_layout.width"))
-        .withColumn(
-            "split_offset",
-            F.col("_layout.bom")
-            + F.coalesce(F.sum(F.col("split_bytes") + F.col("split_lines") * F.col("width")).over(earlier), F.lit(0)),
-        )
-        .select(*_SPLIT_KEYS, "width", "split_offset")
+    starts = splits.select(
+        *_SPLIT_KEYS,
+        (F.when(beyond.isin(2, 3), 3).otherwise(0) + F.coalesce(F.sum("split_bytes").over(earlier), F.lit(0))).alias("split_offset"),
     )
-    # One row per file split: its size is the input size over the split size
-    # (under a million rows for 100 TB at 128 MB splits), so it is broadcast
-    # and the lines are never shuffled.
-    return numbered.join(F.broadcast(starts), _SPLIT_KEYS).select(
-        "file_name",
-        "file_path",
-        (F.col("split_offset") + F.col("bytes_before") + F.col("line_index") * F.col("width"))
-        .cast("bigint")
-        .alias("byte_offset"),
-        "value",
+    if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= _MOST_SPLITS:
+        starts = F.broadcast(starts)
+    return located.join(starts, _SPLIT_KEYS).select(
+        "file_name", "file_path", (F.col("split_offset") + F.col("bytes_before")).cast("bigint").alias("byte_offset"), "value"
     )

@@ -70,26 +70,26 @@ def _start(
 
 
 def start_transaction_counts(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Running counts per year, category and flow, kept as a Parquet table at ``output``."""
-    trades = trades_from_lines(trade_line_stream(spark, landing), list(COUNT_DIMENSIONS))
+    trades = trades_from_lines(trade_line_stream(spark, landing, max_files_per_trigger), list(COUNT_DIMENSIONS))
     return _start(transaction_counts(trades), _replace_table(output), checkpoint, available_now)
 
 
 def start_amount_ranges(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Running lowest and highest quantity per (year, country)."""
-    trades = trades_from_lines(trade_line_stream(spark, landing), ["year", "country", "amount"])
+    trades = trades_from_lines(trade_line_stream(spark, landing, max_files_per_trigger), ["year", "country", "amount"])
     return _start(R.amount_range_by_year_country(trades), _replace_table(output), checkpoint, available_now)
 
 
 def start_avg_values(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Running count and mean trade value per (country, year)."""
-    trades = trades_from_lines(trade_line_stream(spark, landing), ["country", "year", "price"])
+    trades = trades_from_lines(trade_line_stream(spark, landing, max_files_per_trigger), ["country", "year", "price"])
     return _start(R.avg_price_by_country_year(trades), _replace_table(output), checkpoint, available_now)
 
 
@@ -102,13 +102,14 @@ def start_all_reports(
     year: str = R.DEFAULT_YEAR,
     flow: str = R.DEFAULT_FLOW,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The eight report folders under ``output_base``, replaced after each trigger.
 
     The stream keeps the one-scan summary of the batch runner as its state;
     each trigger derives the eight reports from the current summary.
     """
-    trades = trades_from_lines(trade_line_stream(spark, landing), REPORT_COLUMNS)
+    trades = trades_from_lines(trade_line_stream(spark, landing, max_files_per_trigger), REPORT_COLUMNS)
 
     def write(summary: DataFrame, epoch_id: int) -> None:
         summary = summary.persist()
