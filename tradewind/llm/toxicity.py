@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from tradewind.llm.workers import Memo, per_text, slices
 
 DECAY = 0.5
-#: Places of a subsequence's letters after its first one; at most one letter in between is skipped.
-STEPS = [(1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4)]
 LANDMARKS = 200
 LABELLED_TEXTS = 12_000
 LEARNED_WORDS = 3_000
@@ -36,18 +34,22 @@ SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 SIGNS = re.compile(r"[\W_]+")
 
 
+def length(n: int) -> float:
+    """What a word's subsequences are divided by, from the number of its letters and borders."""
+    return math.sqrt((n - 3) + 3 * DECAY**2 * (n - 4))
+
+
 def subsequences(word: str) -> dict[str, float]:
-    """Weights of the word's four-letter subsequences, scaled to length 1; borders count as letters."""
-    word = f"^{word}$"
+    """Weights of the word's four-letter subsequences; borders count as letters, and one letter may be skipped."""
+    w = f"^{word}$"
+    n = len(w)
     found: dict[str, float] = {}
-    n = len(word)
     for i in range(n - 3):
-        for b, c, d in STEPS:
-            if i + d < n:
-                key = word[i] + word[i + b] + word[i + c] + word[i + d]
-                found[key] = found.get(key, 0.0) + DECAY ** (d - 3)
-    size = math.sqrt(sum(v * v for v in found.values())) or 1.0
-    return {key: value / size for key, value in found.items()}
+        found[w[i : i + 4]] = found.get(w[i : i + 4], 0.0) + 1 / length(n)
+    for i in range(n - 4):
+        for key in (w[i] + w[i + 2 : i + 5], w[i : i + 2] + w[i + 3 : i + 5], w[i : i + 3] + w[i + 4]):
+            found[key] = found.get(key, 0.0) + DECAY / length(n)
+    return found
 
 
 def train_machine(toxic: list[str], other: list[str]) -> dict[str, float]:
@@ -83,7 +85,16 @@ def train_machine(toxic: list[str], other: list[str]) -> dict[str, float]:
 
 
 def value_of(word: str, weights: dict[str, float]) -> float:
-    return weights[""] + sum(v * weights.get(k, 0.0) for k, v in subsequences(word).items())
+    """The constant and the weights of the word's subsequences, without listing them."""
+    w, get = f"^{word}$", weights.get
+    n = len(w)
+    together = get(w[n - 4 :], 0.0)
+    apart = 0.0
+    for i in range(n - 4):
+        five = w[i : i + 5]
+        together += get(five[:4], 0.0)
+        apart += get(five[0] + five[2:], 0.0) + get(five[:2] + five[3:], 0.0) + get(five[:3] + five[4], 0.0)
+    return weights[""] + (together + DECAY * apart) / length(n)
 
 
 def train_on_hard_words(toxic: list[str], other: list[str]) -> dict[str, float]:
@@ -163,7 +174,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = labels.where(F.col("toxic").isin(0, 1)).select(F.col(id_col).alias("_id"), "toxic")
     # The limit bounds what is broadcast.
     known = known.orderBy(F.xxhash64("_id"), "_id").limit(LABELLED_TEXTS)
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(known), "_id").select("text", "toxic")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(known), "_id").select("_id", "text", "toxic")
     toxic, other = labelled_words(texts)
     weights = train_on_hard_words(toxic, other) if toxic and other else {"": -9.0}
     shared = docs.sparkSession.sparkContext.broadcast(weights)
@@ -175,7 +186,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     highest = per_text(make_judge, {"value": "double"})
     slope, constant = 0.0, -99.0
     if toxic and other:
-        seen = np.array([tuple(r) for r in texts.select(highest(F.col("text"))["value"], "toxic").collect()], float)
+        # A quarter of the texts is enough for two numbers.
+        some = texts.where(F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(4)) == 0)
+        seen = np.array([tuple(r) for r in some.select(highest(F.col("text"))["value"], "toxic").collect()], float)
         slope, constant = fit_logistic(np.clip(seen[:, 0], -3, 3), seen[:, 1])
 
     def make_score():
