@@ -8,31 +8,35 @@ from pyspark.sql import functions as F
 from tradewind.session import checkpointed
 
 
+def all_settled(edges: DataFrame) -> bool:
+    """Whether each node that points anywhere points at one node only, which itself points nowhere."""
+    ends = F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("out")), F.struct(F.col("v").alias("node"), F.lit(0).alias("out"))))
+    nodes = edges.select(ends.alias("end")).groupBy("end.node").agg(F.sum("end.out").alias("out"), F.count("*").alias("all"))
+    return nodes.where("out > 0 and all > 1").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The components of a graph given by its edges in two long columns.
 
-    Returns one row per node that has an edge: id and component, the smallest id
-    that can be reached. Each round points every node's larger neighbours at its
-    smallest neighbour, and then its smaller ones, until nothing changes; the
-    number of rounds grows with the logarithm of the graph's size. Edges are saved to
+    Returns one row per node that has an edge to a smaller id in reach: id and
+    component, the smallest id that can be reached. Each round points every node's
+    larger neighbours at its smallest neighbour, and then its smaller ones, until all
+    point at their component; the number of rounds grows with the logarithm of the
+    graph's size, and links that do so from the start need none. Edges are saved to
     the shared checkpoint folder between rounds, and only counts reach the driver.
     A node with very many edges is split by adaptive execution, as all joins are
     plain equality joins.
     """
     a, b = links.columns
-    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct()
-    before = None
-    while True:
+    edges = checkpointed(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct())
+    while not all_settled(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u")
         edges = checkpointed(small.select("v", "m").union(small.select("u", "m")).toDF("u", "v").where("u <> v").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.toDF("id", "component")
-        before = now
+    return edges.toDF("id", "component")
 
 
 def in_tiles(members: DataFrame, group: list[str], id_col: str, weight: str, most: int) -> DataFrame:

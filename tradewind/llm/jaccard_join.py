@@ -8,8 +8,8 @@
    of hashed n-grams bounds the overlap from above: each bit that differs is an
    n-gram that only one of the two has. Pairs that pass are decided by
    intersecting the sorted sets.
-4. A tile returns the links that connect its texts, not all pairs, and the
-   components of these links are the groups.
+4. A tile returns one link for each text, to the first of those that it is
+   connected to, not all pairs. The components of these links are the groups.
 """
 
 from __future__ import annotations
@@ -84,8 +84,8 @@ def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def connecting_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Verified links that connect all texts which any links connect.
+def first_connected(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """For each text that verified links connect to others, its id and the smallest id among them.
 
     From each text reached, the texts not yet reached are compared.
     """
@@ -97,7 +97,7 @@ def connecting_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> l
     for start in range(len(sets)):
         if not left[start]:
             continue
-        left[start], reached = False, [start]
+        left[start], reached, group = False, [start], [start]
         while reached:
             i = reached.pop()
             n = sizes[i]
@@ -115,7 +115,9 @@ def connecting_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> l
             found = others[(100 + percent) * common >= percent * (sizes[others] + n)]
             left[found] = False
             reached.extend(found.tolist())
-            links.extend((int(ids[i]), int(ids[j])) for j in found)
+            group.extend(found.tolist())
+        first = int(ids[group].min())
+        links.extend((int(i), first) for i in ids[group] if i != first)
     return links
 
 
@@ -162,12 +164,12 @@ def ngram_groups(docs: DataFrame, width: int = 4, percent: int = 85, id_col: str
 
     def link(tile: pa.Table) -> pa.Table:
         members = [np.frombuffer(s.as_py(), np.uint64) for s in tile["set"]]
-        links = connecting_links(tile["id"].to_numpy(), members, percent)
+        links = first_connected(tile["id"].to_numpy(), members, percent)
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     links = tiles.select("component", "tile_a", "tile_b", "id", "set").groupBy("component", "tile_a", "tile_b").applyInArrow(link, "a long, b long")
-    groups = connected_components(checkpointed(links))
+    groups = connected_components(links)
     # Only classes of several texts, or with links, have another component than the text itself.
     moved = classes.join(groups, "id", "left").where("copies > 1 or component is not null").select("set", F.coalesce("component", "id").alias("component"))
     return signed.join(moved, "set", "left").select(
