@@ -46,8 +46,9 @@ def test_similar_texts_equal_brute_force_also_in_many_tiles(spark, monkeypatch):
     links = [(i, j) for i in range(len(sets)) for j in range(i) if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
     expected = components(range(len(texts)), links)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as component", "2 as key")
-    for most in (2_000_000, 6_000):
+    for most, broadcast in ((2_000_000, 2_000_000), (6_000, 0)):
         monkeypatch.setattr(jaccard_join, "TILE_NGRAMS", most)
+        monkeypatch.setattr(graphs, "BROADCAST_ROWS", broadcast)
         got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.ngram_groups(docs).collect()}
         assert got == {i: (len(sets[i]), expected[i]) for i in range(len(texts))}
     assert jaccard_join.ngram_groups(docs.limit(0)).count() == 0

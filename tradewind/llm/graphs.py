@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tradewind.session import checkpointed
 
+#: Rows of two whole numbers that are broadcast at most, some 100 MB in an executor.
+BROADCAST_ROWS = 2_000_000
+
 
 def all_settled(edges: DataFrame) -> bool:
     """Whether each node that points anywhere points at one node only, which itself points nowhere."""
@@ -39,6 +42,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("id", "component")
 
 
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``rows`` whose id has a component, with that component.
+
+    ``components`` is a saved table of id and component. It is broadcast while it has up
+    to ``BROADCAST_ROWS`` rows, so that wide rows stay where they are; beyond, both sides are shuffled.
+    """
+    few = components.count() <= BROADCAST_ROWS
+    return rows.join(F.broadcast(components) if few else components, "id")
+
+
 def in_tiles(members: DataFrame, group: list[str], id_col: str, weight: str, most: int) -> DataFrame:
     """Rows dealt to tiles, so that any two rows of a group meet in one and no tile is large.
 

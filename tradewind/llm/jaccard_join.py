@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.graphs import connected_components, in_tiles
+from tradewind.llm.graphs import connected_components, in_tiles, with_component
 from tradewind.llm.workers import per_text, slices
 from tradewind.session import checkpointed
 
@@ -157,7 +157,7 @@ def ngram_groups(docs: DataFrame, width: int = 4, percent: int = 85, id_col: str
     def make_sets():
         return lambda text: (ngram_set(text, width).tobytes(),)
 
-    sets = texts.join(near, "id").select("id", "component", per_text(make_sets, {"set": "binary"})(F.col("text"))["set"].alias("set"))
+    sets = with_component(texts, near).select("id", "component", per_text(make_sets, {"set": "binary"})(F.col("text"))["set"].alias("set"))
     # A text counts by its n-grams, but at least so much that a tile has no more than TILE_TEXTS of them.
     weight = F.greatest(F.octet_length("set") / 8, F.lit(TILE_NGRAMS // TILE_TEXTS)).cast("long")
     tiles = in_tiles(checkpointed(sets.withColumn("weight", weight)), ["component"], "id", "weight", TILE_NGRAMS)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.graphs import connected_components, in_tiles
+from tradewind.llm.graphs import connected_components, in_tiles, with_component
 from tradewind.session import checkpointed
 
 BLOCKS = 2
@@ -145,7 +145,7 @@ def vector_groups(
     near = connected_components(filed.join(shared, "cell").where("id <> first").select("id", "first").distinct())
     near = checkpointed(near.union(near.select("component", "component").distinct()))
 
-    tiles = in_tiles(classes.join(near, "id").withColumn("weight", F.lit(1)), ["component"], "id", "weight", TILE_VECTORS)
+    tiles = in_tiles(with_component(classes, near).withColumn("weight", F.lit(1)), ["component"], "id", "weight", TILE_VECTORS)
     tiles = tiles.select("component", "tile_a", "tile_b", "block", "id", "copies", "vector").groupBy("component", "tile_a", "tile_b")
     compared = checkpointed(tiles.applyInArrow(lambda tile: compare(tile, least), "id long, root long, links long"))
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
