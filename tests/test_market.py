@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
 
 from tests.conftest import assert_same_rows, data_root, duck_rows
 from tradewind import market
+from tradewind.sources.trades import load_distinct_records
 
-JOBS = [name.removesuffix("_SQL").lower() for name in vars(market) if name.endswith("_SQL") and name != "TRADE_LINES_AS_TRADES_SQL"]
+JOBS = [name.removesuffix("_SQL").lower() for name in vars(market) if name.endswith("_SQL") and not name.startswith("TRADE_LINE")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -19,3 +21,15 @@ def test_analysis_matches_its_sql(spark, name, folder):
     rows = getattr(market, name)(spark, data_dir).collect()
     assert_same_rows(rows, duck_rows(data_dir, getattr(market, f"{name.upper()}_SQL")))
     assert rows or folder == "odd"
+
+
+def test_damaged_records_are_set_aside_and_a_rerun_changes_nothing(spark, scratch):
+    line = "A;2016;1;x;Export;{};1;kg;{};c"
+    texts = [line.format(5, 2), "country_or_area;year", line.format(5, 2), line.format("n/a", "?"), line.format(" ", "1,5"), "A;2016", line.format("", "")]
+    rows = [("f", i, datetime.datetime(2024, 1, 1), text) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "file_name string, byte_offset long, landed_at timestamp, value string")
+    for _ in range(2):
+        sound = load_distinct_records(spark, lines, f"{scratch}/records", f"{scratch}/quarantine")
+        assert sorted((r.byte_offset, r.price, r.copies) for r in sound.collect()) == [(0, 5.0, 2), (6, None, 1)]
+        damaged = spark.read.parquet(f"{scratch}/quarantine").collect()
+        assert sorted((r.byte_offset, r.reason, r.copies) for r in damaged) == [(3, "bad_price", 1), (4, "bad_amount", 1), (5, "short", 1)]

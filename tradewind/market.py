@@ -1,4 +1,4 @@
-"""Trade analyses as ready-to-run jobs over a folder of input tables.
+"""Trade analyses, and the load of clean records, as ready-to-run jobs over a folder of input tables.
 
 Each takes a session and the folder that holds ``trade_text``, and returns a
 DataFrame. Below the jobs, each has its result stated as SQL, which tests
@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.jobs import TRADE_LINES_AS_TRADES_SQL, _sql_number, _sql_trim
+from tradewind.jobs import TRADE_LINE_FIELDS_SQL, TRADE_LINES_AS_TRADES_SQL, _sql_number, _sql_trim
 from tradewind.operators import market
-from tradewind.sources.trades import parse_trade_lines
+from tradewind.session import fresh_path
+from tradewind.sources.trades import load_distinct_records, parse_trade_lines
 from tradewind.tables import TRADE_TEXT, load_table
 
 
@@ -19,11 +20,22 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_trade_lines(load_table(spark, data_dir, TRADE_TEXT))
 
 
+def clean_trade_load(spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Distinct typed records as a table, and damaged ones with a reason as another; a rerun replaces both."""
+    output, quarantine = output or fresh_path(spark, "records"), quarantine or fresh_path(spark, "quarantine")
+    return load_distinct_records(spark, load_table(spark, data_dir, TRADE_TEXT), output, quarantine)
+
+
 def revealed_comparative_advantage(spark: SparkSession, data_dir: str, flow: str = "Export") -> DataFrame:
     """In which categories each country specializes, per year."""
     return market.comparative_advantage(_trades(spark, data_dir), flow)
 
 
+def export_complexity_scores(spark: SparkSession, data_dir: str, flow: str = "Export") -> DataFrame:
+    """How diverse and demanding each country's exports are, and how few and capable each category's exporters."""
+    return market.complexity_scores(_trades(spark, data_dir), flow)
+
+
 def extreme_transactions_by_year_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest and the smallest transaction by quantity, per year and country."""
     return market.extreme_transactions(_trades(spark, data_dir))
@@ -62,6 +74,17 @@ def recover_uncategorized_lines(spark: SparkSession, data_dir: str) -> DataFrame
 _T = f"({TRADE_LINES_AS_TRADES_SQL})"
 _POSITIVE = "{0} > 0 AND {0} < 'Infinity'::DOUBLE".format
 
+CLEAN_TRADE_LOAD_SQL = f"""
+WITH l AS (
+  SELECT file_name, byte_offset, landed_at, count(*) OVER (PARTITION BY value) AS copies FROM trade_text
+  WHERE NOT starts_with(value, 'country_or_area')
+  QUALIFY row_number() OVER (PARTITION BY value ORDER BY landed_at, file_name, byte_offset) = 1
+)
+SELECT file_name, byte_offset, landed_at, country, year, field_2, field_3, flow, {_sql_number('price_text')} AS price,
+       field_6, field_7, {_sql_number('amount_text')} AS amount, category, copies
+FROM l JOIN (SELECT DISTINCT * FROM ({TRADE_LINE_FIELDS_SQL})) USING (file_name, byte_offset)
+WHERE (price_text = '' OR price IS NOT NULL) AND (amount_text = '' OR amount IS NOT NULL)
+"""
 REVEALED_COMPARATIVE_ADVANTAGE_SQL = f"""
 WITH v AS (
   SELECT year, country, category, sum(price) AS value FROM {_T}
@@ -73,6 +96,24 @@ SELECT *, (value / (SELECT sum(value) FROM v c WHERE c.year = v.year AND c.count
          / (SELECT sum(value) FROM v w WHERE w.year = v.year)) AS rca
 FROM v
 """
+EXPORT_COMPLEXITY_SCORES_SQL = f"""
+WITH RECURSIVE v AS (
+  SELECT country, category, sum(price) AS value FROM {_T}
+  WHERE flow = 'Export' AND country <> '' AND category NOT IN ('', 'all_goods') AND {_POSITIVE('price')}
+  GROUP BY ALL
+), m AS (
+  SELECT country, category FROM v
+  QUALIFY value * sum(value) OVER () >= sum(value) OVER (PARTITION BY country) * sum(value) OVER (PARTITION BY category)
+), e AS (
+  SELECT 'country' AS kind, country AS name, category AS other FROM m UNION ALL SELECT 'category', category, country FROM m
+), s AS (
+  SELECT DISTINCT 0 AS round, kind, name, 1::DOUBLE AS score FROM e
+  UNION ALL
+  SELECT round + 1, e.kind, e.name, CASE WHEN e.kind = 'country' THEN sum(score) ELSE 1 / sum(1 / score) END
+  FROM s JOIN e ON s.kind <> e.kind AND s.name = e.other WHERE round < 20 GROUP BY round, e.kind, e.name
+)
+SELECT kind, name, score / avg(score) OVER (PARTITION BY kind) FROM s WHERE round = 20
+"""
 EXTREME_TRANSACTIONS_BY_YEAR_COUNTRY_SQL = f"""
 WITH t AS (SELECT * FROM {_T} WHERE year <> '' AND country <> '' AND NOT isnan(amount)),
 e AS (

@@ -44,6 +44,34 @@ def comparative_advantage(trades: DataFrame, flow: str = "Export") -> DataFrame:
     return values.withColumn("rca", (F.col("value") / total("country")) / (total("category") / total()))
 
 
+def complexity_scores(trades: DataFrame, flow: str = "Export", rounds: int = 20) -> DataFrame:
+    """Fitness of countries and complexity of categories, each as a multiple of the mean.
+
+    A country is fit if it has an advantage in many and complex categories; a category
+    is complex if few countries have one in it, and none that are unfit. Both follow from
+    each other in rounds, over one row for each country and category with an advantage.
+    A round only scales its results by the scale of the last, so means are divided by at the end.
+    """
+    rows = filter_nonempty(trades, "country", "category").where((F.col("flow") == flow) & (F.col("category") != ALL_GOODS) & positive("price"))
+    values = checkpointed(rows.groupBy("country", "category").agg(F.sum("price").alias("value")))
+    total = lambda key: values.groupBy(key).agg(F.sum("value").alias(f"of_{key}"))
+    world = values.agg(F.sum("value")).first()[0] or 0.0
+    strong = values.join(total("country"), "country").join(total("category"), "category").where(F.col("value") * world >= F.col("of_country") * F.col("of_category"))
+    side = lambda kind, name, other: F.struct(F.lit(kind).alias("kind"), F.col(name).alias("name"), F.col(other).alias("other"))
+    sides = strong.select(F.explode(F.array(side("country", "country", "category"), side("category", "category", "country"))).alias("side"))
+    pairs = checkpointed(sides.select("side.*"))
+    is_country = F.col("kind") == "country"
+    scores = pairs.select("kind", "name").distinct().withColumn("score", F.lit(1.0))
+    for turn in range(1, rounds + 1):
+        others = scores.select(F.when(is_country, "category").otherwise("country").alias("kind"), F.col("name").alias("other"), "score")
+        sums = pairs.join(others, ["kind", "other"]).groupBy("kind", "name").agg(F.sum(F.when(is_country, F.col("score")).otherwise(1 / F.col("score"))).alias("sum"))
+        scores = sums.select("kind", "name", F.when(is_country, F.col("sum")).otherwise(1 / F.col("sum")).alias("score"))
+        if turn % 4 == 0:  # keeps the plan short
+            scores = checkpointed(scores)
+    means = scores.groupBy("kind").agg(F.avg("score").alias("mean"))
+    return scores.join(means, "kind").select("kind", "name", (F.col("score") / F.col("mean")).alias("score"))
+
+
 def extreme_transactions(trades: DataFrame) -> DataFrame:
     """The transactions with the greatest and the least amount per year and country.
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradewind.operators.cleaning import TRADE_FIELDS, parse_lines
+from tradewind.functions.numbers import parse_measure
+from tradewind.functions.text import trim_controls
+from tradewind.operators.cleaning import MEASURES, MIN_FIELDS, TRADE_FIELDS, drop_header, field, parse_lines, split_lines
+from tradewind.session import checkpointed
 from tradewind.sinks.text import check_replaceable
 
 LINE_KEYS = ("file_name", "byte_offset")
@@ -35,3 +39,40 @@ def load_trade_table(spark: SparkSession, lines: DataFrame, path: str) -> DataFr
     check_replaceable(spark, path)
     parse_trade_lines(lines, TRADE_FIELDS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def distinct_records(lines: DataFrame) -> DataFrame:
+    """One row per distinct line text, headers left out: its first delivery, its number of copies, and what damages it.
+
+    ``reason`` is short (too few fields), bad_price or bad_amount (a text that is
+    no number), or NULL for a sound record.
+    """
+    place = F.struct("landed_at", "file_name", "byte_offset")
+    records = drop_header(lines).groupBy("value").agg(F.min(place).alias("source"), F.count("*").alias("copies"))
+    records = split_lines(records.select("source.*", "copies", "value", F.col("value").alias("_line")), column="_line", into="_fields")
+
+    def damaged(measure: str):
+        text = trim_controls(field(TRADE_FIELDS[measure], "_fields"))
+        return (text != "") & parse_measure(text).isNull()
+
+    reason = F.when(F.size("_fields") < MIN_FIELDS, "short")
+    for measure in MEASURES:
+        reason = reason.when(damaged(measure), f"bad_{measure}")
+    return records.withColumn("reason", reason).drop("_fields")
+
+
+def load_distinct_records(spark: SparkSession, lines: DataFrame, path: str, quarantine: str) -> DataFrame:
+    """Write each sound record once to ``path``, typed, and each damaged one to ``quarantine``, as Parquet.
+
+    Both tables have the place of the record's first delivery and its number of
+    copies; the second has the line and the reason. A rerun replaces both. Returns the first.
+    """
+    for folder in (path, quarantine):
+        check_replaceable(spark, folder)
+    records = checkpointed(distinct_records(lines))
+    damaged = records.where("reason is not null")
+    damaged.select("file_name", "byte_offset", "value", "reason", "copies").write.mode("overwrite").parquet(quarantine)
+    place = ["file_name", "byte_offset", "landed_at"]
+    sound = parse_lines(records.where("reason is null"), keep=[*place, "copies"])
+    sound.select(*place, *TRADE_FIELDS, "copies").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
