@@ -20,7 +20,13 @@ CALENDAR = (189, 773)
 #: Bounds and possessive repeats keep the search linear, and off the stack, in long runs without spaces.
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-CARD = r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,18}(?![\dA-Za-z])"
+#: Card numbers as they are mostly written: 4-4-4-4, 4-6-5, or without a break.
+GROUPED = r"(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?![\dA-Za-z])"
+ISSUED = f"(?=[3-6]|2[2-7]){GROUPED}"
+#: A short number behind may be a card's last group or a neighbour; the Luhn test tells.
+TAIL = r"(?:[ -]\d{3,4}(?![\dA-Za-z]|[/.-]\d| \d{3}))?"
+#: The other forms end where a number in the usual form starts, so that a number in front isn't joined to it.
+CARD = rf"(?<![\dA-Za-z])(?:{ISSUED}{TAIL}|(?!\d{{4}}[ -]{ISSUED}){GROUPED}{TAIL}|\d(?:(?:[ -](?!{GROUPED}))?\d){{12,18}}(?![\dA-Za-z]))"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d-])"
@@ -96,6 +102,12 @@ def card_pseudonym(value: Column, key: str) -> Column:
     return F.transform(F.array(payload), lambda p: F.concat(p, F.pmod(-luhn_sum(F.concat(digits_of(p), F.lit("0"))), F.lit(10)).cast("string")))[0]
 
 
+def card_in(value: Column) -> Column:
+    """The valid card number in a match: its first groups, all of it or its last ones; null if there is none."""
+    numbers = F.array(F.regexp_extract(value, f"^{GROUPED}", 0), value, F.regexp_extract(value, f"(?<![0-9]){GROUPED}$", 0))
+    return F.get(F.filter(numbers, lambda n: F.length(digits_of(n)).between(13, 19) & (luhn_sum(digits_of(n)) % 10 == 0)), F.lit(0))
+
+
 def ip_pseudonym(value: Column, key: str) -> Column:
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("long"), lambda so, part: so * 256 + part.cast("long"))
     octet = lambda n, shift: F.shiftright(n, shift).bitwiseAND(F.lit(255)).cast("string")
@@ -133,7 +145,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(only(IPV4), F.when(octets_fit, as_("ip", ip_pseudonym(value, key))).otherwise(as_(None, value)))
         .when(only(DATE), F.when(day.isNotNull(), as_("date", date_pseudonym(value, day, form, key))).otherwise(as_(None, value)))
         .when(only(SOCIAL), F.when(area.isin("000", "666") | (area >= "900"), as_(None, value)).otherwise(as_("social", permute_text(value, key))))
-        .when(only(CARD) & (luhn_sum(digits_of(value)) % 10 == 0), as_("card", card_pseudonym(value, key)))
+        .when(only(CARD) & card_in(value).isNotNull(), as_("card", F.transform(F.array(card_in(value)), lambda card: F.replace(value, card, card_pseudonym(card, key)))[0]))
         .when(only(PHONE) & n_digits.between(7, 15), as_("phone", permute_text(value, key)))
         .otherwise(as_(None, value))
     )
