@@ -27,9 +27,11 @@ ISSUED = f"(?=[3-6]|2[2-7]){GROUPED}"
 TAIL = r"(?:[ -]\d{3,4}(?![\dA-Za-z]|[/.-]\d| \d{3}))?"
 #: The other forms end where a number in the usual form starts, so that a number in front isn't joined to it.
 CARD = rf"(?<![\dA-Za-z])(?:{ISSUED}{TAIL}|(?!\d{{4}}[ -]{ISSUED}){GROUPED}{TAIL}|\d(?:(?:[ -](?!{GROUPED}))?\d){{12,18}}(?![\dA-Za-z]))"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
+#: National numbers begin with 0, or with 1 and an area; four groups of four digits are none.
+NATIONAL = rf"(?<![\w.+-])(?!{GROUPED})(?:1[ .-]?\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}}|0\d(?:[ .-]\d{{2}}){{4}}|0\d{{1,4}}[ .-]\d{{3,4}}[ .-]?\d{{3,4}}|\(0\d{{1,4}}\)[ .-]?\d{{3,4}}[ .-]?\d{{3,4}})(?![\w-]|\.\d)"
+PHONE = NATIONAL + r"|(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d-])"
+DATE = r"(?<![\d.-])(?:\d{4}(?:-\d{1,2}-|/\d{1,2}/)\d{1,2}|\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/)\d{4})(?![\d-])"
 ANY = "|".join([EMAIL, IPV4, DATE, SOCIAL, PHONE, CARD])
 #: A text without an at sign and without a digit followed by five more signs of a number has nothing to replace.
 POSSIBLE = r"@|\d[\d ().+/-]{5}"
@@ -124,11 +126,20 @@ def date_pseudonym(value: Column, day: Column, form: Column, key: str) -> Column
 
 def day_of(value: Column) -> tuple[Column, Column]:
     """The day that a text names, null if there is none, and the text's form."""
-    day = lambda form: F.try_to_timestamp(value, F.lit(form)).cast("date")
-    iso, dots, slashes, months = "yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy"
-    found = F.coalesce(*(F.when(value.rlike(sign), F.struct(day(form).alias("day"), F.lit(form).alias("form"))) for sign, form in (("^.{4}-", iso), (r"^..\.", dots))))
-    slashed = F.when(day(slashes).isNotNull(), F.struct(day(slashes).alias("day"), F.lit(slashes).alias("form"))).otherwise(F.struct(day(months).alias("day"), F.lit(months).alias("form")))
-    found = F.coalesce(found, slashed)
+    short = value.rlike(r"(?<!\d)\d(?!\d)")
+
+    def read(form: str) -> Column:
+        brief = form.replace("dd", "d").replace("MM", "M")
+        return F.struct(F.try_to_timestamp(value, F.lit(brief)).cast("date").alias("day"), F.when(short, F.lit(brief)).otherwise(F.lit(form)).alias("form"))
+
+    day_first = read("dd/MM/yyyy")
+    found = (
+        F.when(value.rlike("^.{4}-"), read("yyyy-MM-dd"))
+        .when(value.rlike("^.{4}/"), read("yyyy/MM/dd"))
+        .when(value.contains("."), read("dd.MM.yyyy"))
+        .when(day_first["day"].isNotNull(), day_first)
+        .otherwise(read("MM/dd/yyyy"))
+    )
     return found["day"], found["form"]
 
 
