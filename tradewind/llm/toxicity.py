@@ -14,14 +14,17 @@ from __future__ import annotations
 
 import math
 import re
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.workers import Memo, per_text, slices
+from tradewind.llm.workers import per_text, slices
 
 DECAY = 0.5
+#: Letters that may be skipped within a subsequence.
+SKIPPED = 1
 LANDMARKS = 200
 LABELLED_TEXTS = 12_000
 LEARNED_WORDS = 3_000
@@ -29,26 +32,32 @@ LEARNED_WORDS = 3_000
 OTHER_WORDS = 60_000
 HARD_WORDS = 1_500
 ROUNDS = 3
+HELD_RUNS = 400_000
 #: Four or more single characters between spaces, as in a word that is spaced out.
 SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 SIGNS = re.compile(r"[\W_]+")
 
 
-def length(n: int) -> float:
+#: For windows of each length, where the last three of four letters may stand after the first, and the weight of that.
+PLACES = [[(DECAY ** (last - 3), second, third, last) for last in range(3, n) for second, third in combinations(range(1, last), 2)] for n in range(5 + SKIPPED)]
+
+
+def length(n: int | np.ndarray) -> float | np.ndarray:
     """What a word's subsequences are divided by, from the number of its letters and borders."""
-    return math.sqrt((n - 3) + 3 * DECAY**2 * (n - 4))
+    return np.sqrt(sum(math.comb(skipped + 2, 2) * DECAY ** (2 * skipped) * np.maximum(0, n - 3 - skipped) for skipped in range(SKIPPED + 1)))
 
 
 def subsequences(word: str) -> dict[str, float]:
-    """Weights of the word's four-letter subsequences; borders count as letters, and one letter may be skipped."""
+    """Weights of the word's four-letter subsequences; borders count as letters, and up to ``SKIPPED`` letters are skipped."""
     w = f"^{word}$"
     n = len(w)
+    whole = float(length(n))
     found: dict[str, float] = {}
     for i in range(n - 3):
-        found[w[i : i + 4]] = found.get(w[i : i + 4], 0.0) + 1 / length(n)
-    for i in range(n - 4):
-        for key in (w[i] + w[i + 2 : i + 5], w[i : i + 2] + w[i + 3 : i + 5], w[i : i + 3] + w[i + 4]):
-            found[key] = found.get(key, 0.0) + DECAY / length(n)
+        window = w[i : i + 4 + SKIPPED]
+        for weight, second, third, last in PLACES[len(window)]:
+            key = window[0] + window[second] + window[third] + window[last]
+            found[key] = found.get(key, 0.0) + weight / whole
     return found
 
 
@@ -59,12 +68,21 @@ def train_machine(toxic: list[str], other: list[str]) -> dict[str, float]:
     both classes weigh the same.
     """
     marks = toxic[: LANDMARKS // 2] + other[: LANDMARKS - min(len(toxic), LANDMARKS // 2)]
-    index: dict[str, np.ndarray] = {}
-    for at, word in enumerate(marks):
-        for key, value in subsequences(word).items():
-            index.setdefault(key, np.zeros(len(marks)))[at] = value
-    zero = np.zeros(len(marks))
-    kernel = lambda words: np.array([sum((v * index[k] for k, v in subsequences(w).items() if k in index), zero) for w in words])
+    found = [subsequences(word) for word in marks]
+    index = {key: at for at, key in enumerate(dict.fromkeys(key for keys in found for key in keys))}
+    table = np.zeros((len(index), len(marks)))
+    for at, keys in enumerate(found):
+        table[[index[key] for key in keys], at] = list(keys.values())
+
+    def kernel(words: list[str]) -> np.ndarray:
+        rows = np.zeros((len(words), len(marks)))
+        for row, word in zip(rows, words):
+            known = [(index[key], value) for key, value in subsequences(word).items() if key in index]
+            if known:
+                at, value = zip(*known)
+                row[:] = np.array(value) @ table[list(at)]
+        return rows
+
     values, vectors = np.linalg.eigh(kernel(marks))
     use = values > 1e-6 * values.max()
     to_features = vectors[:, use] / np.sqrt(values[use])
@@ -81,20 +99,48 @@ def train_machine(toxic: list[str], other: list[str]) -> dict[str, float]:
             break
         active = now
     per_mark = to_features @ w[:-1]
-    return {key: float(row @ per_mark) for key, row in index.items()} | {"": float(w[-1])}
+    return dict(zip(index, (table @ per_mark).tolist())) | {"": float(w[-1])}
 
 
-def value_of(word: str, weights: dict[str, float]) -> float:
-    """The constant and the weights of the word's subsequences, without listing them."""
-    w, get = f"^{word}$", weights.get
-    n = len(w)
-    together = get(w[n - 4 :], 0.0)
-    apart = 0.0
-    for i in range(n - 4):
-        five = w[i : i + 5]
-        together += get(five[:4], 0.0)
-        apart += get(five[0] + five[2:], 0.0) + get(five[:2] + five[3:], 0.0) + get(five[:3] + five[4], 0.0)
-    return weights[""] + (together + DECAY * apart) / length(n)
+class Machine:
+    """Values of many words at once: the constant and the weights of a word's subsequences.
+
+    A subsequence is looked up by the numbers of its first and its last two letters.
+    """
+
+    def __init__(self, weights: dict[str, float]):
+        self.constant = weights[""]
+        keys = [key for key in weights if key]
+        letters = sorted(set("".join(keys)))
+        self.letters = np.zeros(0x110000, np.uint16)
+        self.letters[[ord(letter) for letter in letters]] = np.arange(1, len(letters) + 1)
+        starts, ends = ({pair: at + 1 for at, pair in enumerate(sorted({key[part] for key in keys}))} for part in (slice(2), slice(2, 4)))
+        self.starts, self.ends = (self.numbered(pairs, len(letters)) for pairs in (starts, ends))
+        self.weights = np.zeros((len(starts) + 1, len(ends) + 1), np.float32)
+        for key in keys:
+            self.weights[starts[key[:2]], ends[key[2:]]] = weights[key]
+
+    def numbered(self, pairs: dict[str, int], n_letters: int) -> np.ndarray:
+        table = np.zeros((n_letters + 1, n_letters + 1), np.int32)
+        for pair, number in pairs.items():
+            table[self.letters[ord(pair[0])], self.letters[ord(pair[1])]] = number
+        return table
+
+    def values(self, words: list[str]) -> np.ndarray:
+        """Values of words of one letter or more."""
+        sizes = np.array([len(word) + 2 for word in words])
+        word_of = np.repeat(np.arange(len(words)), sizes)
+        w = self.letters[np.frombuffer("".join([f"^{word}$" for word in words]).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        apart = range(1, SKIPPED + 2)
+        starts = {d: self.starts[w[:-d], w[d:]] for d in apart}
+        ends = {d: self.ends[w[:-d], w[d:]] for d in apart}
+        sums = np.zeros(len(words))
+        for last in range(3, min(4 + SKIPPED, len(w))):
+            n = len(w) - last
+            found = sum(self.weights[starts[second][:n], ends[last - third][third : third + n]] for second, third in combinations(range(1, last), 2))
+            inside = word_of[:n] == word_of[last:]
+            sums += DECAY ** (last - 3) * np.bincount(word_of[:n], found * inside, len(words))
+        return self.constant + sums / length(sizes)
 
 
 def train_on_hard_words(toxic: list[str], other: list[str]) -> dict[str, float]:
@@ -102,7 +148,7 @@ def train_on_hard_words(toxic: list[str], other: list[str]) -> dict[str, float]:
     learned = other[: 2 * LEARNED_WORDS]
     weights = train_machine(toxic, learned)
     for _ in range(ROUNDS):
-        hardest = sorted(((value_of(word, weights), word) for word in other), reverse=True)[:HARD_WORDS]
+        hardest = sorted(zip(Machine(weights).values(other).tolist(), other), reverse=True)[:HARD_WORDS]
         learned = list(dict.fromkeys(learned + [word for value, word in hardest if value > -0.9]))
         weights = train_machine(toxic, learned)
     return weights
@@ -110,24 +156,33 @@ def train_on_hard_words(toxic: list[str], other: list[str]) -> dict[str, float]:
 
 class WordJudge:
     def __init__(self, weights: dict[str, float]):
-        self.weights = weights
-        self.of_run = Memo(self.judge_run)
-
-    def judge_run(self, run: str) -> float:
-        """The machine's value for the letters and digits between two spaces."""
-        word = run.lower()
-        if not word.isalnum():
-            word = SIGNS.sub("", word)
-        return value_of(word, self.weights) if len(word) >= 3 else -9.0
+        self.machine = Machine(weights)
+        self.seen: dict[str, float] = {}
+
+    def judge_runs(self, runs: set[str]) -> float:
+        """The highest value of any run without spaces: of each word that signs part in it, and of all its letters together."""
+        new = [run for run in runs if run not in self.seen]
+        words, owners = [], []
+        for run in new:
+            word = run.lower()
+            for one in [word] if word.isalnum() else {*(parts := SIGNS.split(word)), "".join(parts)}:
+                if len(one) >= 3:
+                    words.append(one)
+                    owners.append(run)
+        found = dict.fromkeys(new, -9.0)
+        if words:
+            for run, value in zip(owners, self.machine.values(words).tolist()):
+                if value > found[run]:
+                    found[run] = value
+        best = max([self.seen[run] for run in runs if run not in found] + list(found.values()), default=-9.0)
+        if len(self.seen) > HELD_RUNS:
+            self.seen = {}
+        self.seen.update(found)
+        return best
 
     def judge(self, text: str) -> float:
         """The highest value of any word of a text, spaced-out words included; -9 without words."""
-        best = -9.0
-        for part in slices(text):
-            best = max(best, max(map(self.of_run.__getitem__, part.replace("\n", " ").split(" "))))
-            for spaced in SPACED_OUT.findall(part):
-                best = max(best, self.judge_run(spaced.replace(" ", "")))
-        return best
+        return max(self.judge_runs({*part.split(), *(spaced.replace(" ", "") for spaced in SPACED_OUT.findall(part))}) for part in slices(text))
 
 
 def labelled_words(texts: DataFrame) -> tuple[list[str], list[str]]:
