@@ -1,7 +1,7 @@
 """Toxicity of texts by a support vector machine over a subsequence string kernel.
 
 The kernel compares words by the four-letter subsequences they share, weighted
-down for each letter skipped, so an insult with inserted characters or another
+down for each letter skipped, up to three, so an insult with inserted characters or another
 ending stays close to the ones learned. Nyström landmarks, some learned words,
 span the machine's feature space. As the kernel is a sum over subsequences, the
 machine turns into one weight for each subsequence, which is quick to apply.
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.workers import per_text, slices
 
-DECAY = 0.5
+DECAY = 0.7
 #: Letters that may be skipped within a subsequence.
-SKIPPED = 1
+SKIPPED = 3
 LANDMARKS = 200
 LABELLED_TEXTS = 12_000
 LEARNED_WORDS = 3_000
