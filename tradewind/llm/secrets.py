@@ -21,8 +21,10 @@ HEX = "[0-9a-f]{32,}"
 #: Strings that the entropy windows run over, by character class, with the least entropy in bits of a window.
 RANDOM_CLASSES = {"random_hex": ("(?<![0-9A-Za-z])[0-9A-Fa-f]{20,}(?![0-9A-Za-z])", 3.0), "random_text": ("[A-Za-z0-9+/_=-]{20,}", 3.75)}
 WINDOW = 20
+#: Words joined by signs or by capitals, as in names; other mixes of small letters and capitals may be random.
+JOINED_WORDS = r"^[/_=+-]*+(?:(?:[A-Z]++(?![a-z])|[A-Za-z][a-z]*+(?:[A-Z][a-z]++)*+)(?:[/_=+-]++|$))*+$"
 #: Random-looking strings that are no secrets: numbers, UUIDs, words joined by signs, data of embedded images.
-ALLOWED = [r"^[0-9]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[A-Za-z/_=+-]*$", r"^(iVBORw0KGgo|R0lGOD|/9j/)"]
+ALLOWED = [r"^[0-9]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", JOINED_WORDS, r"^(iVBORw0KGgo|R0lGOD|/9j/)"]
 #: A text without any of these has no secrets.
 ANY_CANDIDATE = r"""[A-Za-z0-9+/_=-]{16}|(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
 KINDS = ["assign", "access", "hex", *RANDOM_CLASSES]
