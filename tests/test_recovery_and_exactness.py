@@ -31,6 +31,27 @@ def test_reports_print_in_full_and_only_the_last_stops_at_fifteen(spark, scratch
     assert sum("min=" in p and "Area" in p for p in printed) == 15
 
 
+@pytest.mark.parametrize("all_at_once", [False, True])
+def test_reports_are_written_in_order_without_broadcasts(spark, scratch, all_at_once):
+    lines = [record(f"Area {i * 7919 % 500:04d}", category=f"{i:04d}_c").replace("2016", str(1990 + i % 9)) for i in range(500)]
+    trades = trades_from_lines(spark.createDataFrame([(line,) for line in lines], "value string").repartition(7), REPORT_COLUMNS)
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for name, value in off.items():
+        spark.conf.set(name, value)
+    try:
+        run_all_reports(spark, trades, f"{scratch}/out", country="Area 0001", year="1990", all_at_once=all_at_once)
+    finally:
+        for name in off:
+            spark.conf.unset(name)
+    for report in range(1, 9):
+        for folder in (f"{scratch}/out/q{report}", f"{scratch}/out/q{report}_single"):
+            files = sorted(name for name in os.listdir(folder) if name.startswith("part-"))
+            written = [line for name in files for line in open(f"{folder}/{name}", encoding="utf-8")]
+            # Keys of a report have one length here, so whole lines sort as they do.
+            assert written == sorted(written) and (len(written) == 500 or report not in (3, 8))
+            assert len(files) == 1 or not folder.endswith("_single")
+
+
 def test_a_killed_write_is_replaced_and_a_users_file_is_not(spark, scratch):
     report = spark.createDataFrame([("a", "a\t1")], "k string, line string")
     os.makedirs(f"{scratch}/killed/_temporary/0")
@@ -58,6 +79,16 @@ def test_byte_offsets_are_exact(spark, scratch, mark, ends, last_end):
         assert sorted((r.byte_offset, r.value) for r in scan_lines(spark, path).collect()) == expected
 
 
+@pytest.mark.parametrize("end", [b"\n", b"\r\n", b"\r"])
+def test_byte_offsets_of_a_file_in_latin_1(spark, scratch, end):
+    texts = ["C\u00f4te;1", "x", "", "S\u00e3o \u00e9;\u00fc"] * 3
+    data = [text.encode("latin-1") for text in texts]
+    with open(f"{scratch}/latin.csv", "wb") as file:
+        file.write(end.join(data) + end)
+    expected = [(sum(len(d) + len(end) for d in data[:i]), d.decode("utf-8", "replace")) for i, d in enumerate(data)]
+    assert sorted((r.byte_offset, r.value) for r in scan_lines(spark, f"{scratch}/latin.csv").collect()) == expected
+
+
 def test_ranges_do_not_depend_on_the_order_of_zeros(spark):
     for zeros in ([0.0, -0.0], [-0.0, 0.0]):
         df = spark.createDataFrame([(z,) for z in zeros], "v double").coalesce(1)

@@ -23,7 +23,7 @@ from tradewind.operators import reports as R
 from tradewind.operators.aggregates import SUMMARY_KEYS, summary_aggregates
 from tradewind.operators.ordering import preview, with_position_within
 from tradewind.session import checkpointed
-from tradewind.sinks.text import check_replaceable, overwrite_sorted_lines, write_single_file
+from tradewind.sinks.text import check_replaceable, overwrite_report, write_single_file
 
 REPORTS = ("q1", "q2", "q3", "q4", "q5", "q6", "q7", "q8")
 
@@ -291,9 +291,7 @@ def write_report_lines(
 ) -> None:
     """Write each report of a numbered (report, line_no, line) table into ``<base>/<report>``.
 
-    ``lines`` must come from :func:`report_lines` or
-    :func:`report_lines_from_summary`, whose partitions are in line order.
-    Each folder replaces an earlier result of that report only; the base is
+    Lines are sorted by ``line_no`` as they are written. Each folder replaces an earlier result of that report only; the base is
     never replaced. With ``single_files`` each report is also delivered as
     one text file in ``<base>/<report>_single``. A report whose folders hold
     anything but writer output is refused before either is written.
@@ -310,10 +308,10 @@ def write_report_lines(
         return [f"{base}/{name}"] + ([f"{base}/{name}_single"] if single_files else [])
 
     def submit(pool: ThreadPoolExecutor, name: str, report: DataFrame) -> list:
-        writes = [pool.submit(overwrite_sorted_lines, spark, report, f"{base}/{name}")]
+        writes = [pool.submit(overwrite_report, spark, report, ["line_no"], f"{base}/{name}")]
         if single_files:
             writes.append(
-                pool.submit(write_single_file, spark, report, ["line_no"], f"{base}/{name}_single", presorted=True)
+                pool.submit(write_single_file, spark, report, ["line_no"], f"{base}/{name}_single")
             )
         return writes
 

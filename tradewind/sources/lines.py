@@ -29,8 +29,9 @@ def _split_positions() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
     """The per-task step: bytes before each line within its file split.
 
     A carriage return at the end of a line belongs to its end; others end
-    lines of their own. Built as a closure so that it is shipped to the
-    executors by value and needs nothing from this package there.
+    lines of their own, which are cut from the line's bytes. Built as a closure
+    so that it is shipped to the executors by value and needs nothing from this
+    package there.
     """
     keys = list(_SPLIT_KEYS)
 
@@ -44,14 +45,16 @@ def _split_positions() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
                 sizes = batch.loc[rows, "n_bytes"].astype("int64")
                 before.loc[rows] = carried.get(key, 0) + sizes.cumsum() - sizes
                 carried[key] = carried.get(key, 0) + int(sizes.sum())
-            batch = batch.assign(bytes_before=before)
-            returns = batch["value"].str.contains("\r", regex=False)
-            if returns.any():
-                parts = batch["value"].where(~returns, batch["value"].str.removesuffix("\r")).str.split("\r")
-                batch = batch.assign(value=parts).explode("value")
-                sizes = batch["value"].str.encode("utf-8").str.len() + 1
-                batch["bytes_before"] += sizes.groupby(level=0).cumsum() - sizes
-            yield batch
+            batch = batch.assign(bytes_before=before, value=batch["value"].str.removesuffix("\r"))
+            several = batch["line_bytes"].notna()
+            if several.any():
+                parts = batch.loc[several, "line_bytes"].map(lambda line: bytes(line).removesuffix(b"\r").split(b"\r"))
+                cut = batch[several].assign(line_bytes=parts).explode("line_bytes")
+                sizes = cut["line_bytes"].map(len) + 1
+                cut["bytes_before"] += sizes.groupby(level=0).cumsum() - sizes
+                cut["value"] = cut["line_bytes"].map(lambda line: line.decode("utf-8", "replace"))
+                batch = pd.concat([batch[~several], cut]).sort_index(kind="stable")
+            yield batch.drop(columns="line_bytes")
 
     return locate
 
@@ -63,23 +66,26 @@ def scan_lines(spark: SparkSession, path: str | list[str], glob_filter: str | No
     the line's first byte in its file) and value (the line without its
     terminator). Lines end with LF, CRLF or CR, also mixed in one file, and the
     last one may lack its end. A UTF-8 byte-order mark is skipped and counted.
-    Empty lines are kept.
+    Empty lines are kept. In files that aren't UTF-8, bytes that can't be read
+    become U+FFFD, and the positions stay those of the file's own bytes.
     """
     reader = spark.read.option("lineSep", "\n")
     if glob_filter:
         reader = reader.option("pathGlobFilter", glob_filter)
     paths = [path] if isinstance(path, str) else list(path)
+    # The position of the first carriage return tells whether one stands inside the line.
+    inner_return = F.expr(r"instr(value, '\r') between 1 and length(value) - 1")
     raw = reader.text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value"),
+        F.make_valid_utf8("value").alias("value"),
         (F.octet_length("value") + 1).cast("bigint").alias("n_bytes"),
+        F.when(inner_return, F.col("value").cast("binary")).alias("line_bytes"),
     )
-    located = raw.mapInPandas(
-        _split_positions(), T.StructType(raw.schema.fields + [T.StructField("bytes_before", T.LongType())])
-    )
+    kept = [field for field in raw.schema.fields if field.name != "line_bytes"]
+    located = raw.mapInPandas(_split_positions(), T.StructType([*kept, T.StructField("bytes_before", T.LongType())]))
 
     # Totals per split come straight from the scan, so the Python pass runs once.
     splits = raw.groupBy(*_SPLIT_KEYS).agg(F.sum("n_bytes").alias("split_bytes"), F.first("file_size").alias("file_size"))
