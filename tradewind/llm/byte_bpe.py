@@ -16,6 +16,7 @@ of its ends.
 from __future__ import annotations
 
 import base64
+import copy
 import hashlib
 import re
 import struct
@@ -57,10 +58,19 @@ class ByteEncoder:
         self.pairs = JoinedRanks(self.ranks)
         self.pattern = regex.compile(pattern)
         self.by_space = pattern == SPLIT_PATTERN
-        self.short = Memo(self.merge_short, 200_000)
-        self.stable = Memo(lambda pair: self.window(pair[0] + pair[1]) == pair, 150_000)
-        self.packed = Memo(self.pack, 150_000)
-        self.after_space = Memo(lambda run: self.encode_pieces(" " + run), 300_000)
+        self.start_memos()
+
+    def start_memos(self) -> None:
+        self.short = Memo(self.merge_short, 16 << 20)
+        self.stable = Memo(lambda pair: self.window(pair[0] + pair[1]) == pair, 24 << 20)
+        self.packed = Memo(self.pack, 24 << 20)
+        self.after_space = Memo(lambda run: self.encode_pieces(" " + run), 48 << 20)
+
+    def for_task(self) -> ByteEncoder:
+        """An encoder that shares the vocabulary and remembers nothing yet."""
+        own = copy.copy(self)
+        own.start_memos()
+        return own
 
     def merge(self, data: bytes) -> tuple[bytes, ...]:
         symbols = [data[i : i + 1] for i in range(len(data))]
@@ -135,10 +145,10 @@ class ByteEncoder:
 
 
 def encoder_of(docs: DataFrame, ranks_file: str, pattern: str):
-    """A function that gives a worker's encoder; the driver reads and broadcasts the vocabulary."""
+    """A function that gives a task's encoder; the driver reads and broadcasts the vocabulary, which workers keep."""
     with open(ranks_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    return lambda: kept_in_worker(("byte encoder", ranks_file, pattern), lambda: ByteEncoder(shared.value, pattern))
+    return lambda: kept_in_worker(("byte encoder", ranks_file, pattern), lambda: ByteEncoder(shared.value, pattern)).for_task()
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, text_col: str = "text", into: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:

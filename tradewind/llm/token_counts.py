@@ -8,6 +8,7 @@ tokens is the number of bytes less the number of merges.
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 from heapq import heapify, heappop, heappush
@@ -85,9 +86,18 @@ class TokenCounter:
         self.letters = dict(enumerate(byte_letters()))
         self.plain = PLAIN_SPLIT in file_text.replace("\\\\", "\\") and '"Lowercase"' in file_text
         self.tokenizer = Tokenizer.from_str(file_text)
+        self.start_memos()
+
+    def start_memos(self) -> None:
         self.of_word = Memo(self.count_word)
         self.of_run = Memo(self.count_run)
 
+    def for_task(self) -> TokenCounter:
+        """A counter that shares the vocabulary and remembers nothing yet."""
+        own = copy.copy(self)
+        own.start_memos()
+        return own
+
     def count_word(self, word: str) -> int:
         symbols = list(word)
         symbols[-1] += self.suffix
@@ -124,7 +134,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048, id_col
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        counter = kept_in_worker(("token counter", tokenizer_file), lambda: TokenCounter(shared.value))
+        counter = kept_in_worker(("token counter", tokenizer_file), lambda: TokenCounter(shared.value)).for_task()
         return lambda text: (counter.count(text),)
 
     tokens = per_text(make, {"n": "long"})(F.col(text_col))["n"]

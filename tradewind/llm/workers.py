@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import sys
 import types
@@ -29,7 +30,8 @@ def per_text(make: Callable[[], Callable], fields: dict[str, str]) -> Callable[[
 
     ``make`` runs once in a task and returns a function from one text (as
     ``str``, a null as the empty text) to a tuple of the fields' values. Texts
-    are taken one at a time, so a task holds one Arrow batch and one text.
+    are taken one at a time, so a task holds one Arrow batch and one text. What
+    the function remembers is freed at the task's end.
     """
     types_ = [ARROW_TYPES[kind] for kind in fields.values()]
     names = list(fields)
@@ -40,6 +42,8 @@ def per_text(make: Callable[[], Callable], fields: dict[str, str]) -> Callable[[
             rows = [one(text.as_py() or "") for text in texts]
             columns = zip(*rows) if rows else [[] for _ in names]
             yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types_)], names=names)
+        del one
+        gc.collect()  # functions and their memos refer to each other
 
     return F.arrow_udf(apply, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
 
@@ -55,21 +59,25 @@ def kept_in_worker(key: tuple, build: Callable[[], object]) -> object:
 class Memo(dict):
     """Results of ``function`` by argument, for the arguments used last.
 
-    At ``most`` results it starts anew and keeps the full generation aside, from
-    which arguments that come again are taken over.
+    When arguments and results take half of ``most_bytes`` it starts anew and keeps
+    the full generation aside, from which arguments that come again are taken over.
     """
 
-    def __init__(self, function: Callable, most: int = 300_000):
+    ENTRY = 100  # bytes that a dictionary needs for an entry, about
+
+    def __init__(self, function: Callable, most_bytes: int = 48 << 20):
         super().__init__()
-        self.function, self.most, self.earlier = function, most, {}
+        self.function, self.half, self.size, self.earlier = function, most_bytes // 2, 0, {}
 
     def __missing__(self, key):
         value = self.earlier.get(key)
         if value is None:
             value = self.function(key)
-        if len(self) >= self.most:
+        if self.size >= self.half:
             self.earlier = dict(self)
             self.clear()
+            self.size = 0
+        self.size += sys.getsizeof(key) + sys.getsizeof(value) + self.ENTRY
         self[key] = value
         return value
 
