@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import attention_model, byte_bpe, decontamination, jaccard_join, lattice, pseudonyms, secrets, token_counts, toxicity
+from tradewind.llm import attention_model, byte_bpe, decontamination, jaccard_join, lattice, lexical_search, pseudonyms, quality, secrets, token_counts, toxicity
 from tradewind.tables import load_table
 
 
@@ -71,13 +71,25 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return attention_model.score_texts(load_table(spark, data_dir, "documents"), held_out)
 
 
-def held_out_of_toxicity(doc_id: Column) -> Column:
-    """Whether a document is kept out of learning toxicity: a quarter, by a checksum of the id."""
+def held_out_of_learning(doc_id: Column) -> Column:
+    """Whether a document's labels are kept out of learning: a quarter, by a checksum of the id."""
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(4)) == 2
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that aren't held out."""
     docs, labels = load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels")
-    score = toxicity.score_toxicity(docs, labels.where(~held_out_of_toxicity(F.col("doc_id"))))
-    return docs.select("doc_id", held_out_of_toxicity(F.col("doc_id")).alias("held_out"), score.alias("_score")).select("doc_id", "held_out", "_score.*")
+    score = toxicity.score_toxicity(docs, labels.where(~held_out_of_learning(F.col("doc_id"))))
+    return docs.select("doc_id", held_out_of_learning(F.col("doc_id")).alias("held_out"), score.alias("_score")).select("doc_id", "held_out", "_score.*")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that aren't held out."""
+    docs, labels = load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels")
+    score = quality.score_quality(docs, labels.where(~held_out_of_learning(F.col("doc_id"))), metadata=("n_chars",))
+    return docs.select("doc_id", held_out_of_learning(F.col("doc_id")).alias("held_out"), score.alias("_score")).select("doc_id", "held_out", "_score.*")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_texts(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"), top=10)
