@@ -18,7 +18,7 @@ from tradewind.llm.byte_bpe import encode_texts
 from tradewind.llm.decontamination import find_passages
 from tradewind.llm.jaccard_join import ngram_groups
 from tradewind.llm.pseudonyms import replace_personal
-from tradewind.llm.queries import held_out_of_toxicity, vocabulary
+from tradewind.llm.queries import held_out_of_learning, vocabulary
 from tradewind.llm.toxicity import score_toxicity
 from tradewind.session import build_session, fresh_path
 from tradewind.tables import load_table
@@ -26,7 +26,7 @@ from tradewind.tables import load_table
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity machine doesn't reject."""
-    labels = load_table(spark, data_dir, "labels").where(~held_out_of_toxicity(F.col("doc_id")))
+    labels = load_table(spark, data_dir, "labels").where(~held_out_of_learning(F.col("doc_id")))
     return docs.where(score_toxicity(docs, labels)["predicted"] == 0)
 
 
