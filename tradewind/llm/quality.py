@@ -163,6 +163,8 @@ def score_quality(
     machine = FactorisationMachine(BUCKETS + N_STATISTICS + len(metadata))
     if rows:
         machine.train([(np.frombuffer(r["d"]["f"], np.uint16).astype(np.int64), np.frombuffer(r["d"]["x"], np.float32)) for r in rows], np.array([r["quality"] for r in rows], float))
+    else:
+        machine.vectors[:] = 0
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
