@@ -8,18 +8,18 @@ import os
 import pytest
 
 from tests.conftest import assert_same_rows, data_root, duck_rows
-from tradewind import market
+from tradewind import analyses, market
 from tradewind.sources.trades import load_distinct_records
 
-JOBS = [name.removesuffix("_SQL").lower() for name in vars(market) if name.endswith("_SQL") and not name.startswith("TRADE_LINE")]
+JOBS = {name: module for module in (market, analyses) for name in vars(module) if hasattr(module, f"{name.upper()}_SQL") and name.islower()}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_analysis_matches_its_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
-    rows = getattr(market, name)(spark, data_dir).collect()
-    assert_same_rows(rows, duck_rows(data_dir, getattr(market, f"{name.upper()}_SQL")))
+    rows = getattr(JOBS[name], name)(spark, data_dir).collect()
+    assert_same_rows(rows, duck_rows(data_dir, getattr(JOBS[name], f"{name.upper()}_SQL")))
     assert rows or folder == "odd"
 
 

@@ -22,6 +22,7 @@ ALL_GOODS = "all_goods"
 ALL_PRODUCTS = "TOTAL"
 #: Makes a median deviation comparable with a standard deviation.
 DEVIATION_SCALE = 0.6745
+CALENDAR_YEAR = r"^[0-9]{4}\z"
 
 
 def finite(column: str) -> Column:
@@ -33,6 +34,11 @@ def positive(column: str) -> Column:
     return (F.col(column) > 0) & (F.col(column) < math.inf)
 
 
+def year_text(year: Column) -> Column:
+    """A calendar year's number as the four digits it came from."""
+    return F.lpad(year.cast("string"), 4, "0")
+
+
 def comparative_advantage(trades: DataFrame, flow: str = "Export") -> DataFrame:
     """Each category's share of a country's trade, divided by its share of the world's, per year.
 
@@ -85,11 +91,15 @@ def extreme_transactions(trades: DataFrame) -> DataFrame:
     return ends.select("year", "country", each.alias("end")).select("year", "country", "end.extreme", "end.row.*")
 
 
+def plain_spelling(name: Column) -> Column:
+    """A name in lower case, with single spaces for white space inside it and none around it."""
+    return F.lower(F.trim(F.regexp_replace(name, r"\p{IsWhite_Space}+", " ")))
+
+
 def country_names(trades: DataFrame) -> DataFrame:
     """One name for all spellings of a country that differ in white space and letter case only: the most frequent one."""
     spellings = filter_nonempty(trades, "country").groupBy("country").agg(F.count("*").alias("n"))
-    plain = F.lower(F.trim(F.regexp_replace("country", r"\p{IsWhite_Space}+", " ")))
-    best = F.min(F.struct(-F.col("n"), F.col("country").alias("name"))).over(Window.partitionBy(plain))
+    best = F.min(F.struct(-F.col("n"), F.col("country").alias("name"))).over(Window.partitionBy(plain_spelling(F.col("country"))))
     return spellings.select("country", "n", best["name"].alias("name"))
 
 
@@ -130,7 +140,7 @@ def price_index(trades: DataFrame, flow: str = "Export") -> DataFrame:
     year's, and Fisher is their geometric mean.
     """
     rows = filter_nonempty(trades, "country", "field_2").where(
-        (F.col("flow") == flow) & F.col("year").rlike(r"^[0-9]{4}\z") & (F.col("field_2") != ALL_PRODUCTS) & positive("price") & positive("amount")
+        (F.col("flow") == flow) & F.col("year").rlike(CALENDAR_YEAR) & (F.col("field_2") != ALL_PRODUCTS) & positive("price") & positive("amount")
     )
     product = ["country", "field_2", "field_7"]
     now = rows.groupBy(*product, "year").agg(F.sum("amount").alias("q"), (F.sum("price") / F.sum("amount")).alias("u"))
