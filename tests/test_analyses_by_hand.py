@@ -7,8 +7,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradewind.operators import continuity, market, specialization, standouts
+from tradewind.plans.price_bands import price_bands
 from tradewind.sources.trades import parse_trade_lines
 
 
@@ -200,3 +202,22 @@ def test_level_shifts_equal_exhaustive_search(spark):
             expected.add((country, str(1990 + 2 * a), str(1988 + 2 * b), b - a, round(math.exp(sum(y[a:b]) / (b - a)), 6)))
     got = continuity.level_shifts(trades).drop("flow").collect()
     assert set(rounded(got)) == expected and any(first != "1990" for _, first, *_ in expected)
+
+
+def test_price_bands_stay_within_one_percent_over_batches(spark, scratch):
+    pick = random.Random(5)
+    codes = {"010101": 9000, "010102": 700, "010103": 5, "010104": 1}
+    records = [{"code": code, "price": round(pick.lognormvariate(3, 2), 3) + 0.001, "amount": 4} for code, n in codes.items() for _ in range(n)]
+    lines = lines_of(spark, records).withColumn("file_name", F.concat(F.lit("f"), F.col("byte_offset") % 7)).withColumn("landed_at", F.timestamp_seconds(F.crc32("file_name") % 1000))
+    for batches in (1, 4):
+        state = f"{scratch}/bands{batches}"
+        first = price_bands(spark, lines.where("file_name < 'f4'"), state, batches).agg(F.sum("n")).first()[0]
+        # Files merged before are left out when the whole table comes again, and nothing changes the next time.
+        bands = [sorted(map(tuple, price_bands(spark, lines, state, batches).collect())) for _ in range(2)]
+        assert bands[0] == bands[1] and first < len(records)
+        for code, unit, n, *found in bands[0]:
+            values = sorted(r["price"] / 4 for r in records if r["code"] == code)
+            assert n == len(values) and unit == "kg"
+            for share, value in zip((0.1, 0.5, 0.9), found):
+                ranks = [i for i, v in enumerate(values, 1) if v == value]
+                assert min(abs(r - math.ceil(round(share * n, 6))) for r in ranks) <= 0.01 * n

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradewind.jobs import TRADE_LINES_AS_TRADES_SQL, _sql_number
 from tradewind.market import COUNTRY_NAME_VARIANTS_SQL, REVEALED_COMPARATIVE_ADVANTAGE_SQL
 from tradewind.operators import continuity, specialization, standouts
+from tradewind.plans.price_bands import price_bands
 from tradewind.session import fresh_path
 from tradewind.sources.trades import parse_trade_lines
 from tradewind.tables import TRADE_TEXT, load_table
@@ -66,6 +67,11 @@ def trade_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return continuity.level_shifts(_trades(spark, data_dir))
 
 
+def commodity_price_bands(spark: SparkSession, data_dir: str, state_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """The usual range of each commodity's value per unit, from stored sketches that each batch of files is merged into."""
+    return price_bands(spark, load_table(spark, data_dir, TRADE_TEXT), state_dir or fresh_path(spark, "price-bands"), batches)
+
+
 _T = f"({TRADE_LINES_AS_TRADES_SQL})"
 _POSITIVE = "{0} > 0 AND {0} < 'Infinity'::DOUBLE".format
 _YEAR = "regexp_full_match(year, '[0-9]{4}')"

@@ -1,4 +1,4 @@
-"""A stored (country, year, flow) summary kept current batch by batch.
+"""Stored summaries kept current batch by batch, such as that by country, year and flow.
 
 State lives in one folder:
 
@@ -17,6 +17,8 @@ never merged again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,20 @@ SUMMARY_COLUMNS = ["country", "year", "flow", "price", "amount"]
 
 MOST_BROADCAST_FILES = 1_000_000
 
+
+@dataclass(frozen=True)
+class SummaryKind:
+    """How lines are summed up, and how summaries of several batches, given as one table, become one."""
+
+    summarise: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+
+
+REPORT_SUMMARY = SummaryKind(
+    summarise=lambda lines: trade_summary(trades_from_lines(lines, SUMMARY_COLUMNS)),
+    merge=lambda summaries: merge_summaries(summaries, SUMMARY_KEYS),
+)
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -72,7 +88,7 @@ def current_summary(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def merge_batch(
-    spark: SparkSession, lines: DataFrame, state_dir: str, files: DataFrame | None = None
+    spark: SparkSession, lines: DataFrame, state_dir: str, files: DataFrame | None = None, kind: SummaryKind = REPORT_SUMMARY
 ) -> DataFrame | None:
     """Merge the lines of files not merged before into the stored summary.
 
@@ -97,9 +113,9 @@ def merge_batch(
     names = F.broadcast(recorded) if n_files <= MOST_BROADCAST_FILES else recorded
     new_lines = lines.join(names, "file_name", "left_semi")
 
-    batch = trade_summary(trades_from_lines(new_lines, SUMMARY_COLUMNS))
+    batch = kind.summarise(new_lines)
     previous = current_summary(spark, state_dir)
-    merged = batch if previous is None else merge_summaries(previous.unionByName(batch), SUMMARY_KEYS)
+    merged = batch if previous is None else kind.merge(previous.unionByName(batch))
     summary_path = f"{state_dir}/summary/{tag}"
     merged.write.mode("errorifexists").parquet(summary_path)
 
@@ -118,7 +134,9 @@ def landing_cutoffs(files: DataFrame, batches: int) -> list[int]:
     return sorted({int(c) for c in cuts})
 
 
-def merge_in_batches(spark: SparkSession, lines: DataFrame, state_dir: str, batches: int = 3) -> DataFrame:
+def merge_in_batches(
+    spark: SparkSession, lines: DataFrame, state_dir: str, batches: int = 3, kind: SummaryKind = REPORT_SUMMARY
+) -> DataFrame:
     """Merge all lines in batches of files taken in landing order; return the final summary.
 
     A file belongs to the batch of its first landing time, with all its lines.
@@ -139,9 +157,9 @@ def merge_in_batches(spark: SparkSession, lines: DataFrame, state_dir: str, batc
         if first is not None:
             landed = F.col("landed_at")
             inside = (landed >= F.timestamp_micros(F.lit(first))) & (landed <= F.timestamp_micros(F.lit(last)))
-            merge_batch(spark, lines.where(inside), state_dir, batch)
+            merge_batch(spark, lines.where(inside), state_dir, batch, kind)
         lower = cut
     summary = current_summary(spark, state_dir)
     if summary is None:
-        return trade_summary(trades_from_lines(lines.limit(0), SUMMARY_COLUMNS))
+        return kind.summarise(lines.limit(0))
     return summary
