@@ -3,8 +3,9 @@
 A Feistel network permutes the values of a format: a value is cut into two
 halves, and each round adds to one half a number drawn from the key and the
 other half. The result is again a value of the format, equal values get equal
-pseudonyms in every document, and different values different ones. All steps
-are built-in column expressions.
+pseudonyms in every document, and different values different ones. How a number
+is spaced or an address capitalised doesn't matter. All steps are built-in
+column expressions.
 """
 
 from __future__ import annotations
@@ -37,13 +38,13 @@ ANY = "|".join([EMAIL, IPV4, DATE, SOCIAL, PHONE, CARD])
 POSSIBLE = r"@|\d[\d ().+/-]{5}"
 
 
-def draw(key: str, *parts: Column) -> Column:
+def draw(key: Column, *parts: Column) -> Column:
     """A number from 0 to 2**52 that depends on the key and on ``parts``."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), *(p.cast("string") for p in parts)), 256)
+    digest = F.sha2(F.concat_ws("|", key, *(p.cast("string") for p in parts)), 256)
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("long")
 
 
-def permute_number(value: Column, sizes: tuple[int, int], key: str) -> Column:
+def permute_number(value: Column, sizes: tuple[int, int], key: Column) -> Column:
     """A keyed permutation of the whole numbers below the product of ``sizes``."""
     left, right = sizes
 
@@ -58,7 +59,7 @@ def permute_number(value: Column, sizes: tuple[int, int], key: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda so: so["a"] * right + so["b"])
 
 
-def permute_text(value: Column, key: str) -> Column:
+def permute_text(value: Column, key: Column) -> Column:
     """A keyed permutation of texts of one format.
 
     Digits stay digits, small letters small and capitals capitals; other signs stay.
@@ -88,6 +89,25 @@ def permute_text(value: Column, key: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda so: F.concat(so["a"], so["b"]))
 
 
+def permute_digits(value: Column, key: Column) -> Column:
+    """The value with its digits permuted as one number; the signs between them don't matter and stay."""
+    digits = F.split(permute_text(digits_of(value), key), "")
+
+    def place(so: Column, char: Column) -> Column:
+        digit = char.rlike("[0-9]")
+        return F.struct(F.concat(so["text"], F.when(digit, F.get(so["digits"], so["at"])).otherwise(char)).alias("text"), (so["at"] + digit.cast("int")).alias("at"), so["digits"].alias("digits"))
+
+    # The digits are carried along, so that they are permuted once.
+    return F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("at"), digits.alias("digits")), place, lambda so: so["text"])
+
+
+def permute_letters(value: Column, key: Column) -> Column:
+    """A permutation of texts whose letter case doesn't matter; capitals stay where they are."""
+    return F.array_join(
+        F.zip_with(F.split(value, ""), F.split(permute_text(F.lower(value), key), ""), lambda old, new: F.when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new)), ""
+    )
+
+
 def luhn_sum(digits: Column) -> Column:
     """Sum of the digits, every second one from the right doubled; a valid number's is a multiple of 10."""
     values = F.transform(F.split(F.reverse(digits), ""), lambda d, i: F.struct(d.cast("int").alias("d"), (i % 2).alias("odd")))
@@ -98,9 +118,9 @@ def digits_of(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def card_pseudonym(value: Column, key: str) -> Column:
+def card_pseudonym(value: Column, key: Column) -> Column:
     """All digits but the last are permuted; the last makes the number valid again."""
-    payload = permute_text(F.substring(value, F.lit(1), F.length(value) - 1), key)
+    payload = permute_digits(F.substring(value, F.lit(1), F.length(value) - 1), key)
     return F.transform(F.array(payload), lambda p: F.concat(p, F.pmod(-luhn_sum(F.concat(digits_of(p), F.lit("0"))), F.lit(10)).cast("string")))[0]
 
 
@@ -110,13 +130,13 @@ def card_in(value: Column) -> Column:
     return F.get(F.filter(numbers, lambda n: F.length(digits_of(n)).between(13, 19) & (luhn_sum(digits_of(n)) % 10 == 0)), F.lit(0))
 
 
-def ip_pseudonym(value: Column, key: str) -> Column:
+def ip_pseudonym(value: Column, key: Column) -> Column:
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("long"), lambda so, part: so * 256 + part.cast("long"))
     octet = lambda n, shift: F.shiftright(n, shift).bitwiseAND(F.lit(255)).cast("string")
     return F.transform(F.array(permute_number(number, (1 << 16, 1 << 16), key)), lambda n: F.concat_ws(".", *(octet(n, s) for s in (24, 16, 8, 0))))[0]
 
 
-def date_pseudonym(value: Column, day: Column, form: Column, key: str) -> Column:
+def date_pseudonym(value: Column, day: Column, form: Column, key: Column) -> Column:
     """Another day of the same 400-year cycle, written in the same way."""
     days = CALENDAR[0] * CALENDAR[1]
     since = F.datediff(day, F.lit("1600-01-01").cast("date")).cast("long")
@@ -143,7 +163,7 @@ def day_of(value: Column) -> tuple[Column, Column]:
     return found["day"], found["form"]
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """A struct of the kind of a match, null if it isn't valid, and the text in its place."""
     day, form = day_of(value)
     only = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -152,16 +172,24 @@ def pseudonym(value: Column, key: str) -> Column:
     n_digits = F.length(digits_of(value))
     area = F.substring(value, 1, 3)
     return (
-        F.when(value.contains("@"), as_("email", permute_text(value, key)))
+        F.when(value.contains("@"), as_("email", permute_letters(value, key)))
         .when(only(IPV4), F.when(octets_fit, as_("ip", ip_pseudonym(value, key))).otherwise(as_(None, value)))
         .when(only(DATE), F.when(day.isNotNull(), as_("date", date_pseudonym(value, day, form, key))).otherwise(as_(None, value)))
-        .when(only(SOCIAL), F.when(area.isin("000", "666") | (area >= "900"), as_(None, value)).otherwise(as_("social", permute_text(value, key))))
+        .when(only(SOCIAL), F.when(area.isin("000", "666") | (area >= "900"), as_(None, value)).otherwise(as_("social", permute_digits(value, key))))
         .when(only(CARD) & card_in(value).isNotNull(), as_("card", F.transform(F.array(card_in(value)), lambda card: F.replace(value, card, card_pseudonym(card, key)))[0]))
-        .when(only(PHONE) & n_digits.between(7, 15), as_("phone", permute_text(value, key)))
+        .when(only(PHONE) & n_digits.between(7, 15), as_("phone", permute_digits(value, key)))
         .otherwise(as_(None, value))
     )
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it; Spark ignores letter case in names."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def replace_personal(docs: DataFrame, key: str, text_col: str = "text", count_into: str | None = None) -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced by pseudonyms.
 
@@ -172,9 +200,12 @@ def replace_personal(docs: DataFrame, key: str, text_col: str = "text", count_in
     ``count_into`` names a column for the number of replacements. Other columns
     and repeated rows are kept as they are.
 
-    Whoever holds ``key`` can undo the replacement; take it from a secret store.
+    Whoever holds ``key`` can undo the replacement; take it from a secret store. It is
+    read by a subquery, so it shows in no plan and no event log.
     """
-    text = F.col(text_col)
+    secret, new = (unused_name(docs, name) for name in ("_key", "_replaced"))
+    rows = docs.withColumn(secret, docs.sparkSession.createDataFrame([(key,)], "key string").scalar())
+    key, text = F.col(secret), F.col(text_col)
     made = F.transform(
         parts_of(text, ANY),
         lambda part: F.struct(part["before"].alias("before"), F.when(part["found"].isNotNull(), pseudonym(part["found"], key)).alias("new")),
@@ -190,8 +221,7 @@ def replace_personal(docs: DataFrame, key: str, text_col: str = "text", count_in
     )
     unchanged = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n"))
     # The generator has the replacement worked out once for both columns.
-    new = "_replaced_text"
     columns = [F.col(new)["text"].alias(c) if c == text_col else F.col(c) for c in docs.columns if c != count_into]
     if count_into:
         columns.append(F.col(new)["n"].alias(count_into))
-    return docs.withColumn(new, F.explode(F.array(F.when(text.rlike(POSSIBLE), made).otherwise(unchanged)))).select(columns)
+    return rows.withColumn(new, F.explode(F.array(F.when(text.rlike(POSSIBLE), made).otherwise(unchanged)))).select(columns)

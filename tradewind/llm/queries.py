@@ -9,6 +9,7 @@ variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +50,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.find_secrets(load_table(spark, data_dir, "documents"))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "example key") -> DataFrame:
+def pseudonym_key() -> str:
+    """The key in PSEUDONYM_KEY; without one a random key, so that nobody can undo that run, nor link its pseudonyms with another's."""
+    return os.environ.get("PSEUDONYM_KEY") or token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and the number of replacements."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonyms.replace_personal(docs, key, count_into="n_replaced")
+    return pseudonyms.replace_personal(docs, pseudonym_key(), count_into="n_replaced")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
