@@ -8,7 +8,6 @@ written as Parquet before the next one reads it. ``run`` applies them all:
 
 from __future__ import annotations
 
-import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tradewind.llm.byte_bpe import encode_texts
 from tradewind.llm.decontamination import find_passages
 from tradewind.llm.jaccard_join import ngram_groups
 from tradewind.llm.pseudonyms import replace_personal
-from tradewind.llm.queries import held_out_of_learning, vocabulary
+from tradewind.llm.queries import held_out_of_learning, pseudonym_key, vocabulary
 from tradewind.llm.toxicity import score_toxicity
 from tradewind.session import build_session, fresh_path
 from tradewind.tables import load_table
@@ -43,8 +42,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with personal data replaced; the key comes from PSEUDONYM_KEY."""
-    replaced = replace_personal(docs, os.environ.get("PSEUDONYM_KEY", "example key"))
+    """Documents with personal data replaced, by the key in PSEUDONYM_KEY or a random one."""
+    replaced = replace_personal(docs, pseudonym_key())
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else replaced
 
 
