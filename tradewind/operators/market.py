@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.numbers import parse_measure
 from tradewind.functions.text import split_fields, trim_controls
 from tradewind.operators.cleaning import TRADE_FIELDS, drop_header, filter_nonempty
+from tradewind.operators.joins import join_splittable
 from tradewind.operators.ordering import with_position
 from tradewind.session import checkpointed
 
@@ -160,7 +161,7 @@ def group_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFra
     placed = with_position(rows.select(group, value), [value], "_at", group=group)
     sizes = placed.groupBy(group).agg(F.max("_at").alias("_n"))
     middle = F.col("_at").between(F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
-    return placed.join(sizes, group).where(middle).groupBy(group).agg(F.avg(value).alias(name))
+    return join_splittable(placed, sizes, [group]).where(middle).groupBy(group).agg(F.avg(value).alias(name))
 
 
 def unit_value_outliers(trades: DataFrame, most: float = 3.5) -> DataFrame:
@@ -171,9 +172,9 @@ def unit_value_outliers(trades: DataFrame, most: float = 3.5) -> DataFrame:
         F.struct("field_2", "field_7", "flow").alias("_commodity"),
     )
     rows = rows.withColumn("_x", F.log("unit_value"))
-    rows = checkpointed(rows.join(group_medians(rows, "_commodity", "_x", "_m"), "_commodity").withColumn("_off", F.abs(F.col("_x") - F.col("_m"))))
+    rows = checkpointed(join_splittable(rows, group_medians(rows, "_commodity", "_x", "_m"), ["_commodity"]).withColumn("_off", F.abs(F.col("_x") - F.col("_m"))))
     deviations = group_medians(rows, "_commodity", "_off", "_d").where("_d > 0")
-    scored = rows.join(deviations, "_commodity").withColumn("score", DEVIATION_SCALE * (F.col("_x") - F.col("_m")) / F.col("_d"))
+    scored = join_splittable(rows, deviations, ["_commodity"]).withColumn("score", DEVIATION_SCALE * (F.col("_x") - F.col("_m")) / F.col("_d"))
     return scored.where(F.abs("score") > most).select(
         "file_name", "byte_offset", "country", "year", "comm_code", "flow", "unit_value", F.exp("_m").alias("usual_value"), "score"
     )
