@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tradewind.operators.aggregates import trade_summary
+from tradewind.operators.joins import join_splittable
 from tradewind.plans.batch import REPORT_COLUMNS, batch_summary
 from tradewind.plans.incremental import current_summary, merge_batch, merge_in_batches
 from tradewind.sources.trades import trades_from_lines
@@ -111,3 +112,24 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     executed = _plan(trades_from_lines(lines, ["year"]).groupBy("year").count())
     assert "ReadSchema: struct<value:string>" in executed
     assert "StringStartsWith(value,country_or_area)" in executed
+
+
+def test_a_hot_key_is_split_though_the_other_side_was_grouped_by_it(spark):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        hot = F.when(F.col("id") % 3 > 0, F.lit(7)).otherwise(F.col("id"))
+        rows = spark.range(0, 60_000, 1, 8).select(hot.alias("k"), F.sha1(F.col("id").cast("string")).alias("wide"))
+        joined = join_splittable(rows, rows.groupBy("k").agg(F.count("*").alias("n")), ["k"])
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in small:
+            spark.conf.unset(name)
