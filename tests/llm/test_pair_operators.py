@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tradewind.llm import archives, graphs, jaccard_join, lattice
 from tradewind.session import fresh_path
@@ -54,6 +55,23 @@ def test_similar_texts_equal_brute_force_also_in_many_tiles(spark, monkeypatch):
     assert jaccard_join.ngram_groups(docs.limit(0)).count() == 0
 
 
+def test_minima_tell_similar_texts_from_those_with_one_template():
+    pick, maker = random.Random(2), jaccard_join.KeyMaker(85)
+    # Half of each page is the same template, so two pages share a third of their n-grams; the last is almost the first.
+    template = " ".join(f"t{i}" for i in range(150))
+    pages = [f"{template} " + " ".join(f"w{pick.randrange(10**6)}" for _ in range(150)) for _ in range(60)]
+    minima = [maker.keys(jaccard_join.ngram_set(text, 4))[1] for text in [*pages, pages[0].rsplit(" ", 5)[0]]]
+    table = pa.table({"id": pa.array(range(100, 161)), "minima": pa.array(minima, pa.binary())})
+    assert jaccard_join.alike(table, maker.least_agreeing).to_pylist() == [{"id": 160, "first": 100}]
+
+
+def test_cells_part_unrelated_vectors():
+    vectors = np.random.default_rng(3).standard_normal((20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    _, sizes = np.unique(lattice.cells_of(vectors), return_counts=True)
+    assert (sizes * (sizes - 1) / 2).sum() < len(vectors)
+
+
 def test_similar_vectors_equal_brute_force_also_in_many_tiles(spark, monkeypatch):
     random_ = np.random.default_rng(1)
     centres = random_.standard_normal((12, 32))

@@ -19,6 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.operators.joins import join_splittable
+from tradewind.session import checkpointed
+
 RECORD_END = "\r\n\r\n"
 BATCH_BYTES = 8 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -121,20 +124,23 @@ def read_arc(archives: DataFrame, key_header: str = "X-Capture-Key") -> DataFram
     return archives.select("path", "content").mapInArrow(parse, schema_of(RECORD_FIELDS))
 
 
-def write_warc(records: DataFrame, path: str, least_bytes: int = 0, records_per_file: int = 5000) -> None:
+def write_warc(records: DataFrame, path: str, least_bytes: int = 0, file_bytes: int = 64 << 20) -> None:
     """Write ARC records as gzip-compressed WARC files into the new folder ``path``.
 
     Of captures with equal payloads of at least ``least_bytes`` bytes, the one with the
     smallest key (without keys: the earliest, then by archive and offset) is a
-    response, and the others are revisits that refer to it. Only digests are
-    shuffled to find them; a payload that very many captures share is a skewed key of
-    the join that follows, which adaptive execution splits.
+    response, and the others are revisits that refer to it. They are found by digest,
+    without payloads, so one that very many captures share isn't gathered anywhere. A file
+    holds about ``file_bytes`` bytes of average payloads, before compression.
     """
     last = F.lit((1 << 63) - 1)
     place = F.struct(F.coalesce("key", last).alias("k"), F.col("date"), F.col("archive"), F.col("offset"))
     n_bytes = F.octet_length("payload").cast("long")
-    first = records.where(n_bytes >= least_bytes).groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    joined = records.join(first, "digest", "left")
+    found = checkpointed(records.select("archive", "offset", "digest", place.alias("place"), n_bytes.alias("n_bytes")))
+    first = found.where(F.col("n_bytes") >= least_bytes).groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = join_splittable(found.where(F.col("n_bytes") >= least_bytes), first, ["digest"]).select("archive", "offset", "first").distinct()
+    joined = records.join(repeated, ["archive", "offset"], "left")
+    mean = found.agg(F.avg("n_bytes")).first()[0] or 0.0
 
     def record_id(k, archive, offset):
         return F.concat(F.lit("<urn:capture:"), F.when(k != last, k.cast("string")).otherwise(F.concat(F.sha1(archive), F.lit("."), offset.cast("string"))), F.lit(">"))
@@ -162,7 +168,7 @@ def write_warc(records: DataFrame, path: str, least_bytes: int = 0, records_per_
     )
     # The text writer puts the two line ends that close a WARC record after each row.
     writer = joined.select(record.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip")
-    writer.option("maxRecordsPerFile", records_per_file).text(path)
+    writer.option("maxRecordsPerFile", max(1, int(file_bytes / (mean + 1000)))).text(path)
 
 
 def warc_records(path: str, content: bytes) -> Iterator[tuple]:

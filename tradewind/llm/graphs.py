@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.operators.joins import join_splittable
 from tradewind.session import checkpointed
 
 #: Rows of two whole numbers that are broadcast at most, some 100 MB in an executor.
@@ -27,17 +32,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     point at their component; the number of rounds grows with the logarithm of the
     graph's size, and links that do so from the start need none. Edges are saved to
     the shared checkpoint folder between rounds, and only counts reach the driver.
-    A node with very many edges is split by adaptive execution, as all joins are
-    plain equality joins.
+    A node with very many edges is a hot key of the joins, which adaptive execution splits.
     """
     a, b = links.columns
     edges = checkpointed(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct())
     while not all_settled(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = join_splittable(both, least, ["u"]).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
+        small = join_splittable(large, least, ["u"])
         edges = checkpointed(small.select("v", "m").union(small.select("u", "m")).toDF("u", "v").where("u <> v").distinct())
     return edges.toDF("id", "component")
 
@@ -62,10 +66,26 @@ def in_tiles(members: DataFrame, group: list[str], id_col: str, weight: str, mos
     blocks = members.groupBy(*group).agg(F.ceil(F.sum(weight) / F.lit(most)).cast("int").alias("_blocks"))
     own = F.pmod(F.xxhash64(id_col), F.col("_blocks")).cast("int")
     return (
-        members.join(blocks, group)
+        join_splittable(members, blocks, group)
         .withColumn("block", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumn("tile_a", F.least("block", "_other"))
         .withColumn("tile_b", F.greatest("block", "_other"))
         .drop("_blocks", "_other")
     )
+
+
+def per_tile(tiles: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str, n_calls: int) -> DataFrame:
+    """``function`` applied to the rows of each combination of whole-number ``keys``.
+
+    Most groups have few rows, so they come in ``n_calls`` lots, each with many groups.
+    """
+
+    def apply(lot: pa.Table) -> pa.Table:
+        lot = lot.combine_chunks().sort_by([(key, "ascending") for key in keys])
+        values = np.stack([lot[key].to_numpy() for key in keys])
+        starts = np.flatnonzero(np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0)))
+        ends = np.append(starts[1:], len(lot))
+        return pa.concat_tables([function(lot.slice(start, end - start)) for start, end in zip(starts.tolist(), ends.tolist())])
+
+    return tiles.withColumn("_lot", F.pmod(F.xxhash64(*keys), F.lit(n_calls))).groupBy("_lot").applyInArrow(apply, schema)

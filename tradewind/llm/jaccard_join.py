@@ -2,9 +2,11 @@
 
 1. Texts with equal sets form one class, and only its first text goes on.
 2. Min-hash keys gather the texts that may be similar. Their number is such that
-   a pair just at the threshold shares no key once in a million.
-3. Texts that keys connect are compared in tiles of bounded size. A tile is
-   ordered by set size, and a text meets only those of its size band. A bitmap
+   a pair just at the threshold shares no key once in a million. Texts that share a
+   key are connected if enough of all their minima agree too, so that a template
+   that many texts have in part doesn't connect them.
+3. Connected texts are compared in tiles: each holds two neighbouring bands of set
+   sizes, as sets further apart can't be similar, and is of bounded size. A bitmap
    of hashed n-grams bounds the overlap from above: each bit that differs is an
    n-gram that only one of the two has. Pairs that pass are decided by
    intersecting the sorted sets.
@@ -23,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.graphs import connected_components, in_tiles, with_component
+from tradewind.llm.graphs import connected_components, in_tiles, per_tile, with_component
 from tradewind.llm.workers import per_text, slices
+from tradewind.operators.joins import join_splittable
 from tradewind.session import checkpointed
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -33,6 +36,10 @@ KEY_ROWS = 6
 MISSED = 1e-6
 TILE_NGRAMS = 2_000_000
 TILE_TEXTS = 2_000
+KEY_TILE = ["key", "tile_a", "tile_b"]
+SET_TILE = ["component", "band", "tile_a", "tile_b"]
+#: Standard deviations by which the minima of a pair at the threshold may agree less than expected.
+SLACK = 5.5
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -65,14 +72,37 @@ class KeyMaker:
         self.factors = random.integers(0, 1 << 32, self.n_keys * KEY_ROWS, np.uint32) | np.uint32(1)
         self.weights = random.integers(0, 1 << 63, (self.n_keys, KEY_ROWS), np.uint64) | np.uint64(1)
         self.offsets = random.integers(0, 1 << 63, self.n_keys, np.uint64)
+        # Bytes of different minima agree once in 256 times.
+        n, p = self.n_keys * KEY_ROWS, percent / 100 + (1 - percent / 100) / 256
+        self.least_agreeing = math.floor(n * p - SLACK * math.sqrt(n * p * (1 - p)))
 
-    def keys(self, ngrams: np.ndarray) -> np.ndarray:
+    def keys(self, ngrams: np.ndarray) -> tuple[np.ndarray, bytes]:
+        """The keys, and one byte of each minimum that they were made from."""
         low = ngrams.astype(np.uint32)
         least = np.full(len(self.factors), 0xFFFFFFFF, np.uint32)
         for i in range(0, len(low), 512):
             np.minimum(least, (low[i : i + 512, None] * self.factors).min(axis=0), out=least)
         rows = least.reshape(self.n_keys, KEY_ROWS).astype(np.uint64)
-        return mixed((rows * self.weights).sum(axis=1, dtype=np.uint64) + self.offsets).view(np.int64)
+        keys = mixed((rows * self.weights).sum(axis=1, dtype=np.uint64) + self.offsets).view(np.int64)
+        return keys, (mixed(least.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8).tobytes()
+
+
+def alike(tile: pa.Table, least: int) -> pa.Table:
+    """For each text that shares ``least`` minima with another of its key, its id and the first id that it is so connected to."""
+    ids = tile["id"].to_numpy()
+    minima = np.stack([np.frombuffer(m.as_py(), np.uint8) for m in tile["minima"]])
+    left, first_of = np.arange(len(ids)), ids.copy()
+    while len(left):
+        reached, group = [left[0]], [left[0]]
+        left = left[1:]
+        while reached and len(left):
+            near = (minima[left] == minima[reached.pop()]).sum(axis=1) >= least
+            reached.extend(left[near])
+            group.extend(left[near])
+            left = left[~near]
+        first_of[group] = ids[group].min()
+    moved = first_of != ids
+    return pa.table({"id": ids[moved], "first": first_of[moved]})
 
 
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -137,21 +167,25 @@ def ngram_groups(docs: DataFrame, width: int = 4, percent: int = 85, id_col: str
         def signature(text: str):
             ngrams = ngram_set(text, width)
             if not len(ngrams):
-                return 0, None, None
-            return len(ngrams), hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest(), maker.keys(ngrams)
+                return 0, None, None, None
+            return len(ngrams), hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest(), *maker.keys(ngrams)
 
         return signature
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = per_text(make, {"n": "long", "set": "binary", "keys": "array<long>"})(F.col("text"))
+    signed = per_text(make, {"n": "long", "set": "binary", "keys": "array<long>", "minima": "binary"})(F.col("text"))
     signed = checkpointed(texts.select("id", signed.alias("s")).select("id", "s.*"))
 
-    # Equal sets have equal keys, so grouping by both gives one row per set.
-    classes = signed.where("n > 0").groupBy("set", "keys").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    # Equal sets have equal keys, so grouping by all gives one row per set.
+    classes = signed.where("n > 0").groupBy("set", "keys", "minima").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     classes = checkpointed(classes)
     keyed = classes.select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    near = connected_components(keyed.join(shared, "key").where("id <> first").select("id", "first").distinct())
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    met = checkpointed(join_splittable(keyed, shared, ["key"]).withColumn("weight", F.lit(1)))
+    pairs = in_tiles(met, ["key"], "id", "weight", TILE_TEXTS).join(classes.select("id", "minima"), "id").select(*KEY_TILE, "id", "minima")
+    enough = KeyMaker(percent).least_agreeing
+    links = per_tile(pairs, KEY_TILE, lambda tile: alike(tile, enough), "id long, first long", met.count() // (2 * TILE_TEXTS) + 1)
+    near = connected_components(links.distinct())
     near = checkpointed(near.union(near.select("component", "component").distinct()))
 
     def make_sets():
@@ -160,7 +194,11 @@ def ngram_groups(docs: DataFrame, width: int = 4, percent: int = 85, id_col: str
     sets = with_component(texts, near).select("id", "component", per_text(make_sets, {"set": "binary"})(F.col("text"))["set"].alias("set"))
     # A text counts by its n-grams, but at least so much that a tile has no more than TILE_TEXTS of them.
     weight = F.greatest(F.octet_length("set") / 8, F.lit(TILE_NGRAMS // TILE_TEXTS)).cast("long")
-    tiles = in_tiles(checkpointed(sets.withColumn("weight", weight)), ["component"], "id", "weight", TILE_NGRAMS)
+    # Sizes of similar sets differ by less than a band's width, so each text is compared with its own band and the next.
+    width = math.log(100 / percent) * (1 + 1e-9)
+    band = F.floor(F.log(F.octet_length("set").cast("double")) / width)
+    banded = checkpointed(sets.withColumn("weight", weight)).withColumn("band", F.explode(F.array(band - 1, band)))
+    tiles = in_tiles(banded, ["component", "band"], "id", "weight", TILE_NGRAMS)
 
     def link(tile: pa.Table) -> pa.Table:
         members = [np.frombuffer(s.as_py(), np.uint64) for s in tile["set"]]
@@ -168,7 +206,7 @@ def ngram_groups(docs: DataFrame, width: int = 4, percent: int = 85, id_col: str
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    links = tiles.select("component", "tile_a", "tile_b", "id", "set").groupBy("component", "tile_a", "tile_b").applyInArrow(link, "a long, b long")
+    links = per_tile(tiles.select(*SET_TILE, "id", "set"), SET_TILE, link, "a long, b long", near.count() // 500 + 1)
     groups = connected_components(links)
     # Only classes of several texts, or with links, have another component than the text itself.
     moved = classes.join(groups, "id", "left").where("copies > 1 or component is not null").select("set", F.coalesce("component", "id").alias("component"))

@@ -1,9 +1,11 @@
 """Near-duplicate vectors by hashing to the E8 lattice.
 
-Each table projects the vectors to two blocks of eight random directions and
+Each table projects the vectors to three blocks of eight random directions and
 takes the lattice points next to them as a cell. A vector is filed in its own
 cell and in some neighbouring ones, so that near vectors on two sides of a
-border still meet. Vectors that meet are compared by cosine in double precision.
+border still meet. Vectors that meet in a cell are compared by cosine in double
+precision, and connected ones form a group. Pairs are counted within groups, so
+what is compared depends on how many vectors are alike, not on how many there are.
 """
 
 from __future__ import annotations
@@ -15,15 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.graphs import connected_components, in_tiles, with_component
+from tradewind.llm.graphs import connected_components, in_tiles, per_tile, with_component
+from tradewind.operators.joins import join_splittable
 from tradewind.session import checkpointed
 
-BLOCKS = 2
-TABLES = 8
+BLOCKS = 3
+TABLES = 12
 CELLS = 4
 #: Lattice spacing, in units in which near vectors' projections differ by some tenths.
-SPACING = 1.6
+SPACING = 1.8
 TILE_VECTORS = 1_000
+TILE = ["cell", "tile_a", "tile_b"]
 
 
 def shortest_vectors() -> np.ndarray:
@@ -96,25 +100,33 @@ def lattice_cells(column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(cells.ravel()))
 
 
-def compare(tile: pa.Table, least: float) -> pa.Table:
-    """Links of a tile: each vector's number of linked rows, and a representative of those it is connected to.
-
-    Pairs inside a block are counted in the tile of that block alone.
-    """
-    ids, copies, block = (tile[name].to_numpy() for name in ("id", "copies", "block"))
+def linked_pairs(tile: pa.Table, least: float) -> np.ndarray:
+    """Which vectors of a tile link, as a symmetric table."""
     units = unit_vectors(tile["vector"].combine_chunks())
     linked = units @ units.T >= least
     np.fill_diagonal(linked, False)
-    counted = linked
-    if tile["tile_a"][0] != tile["tile_b"][0]:
-        counted = linked & (block[:, None] != block)
-    root = np.arange(len(ids))
+    return linked
+
+
+def connected(tile: pa.Table, least: float) -> pa.Table:
+    """For each vector that links connect to others of the tile, its id and the smallest id among them."""
+    ids, linked = tile["id"].to_numpy(), linked_pairs(tile, least)
+    root = ids.copy()
     while True:
-        lower = np.minimum(root, np.where(linked, root, len(ids)).min(axis=1))
+        lower = np.minimum(root, np.where(linked, root, ids.max()).min(axis=1))
         if (lower == root).all():
             break
-        root = lower[lower]
-    return pa.table({"id": ids, "root": ids[root], "links": counted @ copies})
+        root = lower
+    moved = root != ids
+    return pa.table({"id": ids[moved], "root": root[moved]})
+
+
+def count_links(tile: pa.Table, least: float) -> pa.Table:
+    """Each vector's number of linked rows in a tile; pairs inside a block are counted in the tile of that block alone."""
+    linked, block = linked_pairs(tile, least), tile["block"].to_numpy()
+    if tile["tile_a"][0] != tile["tile_b"][0]:
+        linked = linked & (block[:, None] != block)
+    return pa.table({"id": tile["id"], "links": linked @ tile["copies"].to_numpy()})
 
 
 def vector_groups(
@@ -129,9 +141,8 @@ def vector_groups(
     smallest id that links reach, its own included) and kept (it is its group's
     first). Ids are whole numbers and unique. Equal vectors are compared once.
 
-    Vectors that share a lattice cell are gathered in candidate groups, and each
-    pair of a group is compared, in tiles of bounded size. A pair at the threshold is
-    missed if it shares none of the cells, which did not happen in 1,500 trials.
+    Cells and groups are compared in tiles of bounded size. A pair at the threshold is
+    missed if it shares none of the cells, which did not happen in 20,000 trials.
     """
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
@@ -141,15 +152,17 @@ def vector_groups(
     cells = F.arrow_udf(lattice_cells, "array<long>")
     filed = classes.select("id", F.xxhash64("label", F.size("vector")).alias("part"), F.explode(cells("vector")).alias("cell"))
     filed = filed.select("id", F.xxhash64("part", "cell").alias("cell"))
-    shared = filed.groupBy("cell").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    near = connected_components(filed.join(shared, "cell").where("id <> first").select("id", "first").distinct())
-    near = checkpointed(near.union(near.select("component", "component").distinct()))
-
-    tiles = in_tiles(with_component(classes, near).withColumn("weight", F.lit(1)), ["component"], "id", "weight", TILE_VECTORS)
+    shared = filed.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
+    met = join_splittable(filed, shared, ["cell"]).withColumn("weight", F.lit(1))
+    met = checkpointed(met)
+    pairs = in_tiles(met, ["cell"], "id", "weight", TILE_VECTORS).join(classes.select("id", "vector"), "id").select(*TILE, "id", "vector")
+    linked = per_tile(pairs, TILE, lambda tile: connected(tile, least), "id long, root long", met.count() // (2 * TILE_VECTORS) + 1)
+    groups = checkpointed(connected_components(linked.distinct()))
+
+    near = groups.union(groups.select("component", "component").distinct())
+    tiles = in_tiles(with_component(classes, checkpointed(near)).withColumn("weight", F.lit(1)), ["component"], "id", "weight", TILE_VECTORS)
     tiles = tiles.select("component", "tile_a", "tile_b", "block", "id", "copies", "vector").groupBy("component", "tile_a", "tile_b")
-    compared = checkpointed(tiles.applyInArrow(lambda tile: compare(tile, least), "id long, root long, links long"))
-    links = compared.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = connected_components(compared.where("id <> root").select("id", "root"))
+    links = tiles.applyInArrow(lambda tile: count_links(tile, least), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
     found = classes.join(links, "id", "left").join(groups, "id", "left").where("copies > 1 or links > 0")
     found = found.select(
