@@ -74,7 +74,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities of all documents; a tenth of them, by a checksum of the id, is held out."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
-    return attention_model.score_texts(load_table(spark, data_dir, "documents"), held_out)
+    return attention_model.score_texts(load_table(spark, data_dir, "documents"), held_out, vocabulary("byte_bpe_multi_50k.tiktoken"))
 
 
 def held_out_of_learning(doc_id: Column) -> Column:
