@@ -1,9 +1,10 @@
 """Finding benchmark passages in training texts.
 
-The benchmark's windows of consecutive words are kept as a set of hashes, which
-every task gets. Each text is scanned once: the hashes of all its windows come
-from a rolling sum over word hashes, those in the set are verified word by word,
-and the words under verified windows are marked.
+The benchmark's windows of consecutive words are kept as a sorted table of hashes, which
+every worker gets. Each text is scanned once: the hashes of all its windows come
+from a rolling sum over word hashes, those in the table are verified by a second hash,
+made in another way, and the words under verified windows are marked. Together the
+two have 96 bits, so a false match isn't to be expected in any corpus.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tradewind.llm.workers import per_text, slices
 
 #: A-Z become a-z; all ASCII signs but letters and digits become spaces.
 WORD_BYTES = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
-BASE = 0x9E3779B97F4A7C15
+BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
 def words_of(text: str) -> list[bytes]:
@@ -27,40 +29,51 @@ def words_of(text: str) -> list[bytes]:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    """Python's own hashes, which are the same within one process; they are not kept beyond it."""
-    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def rolled(hashes: np.ndarray, size: int, base: int) -> np.ndarray:
+    """The hash of the window of ``size`` words that starts at each word.
+
+    Windows of twice the width, or one word more, come from those before.
+    """
+    out, width = hashes, 1
+    for bit in f"{size:b}"[1:]:
+        out = out[:-width] * np.uint64(pow(base, width, 1 << 64)) + out[width:]
+        width *= 2
+        if bit == "1":
+            out = out[:-1] * np.uint64(base) + hashes[width:]
+            width += 1
+    return out
+
+
+def checks(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Second hashes, of 32 bits, of the windows of ``size`` words."""
+    mixed = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (rolled(mixed, size, BASES[1]) >> np.uint64(32)).astype(np.uint32)
 
 
 class WindowSet:
-    """The windows of benchmark items, looked up by hash and then by their words."""
+    """The windows of benchmark items, looked up by their hashes: 16 bytes for each window, and the items' ids."""
 
     def __init__(self, items: list[tuple[str, str]], width: int):
-        self.items: dict[tuple[bytes, ...], set[str]] = {}
-        for item, text in items:
-            words = tuple(words_of(text))
-            if words:
-                size = min(width, len(words))
-                for i in range(len(words) - size + 1):
-                    self.items.setdefault(words[i : i + size], set()).add(item)
-        # One mark for each value of a hash's upper 22 bits; the few windows that pass are verified.
-        self.seen = {size: np.zeros(1 << 22, bool) for size in {len(window) for window in self.items}}
-        for window in self.items:
-            self.seen[len(window)][self.rolled(word_hashes(list(window)), len(window)) >> np.uint64(42)] = True
-
-    @staticmethod
-    def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
-        """The hash of the window of ``size`` words that starts at each word.
-
-        Windows of twice the width, or one word more, come from those before.
-        """
-        out, width = hashes, 1
-        for bit in f"{size:b}"[1:]:
-            out = out[:-width] * np.uint64(pow(BASE, width, 1 << 64)) + out[width:]
-            width *= 2
-            if bit == "1":
-                out = out[:-1] * np.uint64(BASE) + hashes[width:]
-                width += 1
-        return out
+        found = [(item, words) for item, text in items if (words := words_of(text))]
+        self.names = [item for item, _ in found]
+        sizes = np.array([len(words) for _, words in found], np.int64)
+        hashes = word_hashes([word for _, words in found for word in words])
+        starts, item_of = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(found), dtype=np.uint32), sizes)
+        left = np.repeat(starts + sizes, sizes) - np.arange(len(hashes))  # words from here to the item's end
+        #: For each window length: sorted hashes, and the second hash and item of each.
+        self.tables = {}
+        for size in np.unique(np.minimum(sizes, width)).tolist():
+            at = np.flatnonzero(left >= size) if size == width else starts[sizes == size]
+            key = rolled(hashes, size, BASES[0])[at]
+            order = np.argsort(key, kind="stable")
+            self.tables[size] = key[order], checks(hashes, size)[at][order], item_of[at][order]
+        # One mark for each value of a hash's upper 22 bits; only the few windows that pass are searched for.
+        self.seen = {size: np.zeros(1 << 22, bool) for size in self.tables}
+        for size, (key, _, _) in self.tables.items():
+            self.seen[size][key >> np.uint64(42)] = True
 
     def scan(self, text: str) -> tuple[int, list[tuple[int, int]], set[str]]:
         """Number of words, the word spans under occurring windows, and the items they belong to."""
@@ -71,20 +84,25 @@ class WindowSet:
             words = carried + words_of(part)
             self.scan_words(words, start, spans, found)
             # The next part's first windows begin among this part's last words.
-            carried = words[max(0, len(words) - max(self.seen, default=1) + 1) :]
+            carried = words[max(0, len(words) - max(self.tables, default=1) + 1) :]
             start += len(words) - len(carried)
         return start + len(carried), merged(spans), found
 
     def scan_words(self, words: list[bytes], start: int, spans: list, found: set) -> None:
-        if not words or not self.items:
+        if not words or not self.tables:
             return
         hashes = word_hashes(words)
-        for size, seen in self.seen.items():
-            if size <= len(words):
-                rolled = self.rolled(hashes, size)
-                for i in np.flatnonzero(seen[rolled >> np.uint64(42)]).tolist():
-                    if items := self.items.get(tuple(words[i : i + size])):
-                        found |= items
+        for size, (keys, second, item_of) in self.tables.items():
+            if size > len(words):
+                continue
+            own = rolled(hashes, size, BASES[0])
+            at = np.flatnonzero(self.seen[size][own >> np.uint64(42)])
+            first, last = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], "right")
+            if (last > first).any():
+                check = checks(hashes, size)
+                for i, a, b in zip(at.tolist(), first.tolist(), last.tolist()):
+                    if (same := second[a:b] == check[i]).any():
+                        found.update(self.names[item] for item in np.unique(item_of[a:b][same]).tolist())
                         spans.append((start + i, start + i + size))
 
 
@@ -119,7 +137,7 @@ def find_passages(
     text_col: str = "text",
     item_col: str = "item_id",
     words_per_hit: int = 20,
-    most_bytes: int = 8 << 20,
+    most_bytes: int = 100 << 20,
 ) -> DataFrame:
     """Where benchmark passages occur in texts: one row per document.
 
@@ -135,16 +153,16 @@ def find_passages(
     hits nothing.
 
     The windows are broadcast while the benchmark has up to ``most_bytes`` of
-    text. A larger one is taken in blocks of that size, each scanning the texts
-    once, and the blocks' spans are united by ``id_col``, which must then be
-    unique.
+    text, which takes some three times as much memory in each worker. A larger one is taken in
+    blocks of that size, each scanning the texts once, and the blocks' spans are
+    united. Repeated documents stay, each with its result.
     """
     parts = []
     for items in blocks_of(benchmark, item_col, text_col, most_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(items)
+        shared = docs.sparkSession.sparkContext.broadcast(WindowSet(items, width))
 
         def make(shared=shared):
-            windows = WindowSet(shared.value, width)
+            windows = shared.value
 
             def scan(text: str):
                 n, spans, found = windows.scan(text)
@@ -153,12 +171,15 @@ def find_passages(
             return scan
 
         hits = per_text(make, {"n_words": "long", "spans": "array<array<long>>", "items": "array<string>"})
-        parts.append(docs.select(F.col(id_col), hits(F.col(text_col)).alias("_hits")).select(id_col, "_hits.*"))
+        parts.append(docs.select(F.col(id_col), F.xxhash64(text_col).alias("_text"), hits(F.col(text_col)).alias("_hits")).select(id_col, "_text", "_hits.*"))
     found = parts[0]
     if len(parts) > 1:
         for part in parts[1:]:
             found = found.unionByName(part)
-        found = found.groupBy(id_col).agg(
+        # Equal rows come together here, as often as there are parts and copies.
+        copies = F.explode(F.sequence(F.lit(1), (F.count("*") / len(parts)).cast("int")))
+        found = found.groupBy(id_col, "_text").agg(
+            copies.alias("_copy"),
             F.max("n_words").alias("n_words"),
             F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
