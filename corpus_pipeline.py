@@ -19,7 +19,7 @@ from tradewind.llm.jaccard_join import ngram_groups
 from tradewind.llm.pseudonyms import replace_personal
 from tradewind.llm.queries import held_out_of_learning, pseudonym_key, vocabulary
 from tradewind.llm.toxicity import score_toxicity
-from tradewind.session import build_session, fresh_path
+from tradewind.session import Scratch, build_session
 from tradewind.tables import load_table
 
 
@@ -63,12 +63,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; returns the tokens of the documents that stay."""
-    docs = load_table(spark, data_dir, "documents")
+    """Apply all stages to ``documents``; returns the tokens of the documents that stay.
+
+    Only the last stage's table is left behind.
+    """
+    docs, scratch = load_table(spark, data_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        path = fresh_path(spark, "corpus")
+        path = scratch.folder("corpus")
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        scratch.remove_earlier()
     return docs
 
 

@@ -75,6 +75,25 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """Folders for one run's intermediate tables, each removed by the run that made it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.made = spark, []
+
+    def folder(self, kind: str) -> str:
+        self.made.append(fresh_path(self.spark, kind))
+        return self.made[-1]
+
+    def remove_earlier(self) -> None:
+        """Remove all folders made here but the last one."""
+        *earlier, last = self.made
+        for path in earlier:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self.made = [last]
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Save ``df`` to the shared checkpoint folder and return it with its lineage cut.
 
