@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.jobs import TRADE_LINES_AS_TRADES_SQL, _sql_number
 from tradewind.market import COUNTRY_NAME_VARIANTS_SQL, REVEALED_COMPARATIVE_ADVANTAGE_SQL
-from tradewind.operators import continuity, specialization, standouts
+from tradewind.operators import continuity, reports, specialization, standouts
+from tradewind.plans import corrections, history
 from tradewind.plans.price_bands import price_bands
 from tradewind.session import fresh_path
 from tradewind.sources.trades import parse_trade_lines
@@ -72,6 +73,31 @@ def commodity_price_bands(spark: SparkSession, data_dir: str, state_dir: str | N
     return price_bands(spark, load_table(spark, data_dir, TRADE_TEXT), state_dir or fresh_path(spark, "price-bands"), batches)
 
 
+def report_history(
+    spark: SparkSession,
+    data_dir: str,
+    country: str = reports.DEFAULT_COUNTRY,
+    year: str = reports.DEFAULT_YEAR,
+    flow: str = reports.DEFAULT_FLOW,
+    state_dir: str | None = None,
+    batches: int = 3,
+) -> DataFrame:
+    """Every line of the eight reports with the time it was valid, kept current as files land."""
+    return history.report_history(spark, load_table(spark, data_dir, TRADE_TEXT), state_dir or fresh_path(spark, "history"), batches, country, year, flow)
+
+
+def corrected_reports(
+    spark: SparkSession,
+    data_dir: str,
+    country: str = reports.DEFAULT_COUNTRY,
+    year: str = reports.DEFAULT_YEAR,
+    flow: str = reports.DEFAULT_FLOW,
+    output_base: str | None = None,
+) -> DataFrame:
+    """The eight reports without repeated deliveries, total lines, split spellings and lost lines, beside the published ones."""
+    return corrections.corrected_reports(spark, load_table(spark, data_dir, TRADE_TEXT), output_base or fresh_path(spark, "corrected"), country, year, flow)
+
+
 _T = f"({TRADE_LINES_AS_TRADES_SQL})"
 _POSITIVE = "{0} > 0 AND {0} < 'Infinity'::DOUBLE".format
 _YEAR = "regexp_full_match(year, '[0-9]{4}')"

@@ -96,22 +96,22 @@ def reports_from_trades(
     }
 
 
-def batch_summary(trades: DataFrame) -> DataFrame:
-    """One aggregation for all reports: (country, year, flow) totals and category counts.
+def batch_summary(trades: DataFrame, *by: str) -> DataFrame:
+    """One aggregation for all reports: (country, year, flow) totals and category counts, also apart by further columns.
 
     Rows of the category set have ``set_id`` 14 and NULL country, year and
     flow; rows of the key set have ``set_id`` 1 and NULL category.
     """
     return trades.groupingSets(
-        [list(SUMMARY_KEYS), ["category"]], *SUMMARY_KEYS, "category"
+        [[*by, *SUMMARY_KEYS], [*by, "category"]], *by, *SUMMARY_KEYS, "category"
     ).agg(*summary_aggregates(), F.grouping_id().alias("set_id"))
 
 
-def split_batch_summary(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_batch_summary(summary: DataFrame, *by: str) -> tuple[DataFrame, DataFrame]:
     """The (country, year, flow) summary and the per-category counts."""
     keyed = summary.where(F.col("set_id") == _KEY_SET).drop("category", "set_id")
     categories = summary.where(F.col("set_id") == _CATEGORY_SET).select(
-        "category", F.col("rows").alias("n")
+        *by, "category", F.col("rows").alias("n")
     )
     return keyed, categories
 
@@ -219,20 +219,10 @@ def _entry(report: str, keep: Column, k1: Column, k2: Column | None = None, **me
     )
 
 
-def report_lines_from_summary(
-    summary: DataFrame,
-    categories: DataFrame | None = None,
-    country: str = R.DEFAULT_COUNTRY,
-    year: str = R.DEFAULT_YEAR,
-    flow: str = R.DEFAULT_FLOW,
+def report_parts(
+    summary: DataFrame, categories: DataFrame | None, country: str, year: str, flow: str, *by: str
 ) -> DataFrame:
-    """All report lines derived from a summary in a single aggregation.
-
-    Every summary row is expanded into its contributions to the reports it
-    belongs to, keyed by (report, key1, key2), and one grouping merges them:
-    counts and sums add, lo takes the least, hi the greatest. The result
-    equals :func:`report_lines` over :func:`reports_from_summary`.
-    """
+    """What each summary row adds to the reports it belongs to: report, its keys _k1 and _k2, and rows, total, count, lo and hi."""
     c, y, fl = F.col("country"), F.col("year"), F.col("flow")
     priced = F.col("price_n") > 0
     price_mean = {"total": F.col("price_sum"), "count": F.col("price_n")}
@@ -246,20 +236,46 @@ def report_lines_from_summary(
         _entry("q8", (y != "") & (c != "") & (F.col("amount_n") > 0), y, c,
                lo=F.col("amount_lo"), hi=F.col("amount_hi")),
     ]
-    parts = [summary.select(F.explode(F.array(*entries)).alias("_e"))]
+    parts = [summary.select(*by, F.explode(F.array(*entries)).alias("_e"))]
     if categories is not None:
         category = F.col("category")
         parts.append(
             categories.select(
-                F.explode(F.array(_entry("q3", category != "", category, rows=F.col("n")))).alias("_e")
+                *by, F.explode(F.array(_entry("q3", category != "", category, rows=F.col("n")))).alias("_e")
             )
         )
     contributions = parts[0]
     for part in parts[1:]:
         contributions = contributions.unionByName(part)
+    return contributions.where(F.col("_e").isNotNull()).select(*by, "_e.*")
+
+
+def value_text() -> Column:
+    """A report line's text after its keys, from the columns report, n, avg_price, lo and hi."""
+    report = F.col("report")
+    return (
+        F.when(report.isin("q1", "q2", "q3", "q4"), F.col("n").cast("string"))
+        .when(report.isin("q5", "q7"), two_decimals("avg_price"))
+        .otherwise(min_max_text("lo", "hi"))
+    )
+
+
+def report_lines_from_summary(
+    summary: DataFrame,
+    categories: DataFrame | None = None,
+    country: str = R.DEFAULT_COUNTRY,
+    year: str = R.DEFAULT_YEAR,
+    flow: str = R.DEFAULT_FLOW,
+) -> DataFrame:
+    """All report lines derived from a summary in a single aggregation.
+
+    Every summary row is expanded into its contributions to the reports it
+    belongs to, keyed by (report, key1, key2), and one grouping merges them:
+    counts and sums add, lo takes the least, hi the greatest. The result
+    equals :func:`report_lines` over :func:`reports_from_summary`.
+    """
     merged = (
-        contributions.where(F.col("_e").isNotNull())
-        .select("_e.*")
+        report_parts(summary, categories, country, year, flow)
         .groupBy("report", "_k1", "_k2")
         .agg(
             F.sum("rows").cast("bigint").alias("n"),
@@ -268,13 +284,7 @@ def report_lines_from_summary(
             nan_max("hi").alias("hi"),
         )
     )
-    report = F.col("report")
-    value = (
-        F.when(report.isin("q1", "q2", "q3", "q4"), F.col("n").cast("string"))
-        .when(report.isin("q5", "q7"), two_decimals("avg_price"))
-        .otherwise(min_max_text("lo", "hi"))
-    )
-    line = F.when(report == "q8", tab_key("_k1", "_k2", value)).otherwise(tab_key("_k1", value))
+    line = F.when(F.col("report") == "q8", tab_key("_k1", "_k2", value_text())).otherwise(tab_key("_k1", value_text()))
     rendered = merged.select("report", "_k1", "_k2", line.alias("line")).where(F.col("line").isNotNull())
     return with_position_within(rendered, "report", ["_k1", "_k2"], "line_no").select(
         "report", "line_no", "line"

@@ -36,10 +36,14 @@ MOST_BROADCAST_FILES = 1_000_000
 
 @dataclass(frozen=True)
 class SummaryKind:
-    """How lines are summed up, and how summaries of several batches, given as one table, become one."""
+    """How lines are summed up, and how summaries of several batches, given as one table, become one.
+
+    ``begin`` makes the first stored summary from the first batch's.
+    """
 
     summarise: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
+    begin: Callable[[DataFrame], DataFrame] = lambda summary: summary
 
 
 REPORT_SUMMARY = SummaryKind(
@@ -115,7 +119,7 @@ def merge_batch(
 
     batch = kind.summarise(new_lines)
     previous = current_summary(spark, state_dir)
-    merged = batch if previous is None else kind.merge(previous.unionByName(batch))
+    merged = kind.begin(batch) if previous is None else kind.merge(previous.unionByName(batch))
     summary_path = f"{state_dir}/summary/{tag}"
     merged.write.mode("errorifexists").parquet(summary_path)
 
