@@ -127,7 +127,7 @@ class Machine:
         return table
 
     def values(self, words: list[str]) -> np.ndarray:
-        """Values of words of one letter or more."""
+        """Values of words of two letters or more."""
         sizes = np.array([len(word) + 2 for word in words])
         word_of = np.repeat(np.arange(len(words)), sizes)
         w = self.letters[np.frombuffer("".join([f"^{word}$" for word in words]).encode("utf-32-le", "surrogatepass"), np.uint32)]
