@@ -65,7 +65,7 @@ class Memo(dict):
 
     ENTRY = 100  # bytes that a dictionary needs for an entry, about
 
-    def __init__(self, function: Callable, most_bytes: int = 48 << 20):
+    def __init__(self, function: Callable, most_bytes: int = 96 << 20):
         super().__init__()
         self.function, self.half, self.size, self.earlier = function, most_bytes // 2, 0, {}
 
