@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.operators.cleaning import filter_nonempty
-from tradewind.operators.market import ALL_GOODS, CALENDAR_YEAR, country_names, positive, year_text
+from tradewind.operators.market import ALL_GOODS, CALENDAR_YEAR, names_by_count, positive, year_text
 from tradewind.session import checkpointed
 
 
@@ -25,9 +25,10 @@ def by_name(sums: DataFrame, names: DataFrame, *sums_of: str) -> DataFrame:
 
 def reporting_runs(trades: DataFrame) -> DataFrame:
     """Unbroken runs of calendar years in which a country reported a flow, and the gap before each."""
-    rows = filter_nonempty(trades, "country", "flow").where(F.col("year").rlike(CALENDAR_YEAR))
-    lines = rows.groupBy("country", "flow", F.col("year").cast("long").alias("year")).agg(F.count("*").alias("lines"))
-    years = by_name(lines, country_names(trades), "lines")
+    counts = checkpointed(trades.groupBy("country", "flow", "year").agg(F.count("*").alias("n")))
+    lines = filter_nonempty(counts, "country", "flow").where(F.col("year").rlike(CALENDAR_YEAR))
+    lines = lines.select("country", "flow", F.col("year").cast("long").alias("year"), F.col("n").alias("lines"))
+    years = by_name(lines, names_by_count(counts), "lines")
     each = Window.partitionBy("country", "flow").orderBy("year")
     # Within a run, the year and its place grow alike.
     runs = years.withColumn("_run", F.col("year") - F.row_number().over(each)).groupBy("country", "flow", "_run")
@@ -44,9 +45,11 @@ def world_totals(trades: DataFrame) -> DataFrame:
     Nothing is carried beyond a country's last year. Every calendar year from the flow's first to its
     last has a row, also one that no country reported.
     """
-    rows = filter_nonempty(trades, "country", "flow").where(F.col("year").rlike(CALENDAR_YEAR) & (F.col("category") != ALL_GOODS) & positive("price"))
-    values = rows.groupBy("country", "flow", F.col("year").cast("int").alias("year")).agg(F.sum("price").alias("value"))
-    years = checkpointed(by_name(values, country_names(trades), "value"))
+    counted = F.when((F.col("category") != ALL_GOODS) & positive("price"), F.col("price"))
+    sums = checkpointed(trades.groupBy("country", "flow", "year").agg(F.count("*").alias("n"), F.sum(counted).alias("value")))
+    values = filter_nonempty(sums, "country", "flow").where(F.col("year").rlike(CALENDAR_YEAR) & F.col("value").isNotNull())
+    values = values.select("country", "flow", F.col("year").cast("int").alias("year"), "value")
+    years = checkpointed(by_name(values, names_by_count(sums), "value"))
     following = F.lead("year").over(Window.partitionBy("country", "flow").orderBy("year"))
     until = F.coalesce(following - 1, F.col("year"))
     held = years.withColumn("_until", until).select("flow", F.col("year").alias("_own"), "value", F.explode(F.sequence("year", "_until")).alias("year"))

@@ -99,7 +99,12 @@ def plain_spelling(name: Column) -> Column:
 
 def country_names(trades: DataFrame) -> DataFrame:
     """One name for all spellings of a country that differ in white space and letter case only: the most frequent one."""
-    spellings = filter_nonempty(trades, "country").groupBy("country").agg(F.count("*").alias("n"))
+    return names_by_count(trades.groupBy("country").agg(F.count("*").alias("n")))
+
+
+def names_by_count(counts: DataFrame) -> DataFrame:
+    """The same from row counts, of which a spelling may have several."""
+    spellings = filter_nonempty(counts, "country").groupBy("country").agg(F.sum("n").alias("n"))
     best = F.min(F.struct(-F.col("n"), F.col("country").alias("name"))).over(Window.partitionBy(plain_spelling(F.col("country"))))
     return spellings.select("country", "n", best["name"].alias("name"))
 

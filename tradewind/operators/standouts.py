@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.numbers import parse_measure
 from tradewind.operators.cleaning import filter_nonempty
+from tradewind.operators.joins import join_splittable
 from tradewind.operators.market import country_names, plain_spelling, positive
 from tradewind.session import checkpointed
 
@@ -31,12 +32,12 @@ def unbeaten_shipments(trades: DataFrame) -> DataFrame:
     heaviest = rows.groupBy("category", "_range").agg(F.max("weight_kg").alias("_heaviest"))
     above = F.max("_heaviest").over(Window.partitionBy("category").orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1))
     limits = heaviest.select("category", "_range", F.coalesce(above, F.lit(0.0)).alias("_above"))
-    left = rows.join(limits, ["category", "_range"]).where("weight_kg > _above")
+    left = checkpointed(join_splittable(rows, limits, ["category", "_range"]).where("weight_kg > _above"))
     # Equal rows don't beat each other, so each price's greatest weight is compared with those of greater prices.
-    left = left.groupBy("category", "_range", "price").agg(F.max("weight_kg").alias("weight_kg"))
+    heaviest = left.groupBy("category", "_range", "price").agg(F.max("weight_kg").alias("weight_kg"))
     greater = Window.partitionBy("category", "_range").orderBy(F.desc("price")).rowsBetween(Window.unboundedPreceding, -1)
-    best = left.withColumn("_greater", F.coalesce(F.max("weight_kg").over(greater), F.lit(0.0))).where("weight_kg > _greater").select("category", "price", "weight_kg")
-    return rows.join(best, ["category", "price", "weight_kg"]).select(
+    best = heaviest.withColumn("_greater", F.coalesce(F.max("weight_kg").over(greater), F.lit(0.0))).where("weight_kg > _greater").select("category", "price", "weight_kg")
+    return left.join(best, ["category", "price", "weight_kg"]).select(
         "file_name", "byte_offset", "category", "country", "year", F.col("field_2").alias("comm_code"), "flow", "price", "weight_kg"
     )
 
