@@ -28,7 +28,7 @@ SKIPPED = 3
 LANDMARKS = 200
 LABELLED_TEXTS = 12_000
 LEARNED_WORDS = 3_000
-#: Words that aren't toxic, of which those that a machine finds hardest are learned in the next round.
+#: Words that aren't toxic looked through at once; of the first, those that a machine finds hardest are learned in the next round.
 OTHER_WORDS = 60_000
 HARD_WORDS = 1_500
 ROUNDS = 3
@@ -143,20 +143,27 @@ class Machine:
         return self.constant + sums / length(sizes)
 
 
-def train_on_hard_words(toxic: list[str], other: list[str]) -> dict[str, float]:
-    """Train on toxic words and some others, and again with those others that came out highest."""
-    learned = other[: 2 * LEARNED_WORDS]
+def train_on_hard_words(toxic: list[str], other: list[str]) -> tuple[dict[str, float], set[str]]:
+    """Train on toxic words and some others, and again with those others that came out highest.
+
+    Returns the weights, and the others that still come out as toxic: harmless words too like an insult.
+    """
+    some, learned = other[:OTHER_WORDS], other[: 2 * LEARNED_WORDS]
     weights = train_machine(toxic, learned)
     for _ in range(ROUNDS):
-        hardest = sorted(zip(Machine(weights).values(other).tolist(), other), reverse=True)[:HARD_WORDS]
+        hardest = sorted(zip(Machine(weights).values(some).tolist(), some), reverse=True)[:HARD_WORDS]
         learned = list(dict.fromkeys(learned + [word for value, word in hardest if value > -0.9]))
         weights = train_machine(toxic, learned)
-    return weights
+    machine, harmless = Machine(weights), set()
+    for start in range(0, len(other), OTHER_WORDS):
+        part = other[start : start + OTHER_WORDS]
+        harmless.update(word for word, value in zip(part, machine.values(part).tolist()) if value > -0.5)
+    return weights, harmless
 
 
 class WordJudge:
-    def __init__(self, weights: dict[str, float]):
-        self.machine = Machine(weights)
+    def __init__(self, weights: dict[str, float], harmless: set[str]):
+        self.machine, self.harmless = Machine(weights), harmless
         self.seen: dict[str, float] = {}
 
     def judge_runs(self, runs: set[str]) -> float:
@@ -166,7 +173,7 @@ class WordJudge:
         for run in new:
             word = run.lower()
             for one in [word] if word.isalnum() else {*(parts := SIGNS.split(word)), "".join(parts)}:
-                if len(one) >= 3:
+                if len(one) >= 3 and one not in self.harmless:
                     words.append(one)
                     owners.append(run)
         found = dict.fromkeys(new, -9.0)
@@ -201,7 +208,7 @@ def labelled_words(texts: DataFrame) -> tuple[list[str], list[str]]:
         enough = next((k for k in range(2, 60) if share**k * sum(r["words"] for r in spread if r["n"] >= k) < 0.5), 60)
         bad = counts.where((F.col("bad") >= enough) & (F.col("bad") >= 0.9 * F.col("n"))).orderBy(F.desc("bad"), "word").limit(LEARNED_WORDS)
         good = counts.where(F.col("bad") <= 0.5 * F.col("n"))
-        often, seldom = good.orderBy(F.desc("n"), "word").limit(LEARNED_WORDS), good.orderBy(F.xxhash64("word")).limit(OTHER_WORDS)
+        often, seldom = good.orderBy(F.desc("n"), "word").limit(LEARNED_WORDS), good.orderBy(F.xxhash64("word"))
         toxic = [r["word"] for r in bad.select("word").collect()]
         often, seldom = ([r["word"] for r in words.select("word").collect()] for words in (often, seldom))
         return toxic, list(dict.fromkeys(seldom[:LEARNED_WORDS] + often + seldom))
@@ -231,11 +238,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = known.orderBy(F.xxhash64("_id"), "_id").limit(LABELLED_TEXTS)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(known), "_id").select("_id", "text", "toxic")
     toxic, other = labelled_words(texts)
-    weights = train_on_hard_words(toxic, other) if toxic and other else {"": -9.0}
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    learned = train_on_hard_words(toxic, other) if toxic and other else ({"": -9.0}, set())
+    shared = docs.sparkSession.sparkContext.broadcast(learned)
 
     def make_judge():
-        judge = WordJudge(shared.value).judge
+        judge = WordJudge(*shared.value).judge
         return lambda text: (judge(text),)
 
     highest = per_text(make_judge, {"value": "double"})
@@ -247,7 +254,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         slope, constant = fit_logistic(np.clip(seen[:, 0], -3, 3), seen[:, 1])
 
     def make_score():
-        judge = WordJudge(shared.value).judge
+        judge = WordJudge(*shared.value).judge
 
         def score(text: str):
             p = 1 / (1 + math.exp(-(slope * min(3.0, max(-3.0, judge(text))) + constant)))
