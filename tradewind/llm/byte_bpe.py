@@ -61,10 +61,10 @@ class ByteEncoder:
         self.start_memos()
 
     def start_memos(self) -> None:
-        self.short = Memo(self.merge_short, 32 << 20)
-        self.stable = Memo(lambda pair: self.window(pair[0] + pair[1]) == pair, 32 << 20)
-        self.packed = Memo(self.pack, 48 << 20)
-        self.after_space = Memo(lambda run: self.encode_pieces(" " + run), 96 << 20)
+        self.short = Memo(self.merge_short, 24 << 20)
+        self.stable = Memo(lambda pair: self.window(pair[0] + pair[1]) == pair, 24 << 20)
+        self.packed = Memo(self.pack, 40 << 20)
+        self.after_space = Memo(lambda run: self.encode_pieces(" " + run), 80 << 20)
 
     def for_task(self) -> ByteEncoder:
         """An encoder that shares the vocabulary and remembers nothing yet."""

@@ -209,8 +209,7 @@ def labelled_words(texts: DataFrame) -> tuple[list[str], list[str]]:
         bad = counts.where((F.col("bad") >= enough) & (F.col("bad") >= 0.9 * F.col("n"))).orderBy(F.desc("bad"), "word").limit(LEARNED_WORDS)
         good = counts.where(F.col("bad") <= 0.5 * F.col("n"))
         often, seldom = good.orderBy(F.desc("n"), "word").limit(LEARNED_WORDS), good.orderBy(F.xxhash64("word"))
-        toxic = [r["word"] for r in bad.select("word").collect()]
-        often, seldom = ([r["word"] for r in words.select("word").collect()] for words in (often, seldom))
+        toxic, often, seldom = (words.select("word").toArrow()["word"].to_pylist() for words in (bad, often, seldom))
         return toxic, list(dict.fromkeys(seldom[:LEARNED_WORDS] + often + seldom))
     finally:
         counts.unpersist()
