@@ -5,9 +5,9 @@ subword from those before it, in two steps: a group of classes, and then a class
 subword is a class by itself. Rare ones share classes, within which they are told apart by how often
 they occur. So the probabilities of all subwords add up to 1.
 
-The model is trained where the texts are. Of every ``TRAINED_SHARE`` spans of text one is kept, so
-the training data grow with the corpus. In each round the tasks start from the same weights,
-learn from their own spans in numpy, and the weights that they reach are averaged.
+The model is trained where the texts are, on every subword of every training text. Each round has
+its own part of the texts. In a round the tasks start from the same weights, learn from their own
+texts in numpy, and the weights that they reach are averaged.
 
 Beside it stands a plain model by word counts. Frequent words' counts are broadcast, up to a fixed
 number of words, and the others are joined.
@@ -19,9 +19,8 @@ import base64
 import copy
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import compress, pairwise
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +43,9 @@ CLASSES = GROUPS * GROUPS
 SINGLE = CLASSES - GROUPS
 #: Windows scored or learned from at once.
 AT_ONCE = 512
-BATCH = 64
-TRAINED_SHARE = 64
-SPAN_WORDS = 64
+#: Windows among which the order of learning is mixed.
+MIXED = 1 << 15
+#: How far weights move in each round of learning.
 RATES = (0.15, 0.08)
 FREQUENT_WORDS = 200_000
 SMOOTHING = 0.1
@@ -119,44 +118,45 @@ class Subwords:
 
 
 EVERY = slice(None)
-#: Its 1024th power is still above 0 in single precision.
-LEAST = np.float32(0.93)
+#: Logits end here, so that sums of their exponentials stay within single precision.
+GREATEST = 60
 
 
-def row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows`` and the sum of ``values`` at each."""
-    rows = rows.ravel()
+def order_by_row(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct inputs in ``rows``, the order that sorts them, and where each starts in it."""
+    rows = rows.ravel().astype(np.uint16)  # short numbers are sorted by counting
     order = np.argsort(rows, kind="stable")
     ordered = rows[order]
     starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    return ordered[starts], np.add.reduceat(values.reshape(len(rows), -1)[order], starts)
+    return ordered[starts], order, starts
 
 
-def growth(logits: np.ndarray) -> np.ndarray:
-    """(1 + x / 1024) to the 1024th power, in place, which is close to exp(x) and takes a third of its time.
+def row_sums(by_row: tuple[np.ndarray, np.ndarray, np.ndarray], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the sum of ``values`` at each."""
+    rows, order, starts = by_row
+    return rows, np.add.reduceat(values.reshape(len(order), -1).take(order, axis=0), starts)
 
-    Shares of such powers add up to 1 as those of exponentials do, so they are probabilities all the same.
-    """
-    logits -= logits.max(axis=-1, keepdims=True)
-    logits *= np.float32(1 / 1024)
-    logits += np.float32(1)
-    np.maximum(logits, LEAST, out=logits)
-    for _ in range(10):
-        np.multiply(logits, logits, out=logits)
-    return logits
 
+def last_sums(values: np.ndarray) -> np.ndarray:
+    """Sums along the last axis, which a product gives sooner than numpy's own sum."""
+    return values @ np.ones(values.shape[-1], values.dtype)
 
-def softmax(logits: np.ndarray) -> np.ndarray:
-    """Probabilities along the last axis, in place."""
-    growth(logits)
-    logits /= logits.sum(axis=-1, keepdims=True)
+
+def softmax(logits: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+    """Probabilities along the last axis, in place; 0 where ``seen`` is 0."""
+    np.clip(logits, -GREATEST, GREATEST, out=logits)
+    np.exp(logits, out=logits)
+    if seen is not None:
+        logits *= seen
+    logits /= last_sums(logits)[..., None]
     return logits
 
 
 def log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The logarithm of the chosen entry's probability in each row; ``logits`` are used up."""
-    growth(logits)
-    return np.log(logits[np.arange(len(logits)), chosen] / (logits @ np.ones(logits.shape[1], logits.dtype)))
+    np.clip(logits, -GREATEST, GREATEST, out=logits)
+    of_chosen = logits[np.arange(len(logits)), chosen]
+    return of_chosen - np.log(last_sums(np.exp(logits, out=logits)))
 
 
 class AttentionModel:
@@ -170,7 +170,7 @@ class AttentionModel:
         self.weights |= {"near": np.zeros(2 * HALF, np.float32), "group": table(WIDTH, GROUPS), "member": table(GROUPS, WIDTH, GROUPS)}
         self.weights |= {"group_bias": np.log(share.sum(axis=1)).astype(np.float32), "member_bias": np.log(share).astype(np.float32)}
         distance = HALF + np.arange(HALF)[:, None] - np.arange(2 * HALF)
-        self.later = distance < 0
+        self.seen = (distance >= 0).astype(np.float32)
         self.distance = np.maximum(distance, 0)
 
     def attend(self, windows: np.ndarray):
@@ -178,8 +178,8 @@ class AttentionModel:
         w, now = self.weights, windows[:, HALF:]
         query, key, value = w["query"].take(now, axis=0), w["key"].take(windows, axis=0), w["value"].take(windows, axis=0)
         scores = query @ key.transpose(0, 2, 1)
-        scores += np.where(self.later, np.float32(-1e4), w["near"][self.distance])
-        weight = softmax(scores)
+        scores += w["near"][self.distance]
+        weight = softmax(scores, self.seen)
         return weight @ value + w["own"].take(now, axis=0), (query, key, value, weight)
 
     def by_group(self, hidden: np.ndarray, classes: np.ndarray):
@@ -210,9 +210,9 @@ class AttentionModel:
             d_hidden[order[part]] += d_member @ w["member"][g].T
         d_hidden = d_hidden.reshape(attended.shape)
         d_weight = d_hidden @ value.transpose(0, 2, 1)
-        d_scores = weight * (d_weight - (d_weight * weight).sum(axis=2, keepdims=True))
-        now = windows[:, HALF:]
-        near = np.bincount(self.distance.ravel(), np.where(self.later, 0, d_scores.sum(axis=0)).ravel(), 2 * HALF)
+        d_scores = weight * (d_weight - last_sums(d_weight * weight)[..., None])
+        near = np.bincount(self.distance.ravel(), d_scores.sum(axis=0).ravel(), 2 * HALF)
+        now, any_place = order_by_row(windows[:, HALF:]), order_by_row(windows)
         groups = [g for g, _ in parts]
         return {
             "group": (EVERY, hidden.T @ d_group),
@@ -220,8 +220,8 @@ class AttentionModel:
             "member": (groups, np.stack(d_members)),
             "member_bias": (groups, np.stack(d_biases)),
             "query": row_sums(now, d_scores @ key),
-            "key": row_sums(windows, d_scores.transpose(0, 2, 1) @ query),
-            "value": row_sums(windows, weight.transpose(0, 2, 1) @ d_hidden),
+            "key": row_sums(any_place, d_scores.transpose(0, 2, 1) @ query),
+            "value": row_sums(any_place, weight.transpose(0, 2, 1) @ d_hidden),
             "own": row_sums(now, d_hidden),
             "near": (EVERY, near.astype(w["near"].dtype)),
         }
@@ -285,27 +285,26 @@ def count_subwords(counts: DataFrame, cutter_of: Callable[[], SubwordCutter], n:
     return found
 
 
-def trained_windows(texts: DataFrame, cutter_of: Callable[[], SubwordCutter], subwords: Broadcast) -> DataFrame:
-    """The windows of one span of words in ``TRAINED_SHARE``, in lots: their inputs and then the classes of the successors, as 16-bit numbers.
+def training_batches(texts: Iterable[str | None], cutter: SubwordCutter, subwords: Subwords) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All windows of the texts and their successors' classes, ``AT_ONCE`` at a time, mixed with those of texts nearby."""
 
-    A text is cut into spans of ``SPAN_WORDS`` words. Which of them it gives depends on the text alone.
-    """
+    def mixed(lot: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        rows = np.concatenate(lot)
+        order = np.random.default_rng(len(rows)).permutation(len(rows))
+        for start in range(0, len(rows), AT_ONCE):
+            some = rows[order[start : start + AT_ONCE]].astype(np.int64)
+            yield some[:, : 2 * HALF], some[:, 2 * HALF :]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter, known = cutter_of(), subwords.value
-        for batch in batches:
-            lot = []
-            for text in batch["text"]:
-                words = words_of(text.as_py() or "")
-                first = crc32(b" ".join(words[:SPAN_WORDS])) % TRAINED_SHARE * SPAN_WORDS
-                for start in range(first, len(words) + 1, TRAINED_SHARE * SPAN_WORDS):
-                    # Only a text's last span ends with its end.
-                    windows, after = windows_of(cutter.cut(words[start : start + SPAN_WORDS]), cutter.end)
-                    whole = slice(int(start > 0), None if start + SPAN_WORDS > len(words) else -1)
-                    lot.append(np.hstack([known.input[windows[whole]], known.of_class[after[whole]]]).astype(np.uint16))
-            yield pa.RecordBatch.from_pydict({"lot": pa.array([np.concatenate(lot).tobytes()] if lot else [], pa.binary())})
-
-    return checkpointed(texts.select("text").mapInArrow(cut, "lot binary"))
+    lot, held = [], 0
+    for text in texts:
+        windows, after = windows_of(cutter.cut(words_of(text or "")), cutter.end)
+        lot.append(np.hstack([subwords.input[windows], subwords.of_class[after]]).astype(np.uint16))
+        held += len(windows)
+        if held >= MIXED:
+            yield from mixed(lot)
+            lot, held = [], 0
+    if lot:
+        yield from mixed(lot)
 
 
 def averaged(weights: list[tuple[int, bytes]]) -> tuple[int, bytes]:
@@ -315,23 +314,16 @@ def averaged(weights: list[tuple[int, bytes]]) -> tuple[int, bytes]:
     return steps, (total / max(steps, 1)).astype(np.float32).tobytes()
 
 
-def train_round(model: AttentionModel, lots: DataFrame, rate: float) -> None:
-    """Has each task learn from its own windows, starting with the model's weights, and takes the mean of what they reach."""
-    shared = lots.sparkSession.sparkContext.broadcast(model)
+def train_round(model: AttentionModel, texts: DataFrame, cutter_of: Callable[[], SubwordCutter], subwords: Broadcast, rate: float) -> None:
+    """Has each task learn from its own texts, starting with the model's weights, and takes the mean of what they reach."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = AttentionModel(np.full(CLASSES, 1 / CLASSES))
         own.weights = {name: table.copy() for name, table in shared.value.weights.items()}
 
-        def windows() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for batch in batches:
-                for lot in batch["lot"]:
-                    rows = np.frombuffer(lot.as_py(), np.uint16).reshape(-1, 3 * HALF).astype(np.int64)
-                    rows = np.random.default_rng(len(rows)).permutation(rows)
-                    for start in range(0, len(rows), BATCH):
-                        yield rows[start : start + BATCH, : 2 * HALF], rows[start : start + BATCH, 2 * HALF :]
-
-        steps = own.train(windows(), rate)
+        read = (text.as_py() for batch in batches for text in batch["text"])
+        steps = own.train(training_batches(read, cutter_of(), subwords.value), rate)
         packed = np.concatenate([table.ravel() for table in own.weights.values()]).tobytes()
         yield pa.RecordBatch.from_pydict({"steps": pa.array([steps] if steps else [], pa.int64()), "weights": pa.array([packed] if steps else [], pa.binary())})
 
@@ -341,7 +333,7 @@ def train_round(model: AttentionModel, lots: DataFrame, rate: float) -> None:
 
     schema = "steps long, weights binary"
     # Some tasks' weights are averaged in one task, and the driver gets few rows.
-    found = lots.mapInArrow(learn, schema).groupBy((F.spark_partition_id() % 4).alias("some")).applyInArrow(average, schema).collect()
+    found = texts.select("text").mapInArrow(learn, schema).groupBy((F.spark_partition_id() % 4).alias("some")).applyInArrow(average, schema).collect()
     if found:
         _, packed = averaged([(row["steps"], bytes(row["weights"])) for row in found])
         flat, at = np.frombuffer(packed, np.float32), 0
@@ -406,9 +398,9 @@ def score_texts(docs: DataFrame, held_out: Column, ranks_file: str, id_col: str
     subwords = Subwords(count_subwords(counts, cutter_of, cutter_of().end + 1))
     numbered = context.broadcast(subwords)
     model = AttentionModel(subwords.class_share)
-    lots = trained_windows(training, cutter_of, numbered)
-    for rate in RATES:
-        train_round(model, lots, rate)
+    part = F.pmod(F.xxhash64("id"), F.lit(len(RATES)))
+    for number, rate in enumerate(RATES):
+        train_round(model, training.where(part == number), cutter_of, numbered, rate)
     shared = context.broadcast((model, known))
     kinds = {"id": texts.schema["id"].dataType.simpleString(), "held_out": "boolean", "word": "binary", "n": "long", "known": "long", "base": "double", "score": "double"}
 
