@@ -29,7 +29,9 @@ def parse_measure(c: Column | str) -> Column:
     hexadecimal literals, ``NaN`` and ``Infinity``) and also accepts ``inf``,
     ``infinity`` and ``nan`` in any letter case. Those extra spellings are
     rejected by looking at the text; every such spelling ends in f, y or n,
-    so other texts skip the lower-casing. The cast runs once per value.
+    so other texts skip the lower-casing. The cast runs once per value, and not
+    on empty texts: each text that is no number costs it a Java exception, and
+    many measures are empty.
     """
     c = F.col(c) if isinstance(c, str) else c
     maybe_special = F.substring(c, -1, 1).isin("f", "F", "y", "Y", "n", "N")
@@ -38,4 +40,4 @@ def parse_measure(c: Column | str) -> Column:
         & F.lower(c).isin(*CAST_SPECIAL_SPELLINGS)
         & ~c.isin(*JAVA_SPECIAL_SPELLINGS)
     )
-    return F.when(~cast_only, c.try_cast("double"))
+    return F.when((c != "") & ~cast_only, c.try_cast("double"))

@@ -55,6 +55,15 @@ def split_lines(lines: DataFrame, column: str = "value", into: str = "fields") -
     return lines.select(*others, F.explode(F.array(split_fields(column))).alias(into))
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, whose columns later filters and projections read instead of computing them again.
+
+    Without it the optimizer copies the trimming and parsing of a field into every condition on it,
+    and the code becomes too long for Java to compile. Select only the columns that are needed before.
+    """
+    return rows.select(F.explode(F.array(F.struct(*rows.columns))).alias("_row")).select("_row.*")
+
+
 def require_arity(records: DataFrame, n: int = MIN_FIELDS, column: str = "fields") -> DataFrame:
     """Keep records with at least ``n`` fields; extra fields stay in the list."""
     return records.where(F.size(column) >= n)

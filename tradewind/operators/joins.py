@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.session import checkpointed
+
+#: Tables of up to so many rows are sent to every task.
+MOST_SENT = 200_000
 
 def join_splittable(rows: DataFrame, sums: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """``rows`` joined with ``sums``, which has one row for each combination of ``keys``.
@@ -15,3 +19,9 @@ def join_splittable(rows: DataFrame, sums: DataFrame, keys: list[str], how: str
     """
     further = F.xxhash64(*keys).alias("_further")
     return rows.select("*", further).join(sums.select("*", further), [*keys, "_further"], how).drop("_further")
+
+
+def join_sums(rows: DataFrame, sums: DataFrame, keys: list[str]) -> DataFrame:
+    """The same inner join, in which ``rows`` stay where they are if ``sums`` is small enough to be sent to them."""
+    sums = checkpointed(sums)
+    return rows.join(F.broadcast(sums), keys) if sums.count() <= MOST_SENT else join_splittable(rows, sums, keys)

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.numbers import parse_measure
 from tradewind.functions.text import split_fields, trim_controls
-from tradewind.operators.cleaning import TRADE_FIELDS, drop_header, filter_nonempty
-from tradewind.operators.joins import join_splittable
-from tradewind.operators.ordering import with_position
+from tradewind.operators.cleaning import TRADE_FIELDS, computed_once, drop_header, filter_nonempty
+from tradewind.operators.joins import join_sums
 from tradewind.session import checkpointed
 
 ALL_GOODS = "all_goods"
 ALL_PRODUCTS = "TOTAL"
 #: Makes a median deviation comparable with a standard deviation.
 DEVIATION_SCALE = 0.6745
+#: Ranges by which values are counted to find a median.
+RANGES_PER_UNIT = 256
 CALENDAR_YEAR = r"^[0-9]{4}\z"
 
 
@@ -162,24 +163,37 @@ def price_index(trades: DataFrame, flow: str = "Export") -> DataFrame:
 
 
 def group_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Exact medians per group, by a distributed sort: no task holds a whole group."""
-    placed = with_position(rows.select(group, value), [value], "_at", group=group)
-    sizes = placed.groupBy(group).agg(F.max("_at").alias("_n"))
-    middle = F.col("_at").between(F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
-    return join_splittable(placed, sizes, [group]).where(middle).groupBy(group).agg(F.avg(value).alias(name))
+    """Exact medians per group, without sorting the rows.
+
+    Rows are counted by narrow ranges of the value. Only in the one or two ranges that hold
+    a group's middle are the values themselves counted.
+    """
+    rows = rows.select(group, value, F.floor(F.col(value) * RANGES_PER_UNIT).alias("_range"))
+    whole = Window.partitionBy(group)
+    up_to = F.sum("_n").over(whole.orderBy("_range"))
+    ranges = rows.groupBy(group, "_range").agg(F.count("*").alias("_n")).select("*", up_to.alias("_up_to"), F.sum("_n").over(whole).alias("_all"))
+    ranges = ranges.select(group, "_range", (F.col("_up_to") - F.col("_n")).alias("_before"), "_up_to", F.floor((F.col("_all") + 1) / 2).alias("_low"), F.floor(F.col("_all") / 2 + 1).alias("_high"))
+    middle = ranges.where("_up_to >= _low and _before < _high").drop("_up_to")
+    values = join_sums(rows, middle, [group, "_range"]).groupBy(group, "_range", "_before", "_low", "_high", value).agg(F.count("*").alias("_n"))
+    last = F.col("_before") + F.sum("_n").over(Window.partitionBy(group, "_range").orderBy(value))
+    # An odd number of rows has one middle value, which counts twice.
+    times = sum(F.col(at).between(F.col("_last") - F.col("_n") + 1, F.col("_last")).cast("int") for at in ("_low", "_high"))
+    found = values.withColumn("_last", last).withColumn("_times", times).where("_times > 0")
+    return found.groupBy(group).agg((F.sum(F.col(value) * F.col("_times")) / F.sum("_times")).alias(name))
 
 
 def unit_value_outliers(trades: DataFrame, most: float = 3.5) -> DataFrame:
     """Transactions whose value per unit is far from their commodity's median, by the median deviation of logarithms."""
+    trades = computed_once(trades.select("file_name", "byte_offset", "country", "year", "field_2", "field_7", "flow", "price", "amount"))
     rows = trades.where(positive("price") & positive("amount")).select(
         *("file_name", "byte_offset", "country", "year", F.col("field_2").alias("comm_code"), "flow"),
         (F.col("price") / F.col("amount")).alias("unit_value"),
         F.struct("field_2", "field_7", "flow").alias("_commodity"),
     )
-    rows = rows.withColumn("_x", F.log("unit_value"))
-    rows = checkpointed(join_splittable(rows, group_medians(rows, "_commodity", "_x", "_m"), ["_commodity"]).withColumn("_off", F.abs(F.col("_x") - F.col("_m"))))
+    rows = checkpointed(rows.withColumn("_x", F.log("unit_value")))
+    rows = join_sums(rows, group_medians(rows, "_commodity", "_x", "_m"), ["_commodity"]).withColumn("_off", F.abs(F.col("_x") - F.col("_m")))
     deviations = group_medians(rows, "_commodity", "_off", "_d").where("_d > 0")
-    scored = join_splittable(rows, deviations, ["_commodity"]).withColumn("score", DEVIATION_SCALE * (F.col("_x") - F.col("_m")) / F.col("_d"))
+    scored = join_sums(rows, deviations, ["_commodity"]).withColumn("score", DEVIATION_SCALE * (F.col("_x") - F.col("_m")) / F.col("_d"))
     return scored.where(F.abs("score") > most).select(
         "file_name", "byte_offset", "country", "year", "comm_code", "flow", "unit_value", F.exp("_m").alias("usual_value"), "score"
     )
