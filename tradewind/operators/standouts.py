@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.numbers import parse_measure
-from tradewind.operators.cleaning import filter_nonempty
+from tradewind.operators.cleaning import computed_once, filter_nonempty
 from tradewind.operators.joins import join_splittable
 from tradewind.operators.market import country_names, plain_spelling, positive
 from tradewind.session import checkpointed
@@ -27,7 +27,9 @@ def unbeaten_shipments(trades: DataFrame) -> DataFrame:
     price. What doesn't weigh more than all of a higher range is beaten, which needs only each range's
     greatest weight; the few rows left are compared within their range. So no task sorts a whole category.
     """
-    rows = filter_nonempty(trades, "category").withColumn("weight_kg", parse_measure("field_6")).where(positive("price") & positive("weight_kg"))
+    columns = ["file_name", "byte_offset", "category", "country", "year", "field_2", "flow", "price"]
+    rows = computed_once(trades.select(*columns, parse_measure("field_6").alias("weight_kg")))
+    rows = filter_nonempty(rows, "category").where(positive("price") & positive("weight_kg"))
     rows = rows.withColumn("_range", F.floor(F.log2("price") * RANGES_PER_DOUBLING))
     heaviest = rows.groupBy("category", "_range").agg(F.max("weight_kg").alias("_heaviest"))
     above = F.max("_heaviest").over(Window.partitionBy("category").orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1))
