@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,17 @@ def test_missing_weights(spark):
     assert rounded(rows) == [(1, 3.0, "code"), (2, 4.0, "category"), (3, None, None)]
 
 
+@pytest.mark.parametrize("analysis", [market.missing_weights, standouts.unbeaten_shipments])
+def test_conditions_read_parsed_fields(spark, monkeypatch, analysis):
+    plans = []
+    for module in (market, standouts):
+        monkeypatch.setattr(module, "checkpointed", lambda rows: plans.append(rows) or rows)
+    plans.append(analysis(trades_of(spark, [{"price": 10, "weight": 5}])))
+    conditions = [line for rows in plans for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    # Trimming and parsing again in each condition made the generated code too long.
+    assert conditions and not any("try_cast" in line.lower() or "as double)" in line for line in conditions)
+
+
 def test_total_coverage(spark):
     trades = trades_of(spark, [{"category": "all_goods", "price": 10}, {"price": 6}, {"price": 2, "category": "y"}, {"flow": "Import", "price": 3}])
     rows = market.total_coverage(trades).select("flow", "total_value", "parts_value", "coverage").collect()
@@ -79,6 +91,16 @@ def test_price_index(spark):
     assert rounded(market.price_index(trades).collect()) == [("A", "2002", 2, 0.85, 0.966667, round(math.sqrt(0.85 * 29 / 30), 6))]
 
 
+def test_medians_of_groups(spark):
+    pick = random.Random(7)
+    groups = {f"g{n}": [pick.choice([pick.gauss(0, 3), 1.5, -0.25]) for _ in range(n)] for n in (1, 2, 3, 40, 301)}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    found = market.group_medians(rows, "g", "v", "m")
+    assert rounded(found.collect()) == rounded((g, statistics.median(values)) for g, values in groups.items())
+    # Values are counted where they are; ordering all rows would deal them by ranges.
+    assert "rangepartitioning" not in found._jdf.queryExecution().toString()
+
+
 def test_unit_value_outliers(spark):
     trades = trades_of(spark, [{"price": 2**k, "amount": 1} for k in (0, 1, 2, 3, 20)])
     # Powers of two: the median is 2 and the median deviation 1, so the last is 18 deviations off.

@@ -112,8 +112,9 @@ def names_by_count(counts: DataFrame) -> DataFrame:
 
 def missing_weights(trades: DataFrame) -> DataFrame:
     """Weights of priced transactions without one, from the weight per value of their commodity, else of their category."""
-    priced = trades.where(positive("price")).withColumn("weight", parse_measure("field_6"))
-    known = priced.where(positive("weight")).groupBy("field_2", "category").agg(F.sum("weight").alias("weight"), F.sum("price").alias("price"))
+    columns = ["file_name", "byte_offset", "country", "year", "field_2", "category", "price"]
+    priced = computed_once(trades.select(*columns, parse_measure("field_6").alias("weight"))).where(positive("price"))
+    known = checkpointed(priced.where(positive("weight")).groupBy("field_2", "category").agg(F.sum("weight").alias("weight"), F.sum("price").alias("price")))
     rate = lambda key, name: filter_nonempty(known, key).groupBy(key).agg((F.sum("weight") / F.sum("price")).alias(name))
     missing = priced.where(F.col("weight").isNull() | ~finite("weight"))
     found = missing.join(rate("field_2", "by_code"), "field_2", "left").join(rate("category", "by_category"), "category", "left")
