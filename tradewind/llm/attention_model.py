@@ -16,14 +16,13 @@ number of words, and the others are joined.
 from __future__ import annotations
 
 import base64
-import copy
 import math
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from itertools import compress, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,20 +42,42 @@ CLASSES = GROUPS * GROUPS
 SINGLE = CLASSES - GROUPS
 #: Windows scored or learned from at once.
 AT_ONCE = 512
-#: Windows among which the order of learning is mixed.
-MIXED = 1 << 15
+#: Characters of the texts that are cut into words together, and whose windows are mixed for learning.
+LOT = 1 << 22
 #: How far weights move in each round of learning.
 RATES = (0.15, 0.08)
 FREQUENT_WORDS = 200_000
 SMOOTHING = 0.1
-HELD_WORDS = 400_000
-HELD_CUTS = 250_000
 
 
 def words_of(text: str) -> list[bytes]:
+    """One text's words in order; ``distinct_words`` finds the same ones for many texts."""
     return [word for part in slices(text) for word in part.encode().translate(LOWER).split()]
 
 
+def lots_of(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in order, some at a time; a longer text than ``LOT`` is alone or the last of its lot."""
+    lot, held = [], 0
+    for text in texts:
+        lot.append(text or "")
+        held += len(lot[-1])
+        if held >= LOT or len(lot) >= LOT // 64:
+            yield lot
+            lot, held = [], 0
+    if lot:
+        yield lot
+
+
+def distinct_words(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The texts' distinct words, the number of each word of the texts among them, and how many words each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+    words, text = pc.list_flatten(split), pc.list_parent_indices(split)
+    full = pc.not_equal(words, "")  # space at a text's ends leaves empty ones
+    numbered = words.filter(full).dictionary_encode()
+    sizes = np.bincount(text.filter(full).to_numpy(zero_copy_only=False), minlength=len(texts))
+    return numbered.dictionary.cast(pa.large_binary()).to_pylist(), numbered.indices.to_numpy(), sizes
+
+
 class SubwordCutter:
     """Numbers of the subwords of words, by a ``tiktoken`` ranks file; a text's end has the number after the last."""
 
@@ -70,33 +91,29 @@ class SubwordCutter:
 
         pieces = self.encoding.decode_tokens_bytes(list(range(self.end)))
         self.starts_word = np.array([piece.startswith(b" ") for piece in pieces])
-        self.known: dict[bytes, bytes] = {}
-
-    def for_task(self) -> SubwordCutter:
-        """A cutter that shares the vocabulary and remembers no words yet."""
-        own = copy.copy(self)
-        own.known = {}
-        return own
 
     def cut(self, words: list[bytes]) -> np.ndarray:
         """The words' subwords in order, each word with a space before it."""
-        if len(self.known) > HELD_CUTS:
-            self.known = {}
-        new = list(set(words).difference(self.known))
-        if new:
-            # A space is only where a word starts, so the words' subwords can be told apart.
-            found = self.encoding.encode_to_numpy("".join([" " + word.decode() for word in new]))
-            bounds = (np.append(np.flatnonzero(self.starts_word[found]), len(found)) * 4).tolist()
-            packed = found.astype(np.uint32).tobytes()
-            self.known.update(zip(new, [packed[a:b] for a, b in pairwise(bounds)]))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32).astype(np.int64)
+        if not words:
+            return np.zeros(0, np.int64)
+        return self.encoding.encode_to_numpy((b" " + b" ".join(words)).decode()).astype(np.int64)
+
+    def cut_texts(self, distinct: list[bytes], numbers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The subwords of texts given by ``distinct_words``, and how many each text has."""
+        found = self.cut(distinct)
+        # A space is only where a word starts, so the words' subwords can be told apart.
+        starts = np.append(np.flatnonzero(self.starts_word[found]), len(found))
+        lengths = np.diff(starts)[numbers]
+        ends = np.append(0, np.cumsum(lengths))
+        places = np.arange(ends[-1]) + np.repeat(starts[numbers] - ends[:-1], lengths)
+        return found[places], np.diff(ends[np.append(0, np.cumsum(sizes))])
 
 
 def cutter_for(docs: DataFrame, ranks_file: str) -> Callable[[], SubwordCutter]:
     """A function that gives a task's cutter; the driver reads and broadcasts the vocabulary."""
     with open(ranks_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    return lambda: kept_in_worker(("subword cutter", ranks_file), lambda: SubwordCutter(shared.value)).for_task()
+    return lambda: kept_in_worker(("subword cutter", ranks_file), lambda: SubwordCutter(shared.value))
 
 
 class Subwords:
@@ -134,7 +151,10 @@ def order_by_row(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def row_sums(by_row: tuple[np.ndarray, np.ndarray, np.ndarray], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows and the sum of ``values`` at each."""
     rows, order, starts = by_row
-    return rows, np.add.reduceat(values.reshape(len(order), -1).take(order, axis=0), starts)
+    ordered = values.reshape(len(order), -1).take(order, axis=0)
+    # As complex numbers two neighbours are added at once.
+    pairs = ordered.view(np.result_type(ordered, np.complex64))
+    return rows, np.add.reduceat(pairs, starts).view(ordered.dtype)
 
 
 def last_sums(values: np.ndarray) -> np.ndarray:
@@ -142,23 +162,28 @@ def last_sums(values: np.ndarray) -> np.ndarray:
     return values @ np.ones(values.shape[-1], values.dtype)
 
 
+def exponentials(logits: np.ndarray) -> np.ndarray:
+    """Exponentials in place, as the 64th powers of a series' first terms: plain products take half of the time."""
+    np.clip(logits, -GREATEST, GREATEST, out=logits)
+    logits *= 1 / 64
+    series = logits * 0.5
+    series += 1
+    logits *= series
+    logits += 1
+    for _ in range(6):
+        np.multiply(logits, logits, out=logits)
+    return logits
+
+
 def softmax(logits: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
     """Probabilities along the last axis, in place; 0 where ``seen`` is 0."""
-    np.clip(logits, -GREATEST, GREATEST, out=logits)
-    np.exp(logits, out=logits)
+    exponentials(logits)
     if seen is not None:
         logits *= seen
-    logits /= last_sums(logits)[..., None]
+    logits *= (1 / last_sums(logits))[..., None]
     return logits
 
 
-def log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The logarithm of the chosen entry's probability in each row; ``logits`` are used up."""
-    np.clip(logits, -GREATEST, GREATEST, out=logits)
-    of_chosen = logits[np.arange(len(logits)), chosen]
-    return of_chosen - np.log(last_sums(np.exp(logits, out=logits)))
-
-
 class AttentionModel:
     """One layer of self-attention over a window of two halves; the second half's successors are predicted."""
 
@@ -182,41 +207,51 @@ class AttentionModel:
         weight = softmax(scores, self.seen)
         return weight @ value + w["own"].take(now, axis=0), (query, key, value, weight)
 
-    def by_group(self, hidden: np.ndarray, classes: np.ndarray):
-        """Positions in the order of their class's group, and for each group that occurs its number and its part of them."""
-        groups = classes // GROUPS
-        order = np.argsort(groups.astype(np.uint8), kind="stable")
-        ends = np.cumsum(np.bincount(groups, minlength=GROUPS))
-        starts = np.append(0, ends[:-1])
-        return order, hidden[order], classes[order] % GROUPS, [(g, slice(starts[g], ends[g])) for g in np.flatnonzero(ends > starts)]
+    def predict(self, hidden: np.ndarray, classes: np.ndarray):
+        """Probabilities of the groups, and of the members of each position's group.
+
+        Positions are in the order of their class's group. Also returns this order, what
+        was gathered there, the members, and each group that occurs with its part of the positions.
+        """
+        w, groups = self.weights, (classes // GROUPS).astype(np.uint8)
+        order = np.argsort(groups, kind="stable")
+        hidden, members = hidden.take(order, axis=0), classes.take(order) % GROUPS
+        ends = np.cumsum(np.bincount(groups, minlength=GROUPS)).tolist()
+        parts = [(g, slice(start, end)) for g, (start, end) in enumerate(pairwise([0, *ends])) if end > start]
+        of_group = hidden @ w["group"]
+        of_group += w["group_bias"]
+        of_member = w["member_bias"].take(groups.take(order), axis=0)
+        for g, part in parts:
+            of_member[part] += hidden[part] @ w["member"][g]
+        return softmax(of_group), softmax(of_member), order, hidden, members, parts
 
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> dict[str, tuple]:
         """Slopes of the mean negative logarithm of probability, as the rows of each table that have any, and these."""
-        w, n, classes = self.weights, classes.size, classes.ravel()
+        w, n = self.weights, classes.size
         attended, (query, key, value, weight) = self.attend(windows)
-        hidden = attended.reshape(-1, WIDTH)
-        d_group = softmax(hidden @ w["group"] + w["group_bias"])
-        d_group[np.arange(n), classes // GROUPS] -= 1
-        d_group /= n
-        d_hidden = d_group @ w["group"].T
-        d_members, d_biases = [], []
-        order, sorted_hidden, members, parts = self.by_group(hidden, classes)
+        d_group, d_member, order, hidden, members, parts = self.predict(attended.reshape(-1, WIDTH), classes.ravel())
+        d_member.ravel()[np.arange(0, n * GROUPS, GROUPS) + members] -= 1
+        d_member *= 1 / n
+        for g, part in parts:
+            d_group[part, g] -= 1
+        d_group *= 1 / n
+        ordered = d_group @ w["group"].T
+        d_members, d_biases, one = [], [], np.ones(n, hidden.dtype)
         for g, part in parts:
-            d_member = softmax(sorted_hidden[part] @ w["member"][g] + w["member_bias"][g])
-            d_member[np.arange(len(d_member)), members[part]] -= 1
-            d_member /= n
-            d_members.append(sorted_hidden[part].T @ d_member)
-            d_biases.append(d_member.sum(axis=0))
-            d_hidden[order[part]] += d_member @ w["member"][g].T
-        d_hidden = d_hidden.reshape(attended.shape)
-        d_weight = d_hidden @ value.transpose(0, 2, 1)
-        d_scores = weight * (d_weight - last_sums(d_weight * weight)[..., None])
-        near = np.bincount(self.distance.ravel(), d_scores.sum(axis=0).ravel(), 2 * HALF)
+            d_members.append(hidden[part].T @ d_member[part])
+            d_biases.append(one[part] @ d_member[part])
+            ordered[part] += d_member[part] @ w["member"][g].T
+        d_hidden = np.empty_like(attended)
+        d_hidden.reshape(-1, WIDTH)[order] = ordered
+        d_scores = d_hidden @ value.transpose(0, 2, 1)
+        d_scores -= last_sums(d_scores * weight)[..., None]
+        d_scores *= weight
+        near = np.bincount(self.distance.ravel(), (np.ones(len(windows), hidden.dtype) @ d_scores.reshape(len(windows), -1)), 2 * HALF)
         now, any_place = order_by_row(windows[:, HALF:]), order_by_row(windows)
         groups = [g for g, _ in parts]
         return {
             "group": (EVERY, hidden.T @ d_group),
-            "group_bias": (EVERY, d_group.sum(axis=0)),
+            "group_bias": (EVERY, one @ d_group),
             "member": (groups, np.stack(d_members)),
             "member_bias": (groups, np.stack(d_biases)),
             "query": row_sums(now, d_scores @ key),
@@ -232,36 +267,42 @@ class AttentionModel:
         step = 0
         for step, (windows, classes) in enumerate(batches, 1):
             for name, (rows, slope) in self.gradients(windows, classes).items():
-                moved[name][rows] += slope * slope
-                self.weights[name][rows] -= np.float32(rate) * slope / (np.sqrt(moved[name][rows]) + np.float32(1e-8))
+                so_far = moved[name][rows] + slope * slope
+                moved[name][rows] = so_far
+                slope *= np.float32(rate)
+                slope /= np.sqrt(so_far) + np.float32(1e-8)
+                self.weights[name][rows] -= slope
         return step
 
     def log_probabilities(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """For each second-half position of the windows, the logarithm of its successor's class's probability."""
-        w = self.weights
-        hidden = self.attend(windows)[0].reshape(-1, WIDTH)
-        order, hidden, members, parts = self.by_group(hidden, classes.ravel())
-        of_member, groups = np.empty((len(hidden), GROUPS), hidden.dtype), np.empty(len(hidden), np.int64)
+        of_group, of_member, order, _, members, parts = self.predict(self.attend(windows)[0].reshape(-1, WIDTH), classes.ravel())
+        chosen = of_member.ravel()[np.arange(0, of_member.size, GROUPS) + members]
         for g, part in parts:
-            np.matmul(hidden[part], w["member"][g], out=of_member[part])
-            of_member[part] += w["member_bias"][g]
-            groups[part] = g
-        out = np.empty(len(hidden))
-        out[order] = log_share(hidden @ w["group"] + w["group_bias"], groups) + log_share(of_member, members)
+            chosen[part] *= of_group[part, g]
+        out = np.empty(len(chosen))
+        out[order] = np.log(chosen)
         return out.reshape(classes.shape)
 
 
-def windows_of(subwords: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows of a text, and the subword after each position of their second halves; both are padded with ends.
+def windows_of(subwords: np.ndarray, end: int, sizes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping windows of texts, and the subword after each position of their second halves; both are padded with ends.
 
-    Windows overlap by a half, so every subword is a successor once, with at least ``HALF`` before it where there are.
+    ``sizes`` tells how many subwords each text has; without it there is one text. Windows overlap
+    by a half, so every subword is a successor once, with at least ``HALF`` before it where there are.
     """
-    n = len(subwords) + 1
-    blocks = -(-n // HALF)
-    before, after = np.full((blocks + 1) * HALF, end), np.full(blocks * HALF, end)
-    before[HALF + 1 : HALF + n], after[: n - 1] = subwords, subwords
+    sizes = np.array([len(subwords)]) if sizes is None else sizes
+    blocks = -(-(sizes + 1) // HALF)
+    first = np.cumsum(blocks) - blocks
+    # Each subword's place among the successors; before each text's successors stands one more half.
+    place = np.arange(len(subwords)) + np.repeat(first * HALF - (np.cumsum(sizes) - sizes), sizes)
+    after = np.full(blocks.sum() * HALF, end)
+    after[place] = subwords
+    before = np.full((blocks.sum() + len(sizes)) * HALF, end)
+    before[place + np.repeat((np.arange(len(sizes)) + 1) * HALF + 1, sizes)] = subwords
     halves = before.reshape(-1, HALF)
-    return np.hstack([halves[:-1], halves[1:]]), after.reshape(-1, HALF)
+    start = np.arange(blocks.sum()) + np.repeat(np.arange(len(sizes)), blocks)
+    return np.hstack([halves[start], halves[start + 1]]), after.reshape(-1, HALF)
 
 
 def count_subwords(counts: DataFrame, cutter_of: Callable[[], SubwordCutter], n: int) -> np.ndarray:
@@ -273,7 +314,6 @@ def count_subwords(counts: DataFrame, cutter_of: Callable[[], SubwordCutter], n:
             words, times = batch["word"].to_pylist(), batch["count"].to_numpy()
             ids = cutter.cut(words)
             found += np.bincount(ids, times[np.cumsum(cutter.starts_word[ids]) - 1], n).astype(np.int64)
-            cutter.known.clear()  # no word comes twice
         known = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"subword": known, "n": found[known]})
 
@@ -287,24 +327,13 @@ def count_subwords(counts: DataFrame, cutter_of: Callable[[], SubwordCutter], n:
 
 def training_batches(texts: Iterable[str | None], cutter: SubwordCutter, subwords: Subwords) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All windows of the texts and their successors' classes, ``AT_ONCE`` at a time, mixed with those of texts nearby."""
-
-    def mixed(lot: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows = np.concatenate(lot)
-        order = np.random.default_rng(len(rows)).permutation(len(rows))
-        for start in range(0, len(rows), AT_ONCE):
-            some = rows[order[start : start + AT_ONCE]].astype(np.int64)
-            yield some[:, : 2 * HALF], some[:, 2 * HALF :]
-
-    lot, held = [], 0
-    for text in texts:
-        windows, after = windows_of(cutter.cut(words_of(text or "")), cutter.end)
-        lot.append(np.hstack([subwords.input[windows], subwords.of_class[after]]).astype(np.uint16))
-        held += len(windows)
-        if held >= MIXED:
-            yield from mixed(lot)
-            lot, held = [], 0
-    if lot:
-        yield from mixed(lot)
+    for lot in lots_of(texts):
+        ids, sizes = cutter.cut_texts(*distinct_words(lot))
+        windows, after = windows_of(ids, cutter.end, sizes)
+        order = np.random.default_rng(len(windows)).permutation(len(windows))
+        for start in range(0, len(order), AT_ONCE):
+            some = order[start : start + AT_ONCE]
+            yield subwords.input[windows[some]], subwords.of_class[after[some]]
 
 
 def averaged(weights: list[tuple[int, bytes]]) -> tuple[int, bytes]:
@@ -343,22 +372,13 @@ def train_round(model: AttentionModel, texts: DataFrame, cutter_of: Callable[[],
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """word and count over all texts, one end for each; tasks count what they read before the shuffle."""
-
-    def batch(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"word": pa.array(counts, pa.binary()), "count": pa.array(counts.values(), pa.int64())})
+    """word and count over all texts, one end for each; tasks count some texts at a time before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for texts in batches:
-            for text in texts["text"]:
-                counts.update(words_of(text.as_py() or ""))
-                counts[END] += 1
-                if len(counts) > HELD_WORDS:
-                    yield batch(counts)
-                    counts = Counter()
-        if counts:
-            yield batch(counts)
+        for lot in lots_of(text.as_py() for batch in batches for text in batch["text"]):
+            distinct, numbers, _ = distinct_words(lot)
+            times = np.append(np.bincount(numbers, minlength=len(distinct)), len(lot))
+            yield pa.RecordBatch.from_pydict({"word": pa.array([*distinct, END], pa.binary()), "count": pa.array(times, pa.int64())})
 
     return texts.mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -404,53 +424,53 @@ def score_texts(docs: DataFrame, held_out: Column, ranks_file: str, id_col: str
     shared = context.broadcast((model, known))
     kinds = {"id": texts.schema["id"].dataType.simpleString(), "held_out": "boolean", "word": "binary", "n": "long", "known": "long", "base": "double", "score": "double"}
 
-    def model_scores(texts: list[np.ndarray], end: int) -> np.ndarray:
+    def model_scores(ids: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
         """Each text's logarithm of probability; the windows of all texts are scored together."""
         model, known = shared.value[0], numbered.value
-        windows, after = map(np.concatenate, zip(*(windows_of(ids, end) for ids in texts)))
-        inputs, classes = known.input[windows], known.of_class[after]
-        found = np.concatenate([model.log_probabilities(inputs[i : i + AT_ONCE], classes[i : i + AT_ONCE]) for i in range(0, len(inputs), AT_ONCE)])
-        found = (found + known.share[after]).ravel()
-        sizes = np.array([len(ids) + 1 for ids in texts])
-        padded = -(-sizes // HALF) * HALF
+        windows, after = windows_of(ids, end, sizes)
+        found = np.empty(after.shape)
+        for i in range(0, len(windows), AT_ONCE):
+            some = slice(i, i + AT_ONCE)
+            found[some] = model.log_probabilities(known.input[windows[some]], known.of_class[after[some]]) + known.share[after[some]]
+        padded = -(-(sizes + 1) // HALF) * HALF
         starts = np.cumsum(padded) - padded
         # What follows a text's end is padding.
-        bounds = np.stack([starts, starts + sizes], axis=1).ravel()
+        bounds = np.stack([starts, starts + sizes + 1], axis=1).ravel()
         return np.add.reduceat(np.append(found, 0.0), bounds)[::2] / math.log(10)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter, table = cutter_of(), shared.value[1]
         for batch in batches:
-            at, words, numbers, sums, cut, held, scores = [], [], [], [], [], 0, []
-            for row, text in enumerate(batch["text"]):
-                found = words_of(text.as_py() or "")
-                counts = Counter(found)
-                cut.append(cutter.cut(found))
-                held += len(cut[-1])
-                if held > 1 << 18:
-                    scores.extend(model_scores(cut, cutter.end))
-                    cut, held = [], 0
-                counts[END] = 1
+            first = 0
+            for lot in lots_of(text.as_py() for text in batch["text"]):
+                some = batch.slice(first, len(lot))
+                first += len(lot)
+                distinct, numbers, sizes = distinct_words(lot)
+                scores = model_scores(*cutter.cut_texts(distinct, numbers, sizes), cutter.end)
                 # A word without a frequent one's value counts as NaN here, and goes to the join.
-                values, times = np.array(list(map(table.get, counts)), np.float64), np.fromiter(counts.values(), np.int64, len(counts))
-                rare = np.isnan(values)
-                for word in compress(counts, rare.tolist()):
-                    at.append(row), words.append(word), numbers.append(counts[word]), sums.append((0, 0.0))
+                values = np.array(list(map(table.get, distinct)), np.float64)[numbers]
+                text, rare = np.repeat(np.arange(len(lot)), sizes), np.isnan(values)
+                joined, times = np.unique(text[rare] * len(distinct) + numbers[rare], return_counts=True)
+                at, word = np.divmod(joined, max(len(distinct), 1))
+                n_known, base = np.bincount(text[~rare], minlength=len(lot)), np.bincount(text[~rare], values[~rare], len(lot))
                 # What is known here goes with a key that no word equals. It comes from the row's id, so that a task run again sends it the same way.
-                at.append(row), words.append(f" {batch['id'][row]}".encode()), numbers.append(0), sums.append((int(times[~rare].sum()), float((times * values)[~rare].sum())))
-            if not at:
-                continue
-            if cut:
-                scores.extend(model_scores(cut, cutter.end))
-            n_known, base = zip(*sums)
-            rows = np.array(at)
-            # Each text's score stands at its last row.
-            score = np.where(np.append(rows[1:] != rows[:-1], True), np.array(scores)[rows], 0.0)
-            taken = pa.array(rows, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(taken), batch["held_out"].take(taken), pa.array(words, pa.binary()), pa.array(numbers, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()), pa.array(score)],
-                names=list(kinds),
-            )
+                words = [*map(distinct.__getitem__, word.tolist()), *(f" {key}".encode() for key in some["id"])]
+                # The end of a text is known if any text was learned from.
+                if END in table:
+                    n_known, base = n_known + 1, base + table[END]
+                else:
+                    at, times, words = np.append(np.arange(len(lot)), at), np.append(np.ones(len(lot), np.int64), times), [END] * len(lot) + words
+                none, taken = np.zeros(len(at)), pa.array(np.append(at, np.arange(len(lot))))
+                columns = {
+                    "id": some["id"].take(taken),
+                    "held_out": some["held_out"].take(taken),
+                    "word": pa.array(words, pa.binary()),
+                    "n": pa.array(np.append(times, np.zeros(len(lot), np.int64))),
+                    "known": pa.array(np.append(none.astype(np.int64), n_known)),
+                    "base": pa.array(np.append(none, base)),
+                    "score": pa.array(np.append(none, scores)),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
 
     scored = texts.select("id", "held_out", "text").mapInArrow(score, ", ".join(f"{k} {v}" for k, v in kinds.items()))
     joined = scored.join(counts, "word", "left")
