@@ -12,6 +12,7 @@ from tradewind.operators.aggregates import trade_summary
 from tradewind.operators.joins import join_splittable
 from tradewind.plans.batch import REPORT_COLUMNS, batch_summary
 from tradewind.plans.incremental import current_summary, merge_batch, merge_in_batches
+from tradewind.session import checkpointed
 from tradewind.sources.trades import trades_from_lines
 from tradewind.streaming import reports as S
 from tradewind.tables import TRADE_TEXT, load_table
@@ -133,3 +134,14 @@ def test_a_hot_key_is_split_though_the_other_side_was_grouped_by_it(spark):
     finally:
         for name in small:
             spark.conf.unset(name)
+
+
+def test_a_frame_saved_without_a_cache_is_computed_once(spark):
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "save a frame")
+    try:
+        saved = checkpointed(spark.range(100).select(F.uuid().alias("id")), cached=False)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert saved.collect() == saved.collect()

clean_trade_load: parse each distinct record once

Symptom: the load split and parsed every distinct record twice and took 1123 CPU seconds per GB of lines.
Evidence: the stages that find damaged records and write the table took 36 and 35 CPU seconds for 2.6 million records; their generated methods had over 8000 bytes, which Java doesn't compile, and the records were cached in columns only to be saved.
Fix: parse the records before they are saved, find damage by the parsed columns in a step of its own, and save the records without caching them.
Effect: at 1 GB of input CPU 1589 -> 952 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.52 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7821 -> 3989 s, shuffle 13.14 -> 13.14 GB, spill 0.00 -> 0.00 GB, read 19.44 -> 9.19 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1675 -> 891 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.52 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -94,16 +94,19 @@ class Scratch:
         self.made = [last]
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame, cached: bool = True) -> DataFrame:
     """Save ``df`` to the shared checkpoint folder and return it with its lineage cut.
 
-    The frame is cached while it is saved, so it is computed once rather than
-    once to count and again to write; the cache is dropped afterwards, and the
-    result reads the checkpoint files. Partitioning is kept.
+    The frame is cached while it is saved; the cache is dropped afterwards, and the
+    result reads the checkpoint files. Partitioning is kept. Turn ``cached`` off for
+    large frames: Spark 4 computes a frame once to save it, and a cache of many rows
+    costs about as much as the rows themselves.
     """
     checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not cached:
+        return df.checkpoint()
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return cached.checkpoint()
+        return kept.checkpoint()
     finally:
-        cached.unpersist()
+        kept.unpersist()

@@ -7,13 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.functions.numbers import parse_measure
 from tradewind.functions.text import trim_controls
-from tradewind.operators.cleaning import MEASURES, MIN_FIELDS, TRADE_FIELDS, drop_header, field, parse_lines, split_lines
+from tradewind.operators.cleaning import MEASURES, TRADE_FIELDS, computed_once, drop_header, parse_lines
 from tradewind.session import checkpointed
 from tradewind.sinks.text import check_replaceable
 
 LINE_KEYS = ("file_name", "byte_offset")
+PLACE = (*LINE_KEYS, "landed_at")
 
 
 def parse_trade_lines(lines: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -42,23 +42,26 @@ def load_trade_table(spark: SparkSession, lines: DataFrame, path: str) -> DataFr
 
 
 def distinct_records(lines: DataFrame) -> DataFrame:
-    """One row per distinct line text, headers left out: its first delivery, its number of copies, and what damages it.
+    """One typed row per distinct line text, headers left out: its first delivery, its number of copies, and what damages it.
 
     ``reason`` is short (too few fields), bad_price or bad_amount (a text that is
-    no number), or NULL for a sound record.
+    no number), or NULL for a sound record. Only damaged records keep their line, as ``value``.
     """
-    place = F.struct("landed_at", "file_name", "byte_offset")
-    records = drop_header(lines).groupBy("value").agg(F.min(place).alias("source"), F.count("*").alias("copies"))
-    records = split_lines(records.select("source.*", "copies", "value", F.col("value").alias("_line")), column="_line", into="_fields")
+    first = F.min(F.struct("landed_at", "file_name", "byte_offset"))
+    records = drop_header(lines).groupBy("value").agg(first.alias("source"), F.count("*").alias("copies"))
+    records = records.select("source.*", "copies", "value", F.col("value").alias("line"))
+    # The reason reads the parsed columns; computed together with them, it would make a method too long for Java to compile.
+    typed = computed_once(parse_lines(records, keep=[*PLACE, "copies", "line"], min_fields=0))
 
     def damaged(measure: str):
-        text = trim_controls(field(TRADE_FIELDS[measure], "_fields"))
-        return (text != "") & parse_measure(text).isNull()
+        text = F.split_part("line", F.lit(";"), F.lit(TRADE_FIELDS[measure] + 1))
+        return F.col(measure).isNull() & (trim_controls(text) != "")
 
-    reason = F.when(F.size("_fields") < MIN_FIELDS, "short")
+    reason = F.when(F.col("category").isNull(), "short")  # the last of the fields that a line must have
     for measure in MEASURES:
         reason = reason.when(damaged(measure), f"bad_{measure}")
-    return records.withColumn("reason", reason).drop("_fields")
+    typed = typed.withColumn("reason", reason)
+    return typed.select(*PLACE, *TRADE_FIELDS, "copies", "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("value"))
 
 
 def load_distinct_records(spark: SparkSession, lines: DataFrame, path: str, quarantine: str) -> DataFrame:
@@ -69,10 +72,9 @@ def load_distinct_records(spark: SparkSession, lines: DataFrame, path: str, quar
     """
     for folder in (path, quarantine):
         check_replaceable(spark, folder)
-    records = checkpointed(distinct_records(lines))
+    records = checkpointed(distinct_records(lines), cached=False)
     damaged = records.where("reason is not null")
     damaged.select("file_name", "byte_offset", "value", "reason", "copies").write.mode("overwrite").parquet(quarantine)
-    place = ["file_name", "byte_offset", "landed_at"]
-    sound = parse_lines(records.where("reason is null"), keep=[*place, "copies"])
-    sound.select(*place, *TRADE_FIELDS, "copies").write.mode("overwrite").parquet(path)
+    sound = records.where("reason is null")
+    sound.select(*PLACE, *TRADE_FIELDS, "copies").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
