@@ -84,6 +84,18 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, scratch):
     assert again == got
 
 
+def test_reports_of_a_trigger_run_its_aggregation_once(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up trade lines, with a blank key, no price and no category.
+    _write_file(landing, "a.csv", ["X;2001;c;d;Export;1;w;u;1;cat1", "X;2001;c;d;Import;2;w;u;2;cat2", " ;2002;c;d;Export;;w;u;x; "])
+    query = S.start_all_reports(spark, landing, os.path.join(scratch, "reports"), os.path.join(scratch, "ck"), country="X")
+    S.run_until_caught_up(query)
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert state["numRowsUpdated"] == state["numRowsTotal"] == 6
+    assert sorted(r.value for r in spark.read.text(os.path.join(scratch, "reports", "q2")).collect()) == ["2001\t2", "2002\t1"]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

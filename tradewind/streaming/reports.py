@@ -27,6 +27,7 @@ from tradewind.plans.batch import (
     split_batch_summary,
     write_report_lines,
 )
+from tradewind.session import checkpointed
 from tradewind.sources.trades import trades_from_lines
 
 # Files older than this, relative to the newest one seen, would be skipped by
@@ -112,16 +113,15 @@ def start_all_reports(
     trades = trades_from_lines(trade_line_stream(spark, landing, max_files_per_trigger), REPORT_COLUMNS)
 
     def write(summary: DataFrame, epoch_id: int) -> None:
-        summary = summary.persist()
+        # Saved first: each further read of a batch may run its aggregation again, state included, even if it is cached.
+        keyed, categories = split_batch_summary(checkpointed(summary, cached=False))
+        lines = report_lines_from_summary(keyed, categories, country, year, flow).persist()
         try:
-            keyed, categories = split_batch_summary(summary)
-            lines = report_lines_from_summary(keyed, categories, country, year, flow).persist()
             # A failed trigger is run again and rewrites every folder, so the
             # eight folders are written side by side.
             write_report_lines(summary.sparkSession, lines, output_base, single_files=False, all_at_once=True)
-            lines.unpersist()
         finally:
-            summary.unpersist()
+            lines.unpersist()
 
     return _start(batch_summary(trades), write, checkpoint, available_now)
 
