@@ -6,6 +6,7 @@ import datetime
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tradewind.streaming.new_records import LINE_SCHEMA, accepted_lines, start_new_records
@@ -40,3 +41,18 @@ def test_copies_are_left_out_for_some_days(spark, scratch):
     (commits / f".{last}.crc").unlink(missing_ok=True)
     run_until_caught_up(start_new_records(spark, landing, output, checkpoint, days=10))
     assert sorted((r.file_name, r.byte_offset, r.value) for r in accepted_lines(spark, output).collect()) == sorted(expected)
+
+
+def test_old_batches_are_skipped_by_their_landing_times(spark, scratch):
+    landing, output, checkpoint = (f"{scratch}/{kind}" for kind in ("landing", "accepted", "checkpoint"))
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    for month in (1, 6):
+        rows = [(f"f{month}", at, f"line {at}", datetime.datetime(2024, month, 1)) for at in range(3)]
+        spark.createDataFrame(rows, LINE_SCHEMA).write.mode("append").parquet(landing)
+        run_until_caught_up(start_new_records(spark, landing, output, checkpoint, days=30))
+    for file in Path(output).glob("*/part-*.parquet"):
+        stored = pq.ParquetFile(file).metadata
+        times = [column for group in range(stored.num_row_groups) for column in map(stored.row_group(group).column, range(stored.num_columns)) if column.path_in_schema == "landed_at"]
+        assert all(column.physical_type == "INT64" and column.statistics.has_min_max for column in times)
+    assert accepted_lines(spark, output).count() == 6
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before

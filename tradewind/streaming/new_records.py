@@ -59,6 +59,8 @@ def start_new_records(spark: SparkSession, landing: str, output: str, checkpoint
     """
 
     def accept(batch: DataFrame, batch_id: int) -> None:
+        # Timestamps of this type have a least and a greatest value in each file, by which later batches skip old files. The session is the stream's own.
+        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         lines = drop_header(batch).where("value <> ''").persist()
         try:
             first = lines.agg(F.min(F.unix_micros("landed_at"))).first()[0]
